@@ -168,3 +168,243 @@ def incident_validation_report(
     return quality.validation_report(
         rows, feed.LOADED_COLUMNS, as_of or dt.date.today(), null_threshold
     )
+
+
+# -- versions of the feed ------------------------------------------------------------
+
+
+def incident_state_as_of(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Incidents as the feed knew them at ``as_of`` (default: now)."""
+    from blotter.operators import versions
+
+    return versions.state_as_of(tables.incidents(spark, root), as_of or dt.datetime.now())
+
+
+def daily_change_set(spark: SparkSession, root: str) -> DataFrame:
+    from blotter.operators import versions
+
+    return versions.daily_change_set(tables.incidents(spark, root))
+
+
+def revision_changes(spark: SparkSession, root: str) -> DataFrame:
+    from blotter.operators import versions
+
+    return versions.revision_changes(tables.incidents(spark, root))
+
+
+def arrest_update_lag_by_type(spark: SparkSession, root: str) -> DataFrame:
+    from blotter.operators import versions
+
+    return versions.arrest_update_lag_by_type(tables.incidents(spark, root))
+
+
+def late_rows_by_received_day(spark: SparkSession, root: str) -> DataFrame:
+    from blotter.operators import versions
+
+    return versions.late_rows_by_received_day(tables.incidents(spark, root))
+
+
+def reporting_lag_stats_by_type(spark: SparkSession, root: str) -> DataFrame:
+    from blotter.operators import versions
+
+    return versions.reporting_lag_stats_by_type(tables.incidents(spark, root))
+
+
+def approx_reporting_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    from blotter.operators import sketches, versions
+
+    lags = versions.reporting_lag(tables.incidents(spark, root)).filter(F.col("primary_type").isNotNull())
+    return sketches.approx_lag_quantiles(lags)
+
+
+def approx_distinct_blocks_by_district(spark: SparkSession, root: str) -> DataFrame:
+    from blotter.operators import sketches
+
+    return sketches.approx_distinct_blocks_by_district(_current(spark, root, ["district", "block"]))
+
+
+def approx_top_blocks(spark: SparkSession, root: str) -> DataFrame:
+    from blotter.operators import sketches
+
+    return sketches.heavy_blocks(_current(spark, root, ["block"]))
+
+
+# -- rules -------------------------------------------------------------------------
+
+
+def case_number_format_issues(spark: SparkSession, root: str) -> DataFrame:
+    from blotter.operators import rules
+
+    return rules.case_number_format_issues(_current(spark, root, ["case_number"]))
+
+
+def duplicate_case_numbers(spark: SparkSession, root: str) -> DataFrame:
+    from blotter.operators import rules
+
+    return rules.duplicate_case_numbers(tables.incidents(spark, root))
+
+
+def exact_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    from blotter.operators import rules
+
+    return rules.exact_duplicate_groups(tables.incidents(spark, root))
+
+
+def coordinate_consistency(spark: SparkSession, root: str) -> DataFrame:
+    from blotter.operators import rules
+
+    cols = ["latitude", "longitude", "location", "x_coordinate", "y_coordinate"]
+    return rules.coordinate_consistency(_current(spark, root, cols))
+
+
+def beat_district_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    from blotter.operators import rules
+
+    return rules.beat_district_mismatch(_current(spark, root, ["beat", "district"]), tables.police_beats(spark, root))
+
+
+def unknown_iucr_codes(spark: SparkSession, root: str) -> DataFrame:
+    from blotter.operators import rules
+
+    return rules.unknown_iucr_codes(_current(spark, root, ["iucr"]), tables.iucr_codes(spark, root))
+
+
+def iucr_type_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    from blotter.operators import rules
+
+    return rules.iucr_type_conflicts(_current(spark, root, ["iucr", "primary_type"]), tables.iucr_codes(spark, root))
+
+
+def repair_primary_type_from_code(spark: SparkSession, root: str) -> DataFrame:
+    from blotter.operators import rules
+
+    cur = _current(spark, root, ["iucr", "primary_type"])
+    return rules.repair_primary_type_from_code(cur, tables.iucr_codes(spark, root))
+
+
+def incident_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    from blotter.operators import rules
+
+    cur = _current(spark, root)
+    return rules.incident_quarantine(cur, tables.iucr_codes(spark, root), tables.police_beats(spark, root))
+
+
+# -- rankings and block statistics ---------------------------------------------------
+
+
+def top_blocks_per_year(spark: SparkSession, root: str) -> DataFrame:
+    from blotter.operators import ranking
+
+    return ranking.top_blocks_per_year(_current_timed(spark, root, ["block"]))
+
+
+def top_places_by_type(spark: SparkSession, root: str) -> DataFrame:
+    from blotter.operators import ranking
+
+    return ranking.top_places_by_type(_current(spark, root, ["primary_type", "location_description"]))
+
+
+def district_rank_by_year(spark: SparkSession, root: str) -> DataFrame:
+    from blotter.operators import ranking
+
+    return ranking.district_rank_by_year(_current_timed(spark, root, ["district"]))
+
+
+def block_first_last_seen(spark: SparkSession, root: str) -> DataFrame:
+    from blotter.operators import ranking
+
+    return ranking.block_first_last_seen(_current_timed(spark, root, ["block", "primary_type"]))
+
+
+def block_gap_stats(spark: SparkSession, root: str) -> DataFrame:
+    from blotter.operators import ranking
+
+    return ranking.block_gap_stats(_current_timed(spark, root, ["block"]))
+
+
+# -- time series -------------------------------------------------------------------
+
+
+def daily_counts_dense_calendar(spark: SparkSession, root: str) -> DataFrame:
+    from blotter.operators import timeseries
+
+    return timeseries.dense_daily_counts(_current_timed(spark, root, ["district"]))
+
+
+def rolling_28_day_counts_by_district(spark: SparkSession, root: str) -> DataFrame:
+    from blotter.operators import timeseries
+
+    return timeseries.rolling_28_day_counts(_current_timed(spark, root, ["district"]))
+
+
+def daily_count_anomalies_by_district(spark: SparkSession, root: str) -> DataFrame:
+    from blotter.operators import timeseries
+
+    return timeseries.daily_count_anomalies(_current_timed(spark, root, ["district"]))
+
+
+def monthly_trend_by_type(spark: SparkSession, root: str) -> DataFrame:
+    from blotter.operators import timeseries
+
+    return timeseries.monthly_trend_by_type(_current_timed(spark, root, ["primary_type"]))
+
+
+def year_over_year_change_by_type(spark: SparkSession, root: str) -> DataFrame:
+    from blotter.operators import timeseries
+
+    return timeseries.year_over_year_change_by_type(_current_timed(spark, root, ["primary_type"]))
+
+
+def daily_count_forecast_by_district(
+    spark: SparkSession,
+    root: str,
+    train_end: dt.date = dt.date(2026, 8, 31),
+    horizon_end: dt.date = dt.date(2026, 11, 30),
+) -> DataFrame:
+    """Daily counts per district forecast for the days after ``train_end``
+    through ``horizon_end``, learning only from days up to ``train_end``."""
+    from blotter.operators import timeseries
+
+    cur = _current_timed(spark, root, ["district"])
+    return timeseries.weekday_profile_forecast(cur, train_end, train_end + dt.timedelta(days=1), horizon_end)
+
+
+# -- spatial -----------------------------------------------------------------------
+
+
+def grid_cell_counts(spark: SparkSession, root: str) -> DataFrame:
+    from blotter.operators import spatial
+
+    return spatial.grid_cell_counts(_current(spark, root, ["latitude", "longitude", "arrest"]))
+
+
+def hotspot_regions(spark: SparkSession, root: str) -> DataFrame:
+    from blotter.operators import spatial
+
+    return spatial.hotspot_regions(grid_cell_counts(spark, root))
+
+
+def far_from_beat_incidents(spark: SparkSession, root: str) -> DataFrame:
+    from blotter.operators import spatial
+
+    cur = _current(spark, root, ["beat", "latitude", "longitude"])
+    return spatial.far_from_beat_incidents(cur, tables.police_beats(spark, root))
+
+
+def nearest_beat_centroid(spark: SparkSession, root: str) -> DataFrame:
+    from blotter.operators import spatial
+
+    cur = _current(spark, root, ["beat", "latitude", "longitude"])
+    return spatial.nearest_beat_centroid(cur, tables.police_beats(spark, root))
+
+
+def near_repeat_pairs(spark: SparkSession, root: str) -> DataFrame:
+    from blotter.operators import spatial
+
+    return spatial.near_repeat_pairs(_current_timed(spark, root, ["primary_type", "latitude", "longitude"]))
+
+
+def near_repeat_chains(spark: SparkSession, root: str) -> DataFrame:
+    from blotter.operators import spatial
+
+    return spatial.near_repeat_chains(near_repeat_pairs(spark, root))
