@@ -45,7 +45,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return float(f"{v:.9g}")
+        return v
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, dt.date):
@@ -61,19 +61,45 @@ def normalise(rows) -> Counter:
     return Counter(tuple(_norm(v) for v in r) for r in rows)
 
 
+def _coarse(v):
+    if isinstance(v, float):
+        return (1, float(f"{v:.6g}"))
+    if isinstance(v, tuple):
+        return (2, tuple(_coarse(x) for x in v))
+    return (0, "" if v is None else str(v))
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def same_rows(got, expected) -> tuple[bool, list, list]:
+    """Multiset equality with floats compared to a relative 1e-9."""
+    a = sorted((tuple(_norm(v) for v in r) for r in got), key=lambda r: tuple(_coarse(v) for v in r))
+    b = sorted((tuple(_norm(v) for v in r) for r in expected), key=lambda r: tuple(_coarse(v) for v in r))
+    if len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b)):
+        return True, [], []
+    ca, cb = normalise(got), normalise(expected)
+    return False, list((ca - cb).elements())[:5], list((cb - ca).elements())[:5]
+
+
 def compare(df, name: str, root: str, ordered: bool = False) -> None:
     """Assert the DataFrame equals the named reference SQL: same columns and
-    the same multiset of rows (floats to 9 significant digits)."""
+    the same multiset of rows (floats to a relative 1e-9)."""
     cols, expected = run_duckdb(reference_sql(name), root)
     got = [tuple(r) for r in df.collect()]
     assert list(df.columns) == cols, f"{name}: columns {df.columns} != {cols}"
-    a, b = normalise(got), normalise(expected)
-    if a != b:
-        only_got = list((a - b).elements())[:5]
-        only_exp = list((b - a).elements())[:5]
+    ok, only_got, only_exp = same_rows(got, expected)
+    if not ok:
         raise AssertionError(
-            f"{name}: {sum(a.values())} rows vs {sum(b.values())} expected; "
+            f"{name}: {len(got)} rows vs {len(expected)} expected; "
             f"only in result {only_got}; only in reference {only_exp}"
         )
     if ordered:
-        assert [_norm(tuple(r)) for r in got] == [_norm(tuple(r)) for r in expected], f"{name}: order differs"
+        assert all(_close(tuple(_norm(v) for v in x), tuple(_norm(v) for v in y)) for x, y in zip(got, expected)), (
+            f"{name}: order differs"
+        )
