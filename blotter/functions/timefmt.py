@@ -32,8 +32,8 @@ def parse_feed_time(c: Column | str) -> Column:
     return F.to_timestamp_ntz(_col(c), F.lit(FEED_TIME_FORMAT))
 
 
-def _part(c: Column, pattern: str, group: int) -> Column:
-    return F.regexp_extract(c, pattern, group).cast("int")
+def _digits(c: Column, pos: int, n: int) -> Column:
+    return F.substring(c, pos, n).try_cast("int")
 
 
 def parse_feed_time_lenient(c: Column | str) -> Column:
@@ -41,21 +41,22 @@ def parse_feed_time_lenient(c: Column | str) -> Column:
 
     Only ``MM/dd/yyyy hh:mm:ss AM|PM`` with an hour of 01-12 and a real calendar
     date is accepted; ISO text, 24-hour text without a marker, all-zero dates
-    and impossible days give null instead of an error.
+    and impossible days give null instead of an error. The text is fixed
+    width once the pattern matches, so its parts are cut by position.
     """
     c = _col(c)
     ok = c.rlike(_FEED_TIME_PATTERN)
-    hour12 = _part(c, _FEED_TIME_PATTERN, 4)
-    pm = F.regexp_extract(c, _FEED_TIME_PATTERN, 7) == F.lit("PM")
+    hour12 = _digits(c, 12, 2)
+    pm = F.substring(c, 21, 2) == F.lit("PM")
     hour24 = F.when(hour12 == 12, F.lit(0)).otherwise(hour12) + F.when(pm, F.lit(12)).otherwise(F.lit(0))
     valid_hour = (hour12 >= 1) & (hour12 <= 12)
     ts = F.try_make_timestamp_ntz(
-        years=_part(c, _FEED_TIME_PATTERN, 3),
-        months=_part(c, _FEED_TIME_PATTERN, 1),
-        days=_part(c, _FEED_TIME_PATTERN, 2),
+        years=_digits(c, 7, 4),
+        months=_digits(c, 1, 2),
+        days=_digits(c, 4, 2),
         hours=hour24,
-        mins=_part(c, _FEED_TIME_PATTERN, 5),
-        secs=_part(c, _FEED_TIME_PATTERN, 6).cast("decimal(16,6)"),
+        mins=_digits(c, 15, 2),
+        secs=_digits(c, 18, 2).cast("decimal(16,6)"),
     )
     return F.when(ok & valid_hour, ts)
 
@@ -64,12 +65,12 @@ def parse_log_time(c: Column | str) -> Column:
     """Parse run-log time text ``yyyy-MM-dd HH:mm:ss``; other forms give null."""
     c = _col(c)
     ts = F.try_make_timestamp_ntz(
-        years=_part(c, _LOG_TIME_PATTERN, 1),
-        months=_part(c, _LOG_TIME_PATTERN, 2),
-        days=_part(c, _LOG_TIME_PATTERN, 3),
-        hours=_part(c, _LOG_TIME_PATTERN, 4),
-        mins=_part(c, _LOG_TIME_PATTERN, 5),
-        secs=_part(c, _LOG_TIME_PATTERN, 6).cast("decimal(16,6)"),
+        years=_digits(c, 1, 4),
+        months=_digits(c, 6, 2),
+        days=_digits(c, 9, 2),
+        hours=_digits(c, 12, 2),
+        mins=_digits(c, 15, 2),
+        secs=_digits(c, 18, 2).cast("decimal(16,6)"),
     )
     return F.when(c.rlike(_LOG_TIME_PATTERN), ts)
 
