@@ -408,3 +408,16 @@ def near_repeat_chains(spark: SparkSession, root: str) -> DataFrame:
     from blotter.operators import spatial
 
     return spatial.near_repeat_chains(near_repeat_pairs(spark, root))
+
+
+# -- model -------------------------------------------------------------------------
+
+
+def arrest_prediction_model(spark: SparkSession, root: str) -> DataFrame:
+    """Arrest probability of every incident from 2025 on, learned from the
+    incidents up to 2024."""
+    from blotter.operators import model
+
+    cols = ["arrest", *[c for c in model.CATEGORICAL_FEATURES if c not in ("hour", "weekday")]]
+    cur = _current_timed(spark, root, cols)
+    return model.arrest_probabilities(cur).select("id", "arrest_probability")
