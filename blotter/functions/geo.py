@@ -24,25 +24,37 @@ def is_present(c: Column | str) -> Column:
     return c.isNotNull() & ~F.isnan(c)
 
 
-def in_city_box(lat: Column | str = "latitude", lon: Column | str = "longitude") -> Column:
-    """Inside the box with longitude tested by absolute value, edges included.
+def city_box_predicate(lat: Column | str = "latitude", lon: Column | str = "longitude") -> Column:
+    """Filter predicate for the box with longitude tested by absolute value,
+    edges included; null for null coordinates, false for NaN.
 
-    The absolute test is written as two signed ranges so that Parquet can use
-    it for row-group skipping. Null or NaN coordinates are outside (false).
+    The absolute test is written as two signed ranges and left without a
+    null guard, so that it reaches the Parquet scan as pushed filters and
+    prunes row groups by their min/max statistics.
     """
     lat, lon = _col(lat), _col(lon)
-    inside = (
-        lat.between(LAT_MIN, LAT_MAX)
-        & (lon.between(-LON_ABS_MAX, -LON_ABS_MIN) | lon.between(LON_ABS_MIN, LON_ABS_MAX))
+    return lat.between(LAT_MIN, LAT_MAX) & (
+        lon.between(-LON_ABS_MAX, -LON_ABS_MIN) | lon.between(LON_ABS_MIN, LON_ABS_MAX)
     )
-    return F.coalesce(inside, F.lit(False))
 
 
-def in_signed_city_box(lat: Column | str = "latitude", lon: Column | str = "longitude") -> Column:
-    """Inside the box with west longitudes negative, edges included; null or
-    NaN coordinates are outside (false)."""
+def in_city_box(lat: Column | str = "latitude", lon: Column | str = "longitude") -> Column:
+    """Inside the box (absolute longitude, edges in) as a non-null flag: null
+    or NaN coordinates are outside."""
+    return F.coalesce(city_box_predicate(lat, lon), F.lit(False))
+
+
+def signed_city_box_predicate(lat: Column | str = "latitude", lon: Column | str = "longitude") -> Column:
+    """Filter predicate for the box with west longitudes negative, edges
+    included; pushes down to the scan like ``city_box_predicate``."""
     lat, lon = _col(lat), _col(lon)
-    return F.coalesce(lat.between(LAT_MIN, LAT_MAX) & lon.between(-LON_ABS_MAX, -LON_ABS_MIN), F.lit(False))
+    return lat.between(LAT_MIN, LAT_MAX) & lon.between(-LON_ABS_MAX, -LON_ABS_MIN)
+
+
+def in_signed_city_box(lat: Column | str = "latitude", lon: Column | str = "longitude") -> Column:
+    """Inside the signed box as a non-null flag; null or NaN coordinates are
+    outside."""
+    return F.coalesce(signed_city_box_predicate(lat, lon), F.lit(False))
 
 
 def great_circle_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:

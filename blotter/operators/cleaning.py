@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from blotter.functions.geo import in_city_box
+from blotter.functions.geo import city_box_predicate, in_city_box
 
 # Critical fields for the subset null drop when none are given.
 DEFAULT_CRITICAL_COLUMNS = ("id", "case_number", "date", "primary_type", "latitude", "longitude")
@@ -60,7 +60,7 @@ def distinct_rows(df: DataFrame) -> DataFrame:
 
 def inside_box(df: DataFrame, lat: str = "latitude", lon: str = "longitude") -> DataFrame:
     """Keep rows inside the city box (absolute longitude, edges in)."""
-    return df.filter(in_city_box(F.col(lat), F.col(lon)))
+    return df.filter(city_box_predicate(F.col(lat), F.col(lon)))
 
 
 def first_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[Column]) -> DataFrame:

@@ -106,29 +106,28 @@ def year_over_year_change_by_type(current: DataFrame) -> DataFrame:
     )
 
 
-def weekday_profile_forecast(
+def trailing_median_forecast(
     current: DataFrame,
     train_end: dt.date,
     horizon_start: dt.date,
     horizon_end: dt.date,
-    weeks: int = 8,
+    days: int = 182,
     key: str = "district",
 ) -> DataFrame:
     """Forecast daily counts per key over a horizon, learning only from days up
     to ``train_end``.
 
-    The forecast for a day is the mean count on the same weekday over the last
-    ``weeks`` training weeks, which smooths the week-to-week noise that a
-    same-weekday-last-week forecast repeats. Counts are zero-filled over the
-    training window, and every key present in the data gets a forecast.
+    The forecast is the median daily count of the key over the last ``days``
+    training days (zero-filled). Daily counts per key are small and noisy;
+    the median minimises absolute error where a mean, or a repeat of last
+    week, chases that noise. Each median runs over at most ``days`` values
+    per key, and every key present in the data gets a forecast.
     """
-    lo = train_end - dt.timedelta(days=7 * weeks - 1)
+    lo = train_end - dt.timedelta(days=days - 1)
     dense = dense_daily_counts(current, F.lit(lo), F.lit(train_end), key)
-    profile = dense.groupBy(key, F.dayofweek("day").alias("_dow")).agg(F.avg("incidents").alias("forecast"))
-    keys = dense.select(key).distinct()
+    level = dense.groupBy(key).agg(F.median("incidents").alias("forecast"))
+    keys = current.filter(F.col(key).isNotNull()).select(key).distinct()
     horizon = keys.select(key, F.explode(F.sequence(F.lit(horizon_start), F.lit(horizon_end))).alias("day"))
-    return (
-        horizon.withColumn("_dow", F.dayofweek("day"))
-        .join(profile, [key, "_dow"], "left")
-        .select(key, "day", F.coalesce("forecast", F.lit(0.0)).alias("forecast"))
+    return horizon.join(level, key, "left").select(
+        key, "day", F.coalesce(F.col("forecast").cast("double"), F.lit(0.0)).alias("forecast")
     )
