@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.session import ensure_checkpoint_dir
+
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Label every vertex that appears in ``edges`` with the smallest vertex id
@@ -20,6 +22,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     Runs until no label changes; the number of rounds grows with the
     logarithm of the longest chain, not with the data size.
     """
+    ensure_checkpoint_dir(edges.sparkSession)
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter(F.col("a") != F.col("b"))
     both = e.union(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     both = both.checkpoint()

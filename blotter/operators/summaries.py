@@ -152,9 +152,10 @@ def incidents_by_hour_weekday(current: DataFrame) -> DataFrame:
 
 def index_offences_by_year(current: DataFrame, codes: DataFrame) -> DataFrame:
     """Yearly index, non-index and unknown-code counts. The code table is a
-    small dimension (a few hundred rows) and is broadcast."""
+    small dimension; the planner broadcasts it while its measured size is
+    under the broadcast threshold and shuffles otherwise."""
     c = codes.select("iucr", "index_code")
-    j = current.join(F.broadcast(c), "iucr", "left")
+    j = current.join(c, "iucr", "left")
     ix = F.col("index_code")
     return j.groupBy(F.year("event_time").alias("year")).agg(
         F.count_if(ix == "I").cast("long").alias("index_incidents"),
@@ -179,3 +180,33 @@ def beat_incident_summary(current: DataFrame, beats: DataFrame) -> DataFrame:
     )
     total = F.sum("incidents").over(Window.partitionBy("district"))
     return j.withColumn("share_of_district", share(F.col("incidents"), total))
+
+
+def arrest_rate_by_community_area_year(current: DataFrame) -> DataFrame:
+    """Per (community area, event year), null area its own group: incidents,
+    arrests and exact arrest percentage."""
+    g = current.groupBy("community_area", F.year("event_time").alias("year")).agg(
+        F.count(F.lit(1)).alias("incidents"), _arrests().alias("arrests")
+    )
+    return g.select(
+        "community_area", "year", F.col("incidents").cast("long"), F.col("arrests").cast("long"),
+        percent_half_up(F.col("arrests"), F.col("incidents")).alias("arrest_percentage"),
+    )
+
+
+def beat_area_agreement(current: DataFrame, beats: DataFrame) -> DataFrame:
+    """Every police beat with its current incidents and how many of them carry
+    a ward or community area that is null or differs from the beat table's.
+    Counts are aggregated per (beat, ward, area) first, so the join is
+    between two small tables."""
+    per = current.groupBy("beat", "ward", "community_area").agg(F.count(F.lit(1)).alias("n"))
+    b = beats.select("beat", F.col("ward").alias("_ward"), F.col("community_area").alias("_area"))
+    j = b.join(per, "beat", "left")
+    ward_off = F.col("ward").isNull() | (F.col("ward") != F.col("_ward"))
+    area_off = F.col("community_area").isNull() | (F.col("community_area") != F.col("_area"))
+    g = j.groupBy("beat").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("incidents"),
+        F.coalesce(F.sum(F.when(ward_off, F.col("n"))), F.lit(0)).cast("long").alias("ward_mismatches"),
+        F.coalesce(F.sum(F.when(area_off, F.col("n"))), F.lit(0)).cast("long").alias("area_mismatches"),
+    )
+    return g.withColumn("ward_mismatch_share", share(F.col("ward_mismatches"), F.col("incidents")))

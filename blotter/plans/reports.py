@@ -421,3 +421,19 @@ def arrest_prediction_model(spark: SparkSession, root: str) -> DataFrame:
     cols = ["arrest", *[c for c in model.CATEGORICAL_FEATURES if c not in ("hour", "weekday")]]
     cur = _current_timed(spark, root, cols)
     return model.arrest_probabilities(cur).select("id", "arrest_probability")
+
+
+# -- further reports -----------------------------------------------------------------
+
+
+def arrest_rate_by_community_area_year(spark: SparkSession, root: str) -> DataFrame:
+    """Incidents, arrests and arrest percentage per community area and year
+    over current incidents."""
+    return summaries.arrest_rate_by_community_area_year(_current_timed(spark, root, ["community_area", "arrest"]))
+
+
+def beat_area_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """Per police beat, current incidents whose ward or community area
+    disagrees with the beat table."""
+    cur = _current(spark, root, ["beat", "ward", "community_area"])
+    return summaries.beat_area_agreement(cur, tables.police_beats(spark, root))

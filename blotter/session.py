@@ -31,12 +31,25 @@ def build_session(master: str | None = None, app_name: str = "blotter", shuffle_
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared work folder: the checkpoint folder of the session.
 
     Jobs write staging data, stream checkpoints and intermediate tables there,
     so that every executor can read them and they survive a lost executor.
+    When ``spark.checkpoint.dir`` is unset it is set to a folder under the
+    session's warehouse location (the cluster's shared table storage).
     """
-    d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    return ensure_checkpoint_dir(spark)
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The checkpoint folder, set from ``spark.checkpoint.dir`` or, when that
+    is unset, under ``spark.sql.warehouse.dir``."""
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir()
     if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
+        base = spark.conf.get("spark.checkpoint.dir", None)
+        if not base:
+            base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_blotter_checkpoints"
+        sc.setCheckpointDir(base)
+        d = sc.getCheckpointDir()
     return d.rstrip("/")
