@@ -98,6 +98,19 @@ def clean(rows: DataFrame) -> DataFrame:
     return distinct_rows(inside_box(drop_nulls(rows)))
 
 
+def clean_feed(feed: DataFrame, typed) -> DataFrame:
+    """The cleaning chain for a raw feed whose typing step ``typed`` maps each
+    raw row to one typed row and never turns a present value into a null
+    (a strict parse fails instead).
+
+    Nulls and the box are tested on the raw columns, before typing: the same
+    rows survive, the tests reach the Parquet scan, and the typing runs once
+    per surviving row instead of once per test. The distinct then runs on the
+    typed rows.
+    """
+    return distinct_rows(typed(inside_box(drop_nulls(feed))))
+
+
 def cleaning_audit(rows: DataFrame) -> DataFrame:
     """One row of counters for the cleaning chain over ``rows``.
 

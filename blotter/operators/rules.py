@@ -125,10 +125,16 @@ def iucr_type_conflicts(current: DataFrame, codes: DataFrame) -> DataFrame:
 
 def repair_primary_type_from_code(current: DataFrame, codes: DataFrame) -> DataFrame:
     """Repair codes that lost leading zeros and types that are missing or not
-    accepted, from the code table."""
+    accepted, from the code table: id and the repaired values."""
+    return with_repairs(current, codes).select("id", "iucr_fixed", "type_fixed", "repaired")
+
+
+def with_repairs(current: DataFrame, codes: DataFrame) -> DataFrame:
+    """Every column of ``current`` with ``iucr_fixed``, ``type_fixed`` and
+    ``repaired`` alongside the original values."""
     exact = codes.select(F.col("iucr").alias("_exact"), F.col("primary_description").alias("_exact_desc"))
     padded = codes.select(F.col("iucr").alias("_pad"), F.col("primary_description").alias("_pad_desc"))
-    j = current.select("id", "iucr", "primary_type").join(exact, F.col("iucr") == F.col("_exact"), "left").join(
+    j = current.join(exact, F.col("iucr") == F.col("_exact"), "left").join(
         padded, pad_code(F.col("iucr")) == F.col("_pad"), "left"
     )
     iucr_fixed = F.when(F.col("_exact").isNotNull(), F.col("iucr")).when(
@@ -137,9 +143,9 @@ def repair_primary_type_from_code(current: DataFrame, codes: DataFrame) -> DataF
     desc = F.when(F.col("_exact").isNotNull(), F.col("_exact_desc")).when(F.col("_pad").isNotNull(), F.col("_pad_desc"))
     k = type_key(F.col("primary_type"))
     type_fixed = F.when(k.isin(*ACCEPTED_PRIMARY_TYPES), k).otherwise(desc)
-    out = j.select("id", "iucr", "primary_type", iucr_fixed.alias("iucr_fixed"), type_fixed.alias("type_fixed"))
+    out = j.select(*current.columns, iucr_fixed.alias("iucr_fixed"), type_fixed.alias("type_fixed"))
     repaired = ~F.col("iucr_fixed").eqNullSafe(F.col("iucr")) | ~F.col("type_fixed").eqNullSafe(F.col("primary_type"))
-    return out.select("id", "iucr_fixed", "type_fixed", repaired.alias("repaired"))
+    return out.withColumn("repaired", repaired)
 
 
 def quarantine_reasons(current: DataFrame, codes: DataFrame, beats: DataFrame) -> DataFrame:

@@ -62,10 +62,16 @@ class RunLog:
 
 
 def fact_table(rows: DataFrame) -> DataFrame:
-    """Cleaned rows with the severity class (21 columns)."""
+    """Cleaned typed rows with the severity class (21 columns)."""
     return with_severity(cleaning.clean(rows))
 
 
+def fact_table_from_feed(raw: DataFrame) -> DataFrame:
+    """The fact table of a raw feed, with nulls and the box tested before the
+    date is parsed (see ``cleaning.clean_feed``)."""
+    return with_severity(cleaning.clean_feed(feed.loaded_raw(raw), feed.loaded_rows))
+
+
 def summary_builders(fact: DataFrame) -> dict[str, DataFrame]:
     return {
         "crimes_by_year": summaries.arrest_rate_by_year_type(fact),
@@ -119,7 +125,7 @@ def run_incident_etl(
                 details[k] = str(audit[k])
         target = f"{schema_dir.rstrip('/')}/{FACT_TABLE}"
         with log.stage("export", "Export") as details:
-            load = sinks.load_table(fact_table(rows), target)
+            load = sinks.load_table(fact_table_from_feed(raw), target)
             details["result"] = load.outcome
         stored = spark.read.parquet(target)
         with log.stage("export", "Summary tables export") as details:
@@ -147,8 +153,8 @@ def incident_etl_dry_run(spark: SparkSession, root: str, as_of: dt.date | None =
 def fact_table_load(spark: SparkSession, root: str) -> DataFrame:
     """Load the fact rows into a fresh target and report the outcome."""
     target = f"{storage.fresh_dir(spark, 'fact_load')}/{FACT_TABLE}"
-    rows = feed.loaded_rows(tables.incidents(spark, root))
-    return sinks.load_result_frame(spark, sinks.load_table(fact_table(rows), target))
+    fact = fact_table_from_feed(tables.incidents(spark, root))
+    return sinks.load_result_frame(spark, sinks.load_table(fact, target))
 
 
 def summary_tables_build(spark: SparkSession, root: str) -> DataFrame:
@@ -156,13 +162,13 @@ def summary_tables_build(spark: SparkSession, root: str) -> DataFrame:
     from the stored table."""
     schema_dir = storage.fresh_dir(spark, "summaries")
     target = f"{schema_dir}/{FACT_TABLE}"
-    sinks.load_table(fact_table(feed.loaded_rows(tables.incidents(spark, root))), target)
+    sinks.load_table(fact_table_from_feed(tables.incidents(spark, root)), target)
     return sinks.materialize_missing(spark, summary_builders(spark.read.parquet(target)), schema_dir)
 
 
 def fact_table_partitioned_export(spark: SparkSession, root: str) -> DataFrame:
     """Write the fact table partitioned by year and month and read it back."""
-    fact = fact_table(feed.loaded_rows(tables.incidents(spark, root)))
+    fact = fact_table_from_feed(tables.incidents(spark, root))
     target = storage.fresh_dir(spark, "fact_export")
     sinks.overwrite_partitions(fact, target, ["year", "month"])
     return sinks.read_partitioned(spark, target, fact.schema).select(*fact.columns)

@@ -27,7 +27,7 @@ def _current_timed(spark: SparkSession, root: str, columns: list[str]) -> DataFr
 def fact_rows(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned rows of the whole feed (the 20-column fact table before
     severity)."""
-    return cleaning.clean(loaded_rows(tables.incidents(spark, root)))
+    return cleaning.clean_feed(feed.loaded_raw(tables.incidents(spark, root)), loaded_rows)
 
 
 # -- cleaning -----------------------------------------------------------------
@@ -181,9 +181,16 @@ def incident_state_as_of(spark: SparkSession, root: str, as_of: dt.datetime | No
 
 
 def daily_change_set(spark: SparkSession, root: str) -> DataFrame:
+    """The change set of every delivery day, written partitioned by day to a
+    fresh folder (re-running a day rewrites only its partition) and read
+    back."""
     from blotter.operators import versions
+    from blotter.plans import sinks, storage
 
-    return versions.daily_change_set(tables.incidents(spark, root))
+    changes = versions.daily_change_set(tables.incidents(spark, root))
+    target = storage.fresh_dir(spark, "change_set")
+    sinks.overwrite_partitions(changes, target, ["received_date"])
+    return sinks.read_partitioned(spark, target, changes.schema).select(*changes.columns)
 
 
 def revision_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -276,17 +283,48 @@ def iucr_type_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repair_primary_type_from_code(spark: SparkSession, root: str) -> DataFrame:
+    """Current incidents with repaired code and type written next to the
+    original columns in a fresh table; returns the repairs read back."""
     from blotter.operators import rules
+    from blotter.plans import storage
 
-    cur = _current(spark, root, ["iucr", "primary_type"])
-    return rules.repair_primary_type_from_code(cur, tables.iucr_codes(spark, root))
+    target = storage.fresh_dir(spark, "repaired_incidents")
+    storage.publish(rules.with_repairs(_current(spark, root), tables.iucr_codes(spark, root)), target)
+    return spark.read.parquet(target).select("id", "iucr_fixed", "type_fixed", "repaired")
 
 
-def incident_quarantine(spark: SparkSession, root: str) -> DataFrame:
+def split_quarantine(current: DataFrame, codes: DataFrame, beats: DataFrame, quarantine_path: str,
+                     clean_path: str) -> tuple[DataFrame, DataFrame]:
+    """Write incidents breaking a data rule, with their reasons, to one table
+    and the others to a clean table; the rules are evaluated once, into a
+    staging table both outputs are read from."""
     from blotter.operators import rules
+    from blotter.plans import storage
+
+    staging = storage.staging_path(quarantine_path)
+    rules.quarantine_reasons(current, codes, beats).write.parquet(staging)
+    judged = spark_of(current).read.parquet(staging)
+    storage.publish(judged.filter(F.size("reasons") > 0), quarantine_path)
+    storage.publish(judged.filter(F.size("reasons") == 0).drop("reasons"), clean_path)
+    storage.remove_own(spark_of(current), staging)
+    return spark_of(current).read.parquet(quarantine_path), spark_of(current).read.parquet(clean_path)
+
+
+def spark_of(df: DataFrame) -> SparkSession:
+    return df.sparkSession
 
-    cur = _current(spark, root)
-    return rules.incident_quarantine(cur, tables.iucr_codes(spark, root), tables.police_beats(spark, root))
+
+def incident_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Split current incidents into fresh quarantine and clean tables; returns
+    the quarantined ids with their reasons."""
+    from blotter.plans import storage
+
+    run = storage.fresh_dir(spark, "quarantine")
+    quarantined, _ = split_quarantine(
+        _current(spark, root), tables.iucr_codes(spark, root), tables.police_beats(spark, root),
+        f"{run}/quarantine", f"{run}/clean",
+    )
+    return quarantined.select("id", "reasons")
 
 
 # -- rankings and block statistics ---------------------------------------------------

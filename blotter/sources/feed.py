@@ -71,6 +71,11 @@ def with_event_time(df: DataFrame, name: str = "event_time") -> DataFrame:
     return df.withColumn(name, parse_feed_time(F.col("date")))
 
 
+def loaded_raw(feed: DataFrame) -> DataFrame:
+    """The 17 loaded columns as stored (``date`` still text)."""
+    return feed.select(*LOADED_COLUMNS)
+
+
 def loaded_rows(feed: DataFrame) -> DataFrame:
     """The 17 loaded columns with ``date`` parsed, plus month, day and hour."""
     parsed = parse_feed_time(F.col("date"))
