@@ -31,12 +31,14 @@ class LoadResult:
     target_columns: int
 
 
-def load_table(df: DataFrame, target: str) -> LoadResult:
+def load_table(df: DataFrame, target: str, on_mismatch: str = "error") -> LoadResult:
     """Create and fill ``target`` when absent; skip when it exists with the
-    same row and column counts (contents are not compared); raise
-    ``ShapeMismatch`` otherwise, writing nothing.
+    same row and column counts (contents are not compared). Otherwise, by
+    ``on_mismatch``: 'error' raises ``ShapeMismatch`` and writes nothing;
+    'append' adds the rows (same columns required); 'overwrite' replaces the
+    table by publishing a new one and swapping it in.
 
-    Only one of the two paths computes ``df``: a create writes it and counts
+    Only one path computes ``df`` twice at most: a create writes it and counts
     the stored rows, a check counts it without writing.
     """
     spark = df.sparkSession
@@ -48,6 +50,21 @@ def load_table(df: DataFrame, target: str) -> LoadResult:
     rows, cols = stored.count(), len(stored.columns)
     if rows == df.count() and cols == len(df.columns):
         return LoadResult("skipped", rows, cols)
+    if on_mismatch == "append":
+        if list(stored.columns) != list(df.columns):
+            raise ShapeMismatch(f"{target} has columns {stored.columns}; cannot append {df.columns}")
+        df.write.mode("append").parquet(target)
+        stored = spark.read.parquet(target)
+        return LoadResult("appended", stored.count(), len(stored.columns))
+    if on_mismatch == "overwrite":
+        fresh = storage.staging_path(target)
+        storage.publish(df, fresh)
+        old = storage.staging_path(target)
+        storage.rename(spark, target, old)
+        storage.rename(spark, fresh, target)
+        storage.remove_own(spark, old)
+        stored = spark.read.parquet(target)
+        return LoadResult("replaced", stored.count(), len(stored.columns))
     raise ShapeMismatch(f"{target} holds {rows} rows x {cols} columns; the load has another shape")
 
 

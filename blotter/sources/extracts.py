@@ -111,7 +111,8 @@ def _value(fields: Column, header: Column, name: str) -> Column:
     return F.when(~v.isin(*NULL_TOKENS), v)
 
 
-def _typed(v: Column, kind: str) -> Column:
+def typed_value(v: Column, kind: str) -> Column:
+    """A text value typed as ``kind``; an invalid value gives null."""
     if kind == "string":
         return v
     if kind == "feed_time":
@@ -145,7 +146,7 @@ def parse_extract_lines(lines: DataFrame) -> DataFrame:
         *[_value(fields, header, name).alias(f"_raw_{col}") for name, col, _ in EXTRACT_COLUMNS],
     )
     typed = raw.select(
-        "*", *[_typed(F.col(f"_raw_{col}"), kind).alias(col) for _, col, kind in EXTRACT_COLUMNS]
+        "*", *[typed_value(F.col(f"_raw_{col}"), kind).alias(col) for _, col, kind in EXTRACT_COLUMNS]
     )
     bad = F.lit(False)
     for _, col, kind in EXTRACT_COLUMNS:

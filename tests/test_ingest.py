@@ -78,3 +78,39 @@ def test_log_lines(spark):
     assert len(recs) == 2 and recs[1]["details"] == {"error": "boom"} and recs[1]["duration_seconds"] == 1.5
     assert recs[1]["error"] == "Traceback\nboom" and recs[0]["time"] == dt.datetime(2020, 1, 2, 3, 4, 5)
     assert sorted(r["line_number"] for r in runlog.rejected_log_lines(df).collect()) == [3, 4]
+
+
+def test_csv_files_on_disk(spark, tmp_path):
+    from blotter.sources import csv_files
+
+    # Two made-up extract files: one in the usual layout, one reordered.
+    names = list(extracts.EXPECTED_HEADER)
+    (tmp_path / "a").mkdir()
+    (tmp_path / "a" / "one.csv").write_text(HEADER + "\n" + GOOD + "\n")
+    typed = csv_files.read_incident_csv(spark, str(tmp_path / "a")).collect()
+    assert len(typed) == 1 and typed[0]["description"] == 'a "b", c' and typed[0]["district"] == 7
+    assert typed[0]["longitude"] is None and typed[0]["iucr"] == "0486"
+    fields = extracts_fields(spark, GOOD)
+    order = list(range(len(names)))[::-1]
+    rev = ",".join(names[i] for i in order) + "\n" + ",".join(
+        ('"' + fields[i].replace('"', '""') + '"') if ("," in fields[i] or '"' in fields[i]) else fields[i] for i in order
+    ) + "\n"
+    (tmp_path / "b").mkdir()
+    (tmp_path / "b" / "one.csv").write_text(HEADER + "\n" + GOOD + "\n")
+    (tmp_path / "b" / "two.csv").write_text(rev)
+    rows, bad = csv_files.read_csv_extract_files(spark, str(tmp_path / "b"))
+    got = rows.collect()
+    assert len(got) == 2 and bad.count() == 0
+    assert {r["description"] for r in got} == {'a "b", c'} and {r["beat"] for r in got} == {712}
+
+
+def extracts_fields(spark, line):
+    return spark.createDataFrame([(line,)], "l string").select(extracts.split_fields(F.col("l"))).first()[0]
+
+
+def test_marker_ignoring_parse(spark):
+    from blotter.functions.timefmt import parse_feed_time_ignoring_marker
+
+    df = spark.createDataFrame([("03/15/2020 01:30:00 PM",), ("03/15/2020 12:05:00 AM",)], "d string")
+    got = [r[0].hour for r in df.select(parse_feed_time_ignoring_marker(F.col("d"))).collect()]
+    assert got == [1, 12]

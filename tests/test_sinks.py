@@ -94,3 +94,13 @@ def test_keyed_merge_is_idempotent_and_resumable(spark, scratch):
     assert sorted(rows) == [1, 2, 3]
     assert rows[1]["arrest"] is True and rows[2]["updated_on"] == newer["updated_on"]
     assert resumed.committed() == [1, 2, 3]
+
+
+def test_load_append_and_overwrite(spark, scratch):
+    target = f"{scratch}/crimes"
+    two = etl.fact_table(loaded_rows(feed(spark, {}, {"id": 2})))
+    three = etl.fact_table(loaded_rows(feed(spark, {"id": 3}, {"id": 4}, {"id": 5})))
+    sinks.load_table(two, target)
+    assert sinks.load_table(three, target, on_mismatch="append") == sinks.LoadResult("appended", 5, 21)
+    assert sinks.load_table(three, target, on_mismatch="overwrite") == sinks.LoadResult("replaced", 3, 21)
+    assert sorted(r["id"] for r in spark.read.parquet(target).collect()) == [3, 4, 5]
