@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The 36 accepted primary types, in the order the source job lists them.
+# The 36 accepted primary types, in their established list order.
 ACCEPTED_PRIMARY_TYPES = (
     "BATTERY", "THEFT", "NARCOTICS", "ASSAULT", "BURGLARY",
     "ROBBERY", "DECEPTIVE PRACTICE", "OTHER OFFENSE",

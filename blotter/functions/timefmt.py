@@ -33,9 +33,9 @@ def parse_feed_time(c: Column | str) -> Column:
 
 
 def parse_feed_time_ignoring_marker(c: Column | str) -> Column:
-    """The source job's reading of feed time: the first 19 characters on a
-    24-hour clock, the AM/PM marker ignored (01:30 PM gives hour 1, 12:05 AM
-    hour 12). Offered for comparing results with that job only."""
+    """A legacy reading of feed time: the first 19 characters on a 24-hour
+    clock, the AM/PM marker ignored (01:30 PM gives hour 1, 12:05 AM hour
+    12). Offered only to compare with tables loaded that way."""
     return F.to_timestamp_ntz(F.substring(_col(c), 1, 19), F.lit("MM/dd/yyyy HH:mm:ss"))
 
 

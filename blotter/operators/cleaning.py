@@ -76,7 +76,7 @@ def first_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[Colum
 
 
 def title_case_name(name: str) -> str:
-    """Column-name rule of the source job: strip, then title-case (a letter
+    """Column-name rule of the fact table: strip, then title-case (a letter
     after a non-letter is upper-cased, other letters lower-cased)."""
     return name.strip().title()
 
@@ -92,7 +92,7 @@ def normalize_names(df: DataFrame) -> DataFrame:
 def clean(rows: DataFrame) -> DataFrame:
     """The cleaning chain over typed rows: null drop, distinct, box filter.
 
-    Names are kept as they are; ``normalize_names`` gives the source job's
+    Names are kept as they are; ``normalize_names`` gives the fact table's
     title-case names on request.
     """
     return distinct_rows(inside_box(drop_nulls(rows)))

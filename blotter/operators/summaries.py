@@ -20,7 +20,8 @@ def _arrests():
 
 def arrest_rate_by_year_type(fact: DataFrame) -> DataFrame:
     """Per (year, primary_type): arrest percentage and ``arrest_count``, which
-    counts rows of the group (incidents, not arrests, as the source defines it)."""
+    counts rows of the group: incidents, not arrests, as the summary table
+    has always defined it."""
     return fact.groupBy("year", "primary_type").agg(
         percent_half_up(_arrests(), F.count(F.lit(1))).alias("arrest_percentage"),
         F.count("arrest").cast("long").alias("arrest_count"),
@@ -29,7 +30,7 @@ def arrest_rate_by_year_type(fact: DataFrame) -> DataFrame:
 
 def incidents_by_month_district(fact: DataFrame) -> DataFrame:
     """Per (month of year, district), all years pooled: row count as
-    ``arrest_count`` (the source's name for it)."""
+    ``arrest_count`` (the summary table's established column name)."""
     return fact.groupBy("month", "district").agg(F.count("arrest").cast("long").alias("arrest_count"))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.timefmt import parse_feed_time_lenient
 
-# Header names of a full extract, in the order the source system writes them,
+# Header names of a full extract, in the order a complete extract has them,
 # with the column each binds to and its type.
 EXTRACT_COLUMNS = (
     ("ID", "id", "long"),

@@ -148,7 +148,7 @@ def test_arrest_model_auc(spark):
 
 
 @pytest.mark.parametrize("name", ["daily_count_forecast_by_district", "arrest_prediction_model"])
-def test_outputs_have_contract_columns(spark, name):
+def test_outputs_have_expected_columns(spark, name):
     df = getattr(reports, name)(spark, data_root("sf0.001"))
     want = {"daily_count_forecast_by_district": ["district", "day", "forecast"],
             "arrest_prediction_model": ["id", "arrest_probability"]}[name]
