@@ -141,3 +141,24 @@ def reporting_lag_stats_by_type(feed: DataFrame) -> DataFrame:
     return stats.join(q, "primary_type").select(
         "primary_type", "incidents", "mean_lag_hours", "median_lag_hours", "p95_lag_hours", "max_lag_hours"
     )
+
+
+def version_changes_by_received_day(feed: DataFrame) -> DataFrame:
+    """Per delivery day of a revision (a version after an id's first): how
+    many revisions arrived, and how many changed the arrest flag or the
+    primary type compared with the version before them (by parsed
+    ``updated_on``). The window runs over the versions of one id."""
+    ts = parse_feed_time(F.col("updated_on"))
+    versions = feed.groupBy("id", "updated_on").agg(
+        F.min("received_at").alias("_rx"), F.first("arrest").alias("arrest"), F.first("primary_type").alias("primary_type")
+    ).withColumn("_ts", ts)
+    w = Window.partitionBy("id").orderBy("_ts")
+    with_prev = versions.select(
+        "*", F.lag("arrest").over(w).alias("_prev_arrest"), F.lag("primary_type").over(w).alias("_prev_type"),
+        F.row_number().over(w).alias("_n"),
+    ).filter(F.col("_n") > 1)
+    return with_prev.groupBy(F.to_date("_rx").alias("received_date")).agg(
+        F.count(F.lit(1)).cast("long").alias("revisions"),
+        F.count_if(~F.col("arrest").eqNullSafe(F.col("_prev_arrest"))).cast("long").alias("arrest_changes"),
+        F.count_if(~F.col("primary_type").eqNullSafe(F.col("_prev_type"))).cast("long").alias("type_changes"),
+    )

@@ -70,3 +70,9 @@ def etl_segment_duration_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def etl_cleaning_counter_trend(spark: SparkSession, root: str) -> DataFrame:
     return runs.etl_cleaning_counter_trend(runlog.distinct_log_records(tables.log_lines(spark, root)))
+
+
+def extract_file_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed extract file: data lines, typed rows and quarantined lines
+    by reason."""
+    return extracts.extract_file_summary(extracts.parse_extract_lines(tables.extract_lines(spark, root)))

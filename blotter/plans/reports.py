@@ -475,3 +475,11 @@ def beat_area_agreement(spark: SparkSession, root: str) -> DataFrame:
     disagrees with the beat table."""
     cur = _current(spark, root, ["beat", "ward", "community_area"])
     return summaries.beat_area_agreement(cur, tables.police_beats(spark, root))
+
+
+def version_changes_by_received_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per delivery day, revisions of incidents and how many changed the
+    arrest flag or the primary type."""
+    from blotter.operators import versions
+
+    return versions.version_changes_by_received_day(tables.incidents(spark, root))

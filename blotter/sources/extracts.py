@@ -169,3 +169,14 @@ def typed_extract_rows(parsed: DataFrame) -> DataFrame:
 def quarantined_extract_lines(parsed: DataFrame) -> DataFrame:
     """Lines that cannot be loaded, with the raw text and the reason."""
     return parsed.filter(F.col("reason").isNotNull()).select("file_name", "line_number", "reason", "line")
+
+
+def extract_file_summary(parsed: DataFrame) -> DataFrame:
+    """Per landed file: data lines, typed rows and quarantined lines by
+    reason, as the load report of each file."""
+    r = F.col("reason")
+    return parsed.groupBy("file_name").agg(
+        F.count(F.lit(1)).cast("long").alias("data_lines"),
+        F.count_if(r.isNull()).cast("long").alias("typed_rows"),
+        *[F.count_if(r == k).cast("long").alias(k) for k in ("missing_column", "blank", "field_count", "bad_value")],
+    )
