@@ -66,29 +66,33 @@ def block_first_last_seen(current: DataFrame) -> DataFrame:
     )
 
 
-def block_gap_stats(current: DataFrame) -> DataFrame:
+def block_gap_stats(current: DataFrame, partitions: int | None = None) -> DataFrame:
     """Gaps in hours between consecutive incidents at the same loose block.
 
     The mean gap telescopes to (last - first) / (n - 1). Minimum and maximum
-    gaps are found in two levels so that a busy block is split: neighbours
-    inside each (block, day) come from a window over that day's events, and
-    the gap across days from a window over one summary row per (block, day).
+    gaps need time-ordered neighbours, found without sending a busy block to
+    one task: rows are range-partitioned by (block, event time), so a block
+    holding a large share of the data is cut into consecutive time slices on
+    many partitions. Gaps inside each (block, slice) come from a window over
+    that slice, and the gap across slice boundaries from a window over one
+    summary row per (block, slice).
     """
-    ev = current.select(block_key(F.col("block")).alias("block"), "event_time").withColumn(
-        "_day", F.to_date("event_time")
-    )
-    in_day = Window.partitionBy("block", "_day").orderBy("event_time")
-    gaps_in_day = ev.withColumn("_gap", hours_between(F.col("event_time"), F.lag("event_time").over(in_day)))
-    per_day = gaps_in_day.groupBy("block", "_day").agg(
+    spark = current.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ev = current.select(block_key(F.col("block")).alias("block"), "event_time")
+    sliced = ev.repartitionByRange(n, "block", "event_time").withColumn("_slice", F.spark_partition_id())
+    in_slice = Window.partitionBy("block", "_slice").orderBy("event_time")
+    gaps = sliced.withColumn("_gap", hours_between(F.col("event_time"), F.lag("event_time").over(in_slice)))
+    per_slice = gaps.groupBy("block", "_slice").agg(
         F.count(F.lit(1)).alias("_n"),
         F.min("event_time").alias("_first"),
         F.max("event_time").alias("_last"),
         F.min("_gap").alias("_min_gap"),
         F.max("_gap").alias("_max_gap"),
     )
-    across = Window.partitionBy("block").orderBy("_day")
-    per_day = per_day.withColumn("_cross", hours_between(F.col("_first"), F.lag("_last").over(across)))
-    g = per_day.groupBy("block").agg(
+    across = Window.partitionBy("block").orderBy("_slice")
+    per_slice = per_slice.withColumn("_cross", hours_between(F.col("_first"), F.lag("_last").over(across)))
+    g = per_slice.groupBy("block").agg(
         F.sum("_n").alias("n"),
         F.min("_first").alias("first"),
         F.max("_last").alias("last"),
