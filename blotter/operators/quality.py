@@ -247,3 +247,80 @@ def enforce(report: DataFrame) -> list[dict]:
     if failed:
         raise ValidationError(failed)
     return rows
+
+
+def gate_and_audit(
+    rows: DataFrame,
+    required: Sequence[str],
+    as_of: dt.date,
+    null_threshold: float = DEFAULT_NULL_THRESHOLD,
+    accepted: Sequence[str] = ACCEPTED_PRIMARY_TYPES,
+) -> tuple[list[dict], dict]:
+    """The validation report and the cleaning audit from one pass.
+
+    Rows are grouped once by value (copies combine map-side); every check and
+    every audit counter is then a sum over the groups weighted by their row
+    counts, so the input is scanned once for both. Returns the report rows
+    (one per check) and the audit counters.
+    """
+    from blotter.functions.geo import in_city_box
+    from blotter.operators.cleaning import null_cells
+
+    missing_cols = [c for c in required if c not in rows.columns]
+    if missing_cols:
+        return [{"check": "required_columns", "column": None, "failures": len(missing_cols), "passed": False}], {}
+    cols = rows.columns
+    groups = rows.select(*cols, null_cells(rows, cols).alias("_nulls")).groupBy(*cols, "_nulls").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    n = F.col("_n")
+    hi = dt.datetime(as_of.year, as_of.month, as_of.day)
+    date, lat, lon, ptype = F.col("date"), F.col("latitude"), F.col("longitude"), F.col("primary_type")
+
+    def weighted(cond: Column) -> Column:
+        return F.coalesce(F.sum(F.when(cond, n)), F.lit(0)).cast("long")
+
+    lat_ok, lon_ok = _present(lat), _present(lon)
+    box = (
+        (lat_ok & (lat < LAT_MIN)).cast("int") + (lat_ok & (lat > LAT_MAX)).cast("int")
+        + (lon_ok & (F.abs(lon) < LON_ABS_MIN)).cast("int") + (lon_ok & (F.abs(lon) > LON_ABS_MAX)).cast("int")
+    )
+    clean_row = F.col("_nulls") == 0
+    inside = in_city_box(lat, lon)
+    wanted = F.array(*[F.lit(t) for t in accepted])
+    agg = groups.agg(
+        F.coalesce(F.sum(n), F.lit(0)).cast("long").alias("rows"),
+        weighted(date < F.lit(EARLIEST_EVENT).cast("timestamp_ntz")).alias("min_date"),
+        weighted(date > F.lit(hi).cast("timestamp_ntz")).alias("max_date"),
+        F.coalesce(F.sum(box * n), F.lit(0)).cast("long").alias("box_violations"),
+        F.size(F.array_except(wanted, F.collect_set(F.when(ptype.isin(*accepted), ptype)))).alias("type_coverage"),
+        *[weighted(_is_missing(rows, c)).alias(f"_null_{i}") for i, c in enumerate(cols)],
+        F.coalesce(F.sum(n * F.col("_nulls")), F.lit(0)).cast("long").alias("nulls_dropped"),
+        weighted(~clean_row).alias("rows_with_nulls"),
+        F.coalesce(F.sum(F.when(clean_row, n - 1)), F.lit(0)).cast("long").alias("duplicates_dropped"),
+        F.count_if(clean_row & ~inside).cast("long").alias("out_of_bounds_dropped"),
+        F.count_if(clean_row & inside).cast("long").alias("rows_out"),
+    ).first().asDict()
+    total = agg["rows"]
+    report = [
+        {"check": "required_columns", "column": None, "failures": 0, "passed": True},
+        {"check": "min_date", "column": None, "failures": agg["min_date"], "passed": total > 0 and agg["min_date"] == 0},
+        {"check": "max_date", "column": None, "failures": agg["max_date"], "passed": total > 0 and agg["max_date"] == 0},
+        {"check": "box_violations", "column": None, "failures": agg["box_violations"],
+         "passed": total > 0 and agg["box_violations"] * 100.0 / total < BOX_VIOLATION_LIMIT_PCT},
+        {"check": "type_coverage", "column": None, "failures": agg["type_coverage"],
+         "passed": total > 0 and agg["type_coverage"] == 0},
+    ]
+    for i, c in enumerate(cols):
+        k = agg[f"_null_{i}"]
+        report.append({"check": "null_rate", "column": c, "failures": k, "passed": total > 0 and k / total < null_threshold})
+    audit = {
+        "rows_in": total,
+        "nulls_dropped": agg["nulls_dropped"],
+        "rows_with_nulls": agg["rows_with_nulls"],
+        "duplicates_dropped": agg["duplicates_dropped"],
+        "columns_standardized": len(cols),
+        "out_of_bounds_dropped": agg["out_of_bounds_dropped"],
+        "rows_out": agg["rows_out"],
+    }
+    return report, audit

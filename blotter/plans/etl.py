@@ -118,9 +118,13 @@ def run_incident_etl(
     try:
         rows = feed.loaded_rows(raw)
         with log.stage("validate", "Validation"):
-            quality.enforce(quality.validation_report(rows, feed.LOADED_COLUMNS, as_of, null_threshold))
+            # One pass computes the gate and the cleaning audit; the gate
+            # decides before anything is written.
+            report, audit = quality.gate_and_audit(rows, feed.LOADED_COLUMNS, as_of, null_threshold)
+            failed = [r for r in report if not r["passed"]]
+            if failed:
+                raise quality.ValidationError(failed)
         with log.stage("transform", "Transformation") as details:
-            audit = cleaning.cleaning_audit(rows).first().asDict()
             for k in ("nulls_dropped", "duplicates_dropped", "columns_standardized", "out_of_bounds_dropped"):
                 details[k] = str(audit[k])
         target = f"{schema_dir.rstrip('/')}/{FACT_TABLE}"

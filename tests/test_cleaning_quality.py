@@ -158,3 +158,15 @@ def test_cleaning_properties(spark, rows):
     assert a["rows_in"] == a["rows_with_nulls"] + a["duplicates_dropped"] + a["out_of_bounds_dropped"] + a["rows_out"]
     spread = cleaning.clean(df.repartition(5))
     assert sorted(map(tuple, spread.collect())) == sorted(map(tuple, once.collect()))
+
+
+def test_fused_gate_and_audit_agree(spark):
+    rows = loaded_rows(feed(
+        spark, {}, {}, {"id": 2, "latitude": 36.6}, {"id": 3, "description": None},
+        {"id": 4, "date": "12/31/2000 11:59:59 PM"}, {"id": 5, "longitude": float("nan")},
+    ))
+    report, audit = quality.gate_and_audit(rows, LOADED_COLUMNS, AS_OF)
+    separate = quality.validation_report(rows, LOADED_COLUMNS, AS_OF).collect()
+    assert {(r["check"], r["column"]): (r["failures"], r["passed"]) for r in separate} == {
+        (r["check"], r["column"]): (r["failures"], r["passed"]) for r in report}
+    assert audit == cleaning.cleaning_audit(rows).first().asDict()
