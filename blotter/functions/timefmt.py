@@ -7,6 +7,8 @@ shift them (a zoned parse moves 02:30 on a spring-forward day to 03:30).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +25,12 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def wall_clock(t: dt.datetime) -> Column:
+    """A ``timestamp_ntz`` literal for a naive datetime, built from its text so
+    that neither the Python process's zone nor the session zone shifts it."""
+    return F.lit(t.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def parse_feed_time(c: Column | str) -> Column:
     """Strict parse of feed time text; an unparseable value fails the query.
 

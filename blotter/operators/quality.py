@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from blotter.functions.categories import ACCEPTED_PRIMARY_TYPES
 from blotter.functions.geo import LAT_MAX, LAT_MIN, LON_ABS_MAX, LON_ABS_MIN
+from blotter.functions.timefmt import wall_clock
 from blotter.operators.cleaning import _is_missing
 
 EARLIEST_EVENT = dt.datetime(2001, 1, 1)
@@ -79,8 +80,8 @@ def event_date_range_check(df: DataFrame, event_time: Column, as_of: dt.date) ->
     return df.agg(
         F.min(event_time).alias("min_date"),
         F.max(event_time).alias("max_date"),
-        F.count_if(event_time < F.lit(EARLIEST_EVENT).cast("timestamp_ntz")).cast("long").alias("before_min"),
-        F.count_if(event_time > F.lit(hi).cast("timestamp_ntz")).cast("long").alias("after_max"),
+        F.count_if(event_time < wall_clock(EARLIEST_EVENT)).cast("long").alias("before_min"),
+        F.count_if(event_time > wall_clock(hi)).cast("long").alias("after_max"),
         F.count(F.lit(1)).alias("_rows"),
     ).select(
         "min_date", "max_date", "before_min", "after_max",
@@ -204,8 +205,8 @@ def validation_report(
     wanted = F.array(*[F.lit(t) for t in accepted])
     agg = rows.agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_if(date < F.lit(EARLIEST_EVENT).cast("timestamp_ntz")).alias("min_date"),
-        F.count_if(date > F.lit(hi).cast("timestamp_ntz")).alias("max_date"),
+        F.count_if(date < wall_clock(EARLIEST_EVENT)).alias("min_date"),
+        F.count_if(date > wall_clock(hi)).alias("max_date"),
         sum(edges.values(), F.lit(0)).alias("box_violations"),
         F.size(F.array_except(wanted, seen)).alias("type_coverage"),
         *[F.count_if(_is_missing(rows, c)).alias(f"_null_{i}") for i, c in enumerate(null_columns)],
@@ -290,8 +291,8 @@ def gate_and_audit(
     wanted = F.array(*[F.lit(t) for t in accepted])
     agg = groups.agg(
         F.coalesce(F.sum(n), F.lit(0)).cast("long").alias("rows"),
-        weighted(date < F.lit(EARLIEST_EVENT).cast("timestamp_ntz")).alias("min_date"),
-        weighted(date > F.lit(hi).cast("timestamp_ntz")).alias("max_date"),
+        weighted(date < wall_clock(EARLIEST_EVENT)).alias("min_date"),
+        weighted(date > wall_clock(hi)).alias("max_date"),
         F.coalesce(F.sum(box * n), F.lit(0)).cast("long").alias("box_violations"),
         F.size(F.array_except(wanted, F.collect_set(F.when(ptype.isin(*accepted), ptype)))).alias("type_coverage"),
         *[weighted(_is_missing(rows, c)).alias(f"_null_{i}") for i, c in enumerate(cols)],

@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.text import type_key
-from blotter.functions.timefmt import days_between, hours_between, parse_feed_time
+from blotter.functions.timefmt import days_between, hours_between, parse_feed_time, wall_clock
 from blotter.sources.feed import current_incidents
 
 
 def state_as_of(feed: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Every incident as known at ``as_of``: rows received by then, newest
     version per id."""
-    known = feed.filter(F.col("received_at") <= F.lit(as_of).cast("timestamp_ntz"))
+    known = feed.filter(F.col("received_at") <= wall_clock(as_of))
     return current_incidents(known)
 
 

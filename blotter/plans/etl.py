@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from blotter.operators import cleaning, quality, summaries
 from blotter.operators.features import with_severity
 from blotter.plans import sinks, storage
+from blotter.functions.timefmt import wall_clock
 from blotter.sources import feed, tables
 
 FACT_TABLE = "crimes"
@@ -208,7 +209,7 @@ def upsert_latest(raw: DataFrame, path: str, batch_unit: str = "year", buckets:
     starts = [r[0] for r in raw.select(key.alias("k")).distinct().orderBy("k").collect()]
     table = feed_table(spark, path, raw.schema, buckets)
     batches = (
-        (int(s.strftime("%Y%m%d")), raw.filter(key == F.lit(s).cast("timestamp_ntz"))) for s in starts
+        (int(s.strftime("%Y%m%d")), raw.filter(key == wall_clock(s))) for s in starts
     )
     return sinks.merge_batches(table, batches)
 

@@ -83,3 +83,15 @@ def test_percent_matches_exact_rounding(spark, pairs):
     df = spark.createDataFrame(pairs, "h long, n long")
     got = [r[0] for r in df.select(percent_half_up(F.col("h"), F.col("n"))).collect()]
     assert got == [_exact(h, n) for h, n in pairs]
+
+
+def test_wall_clock_literal_ignores_zones(spark):
+    from blotter.functions.timefmt import wall_clock
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        got = spark.range(1).select(wall_clock(dt.datetime(2001, 1, 1)).alias("t")).first()["t"]
+        assert got == dt.datetime(2001, 1, 1)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
