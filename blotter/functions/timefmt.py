@@ -90,6 +90,16 @@ def parse_log_time(c: Column | str) -> Column:
     return F.when(c.rlike(_LOG_TIME_PATTERN), ts)
 
 
+def hour_start(ts: Column) -> Column:
+    """The wall-clock hour a ``timestamp_ntz`` falls in, as ``timestamp_ntz``.
+
+    Built from the value's own fields: ``date_trunc`` returns a zoned
+    timestamp, which shifts wall times in a session zone's daylight-saving
+    gap.
+    """
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+
+
 def hours_between(later: Column, earlier: Column) -> Column:
     """Fractional hours from ``earlier`` to ``later``, exact to the microsecond."""
     return F.timestamp_diff("MICROSECOND", earlier, later) / F.lit(3_600_000_000.0)

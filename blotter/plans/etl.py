@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from blotter.operators import cleaning, quality, summaries
 from blotter.operators.features import with_severity
 from blotter.plans import sinks, storage
-from blotter.functions.timefmt import wall_clock
 from blotter.sources import feed, tables
 
 FACT_TABLE = "crimes"
@@ -205,12 +204,11 @@ def upsert_latest(raw: DataFrame, path: str, batch_unit: str = "year", buckets:
     ``batch_unit`` of ``received_at`` ('year', 'month' or 'day'). Batches
     already committed are skipped, so a rerun resumes after the last one."""
     spark = raw.sparkSession
-    key = F.date_trunc(batch_unit, F.col("received_at"))
+    pattern = {"year": "yyyy", "month": "yyyyMM", "day": "yyyyMMdd"}[batch_unit]
+    key = F.date_format(F.col("received_at"), pattern)
     starts = [r[0] for r in raw.select(key.alias("k")).distinct().orderBy("k").collect()]
     table = feed_table(spark, path, raw.schema, buckets)
-    batches = (
-        (int(s.strftime("%Y%m%d")), raw.filter(key == wall_clock(s))) for s in starts
-    )
+    batches = ((int(s), raw.filter(key == F.lit(s))) for s in starts)
     return sinks.merge_batches(table, batches)
 
 

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from blotter.functions.rates import percent_half_up
 from blotter.functions.text import type_key
-from blotter.functions.timefmt import parse_feed_time
+from blotter.functions.timefmt import hour_start, parse_feed_time
 from blotter.plans import sinks
 from blotter.sources import extracts, runlog
 from blotter.streaming.changes import chosen_row_changes
@@ -132,7 +132,7 @@ def hourly_counts_by_district(stream: DataFrame, path: str, checkpoint: str, lat
     """
     spark = stream.sparkSession
     event = parse_feed_time(F.col("date"))
-    hour = F.date_trunc("hour", event)
+    hour = hour_start(event)
     on_time = F.col("received_at") <= hour + F.expr(f"INTERVAL {late_hours + 1} HOURS")
     changes = _first_delivery(stream, {
         "window_start": hour,
@@ -168,7 +168,7 @@ def beat_spike_alerts(stream: DataFrame, path: str, checkpoint: str, threshold:
     (``<path>/alerts``, partitioned by batch id, so a replay rewrites the
     same records and an alert is never emitted twice)."""
     spark = stream.sparkSession
-    hour = F.date_trunc("hour", parse_feed_time(F.col("date")))
+    hour = hour_start(parse_feed_time(F.col("date")))
     changes = _first_delivery(stream, {"beat": F.col("beat"), "window_start": hour})
     totals = changes.groupBy("beat", "window_start").agg(F.sum("delta").cast("long").alias("incidents"))
     table = _keyed_result(spark, f"{path}/counts", SPIKE_SCHEMA, ["beat", "window_start"])

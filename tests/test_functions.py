@@ -95,3 +95,15 @@ def test_wall_clock_literal_ignores_zones(spark):
         assert got == dt.datetime(2001, 1, 1)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_hour_start_in_a_daylight_saving_gap(spark):
+    from blotter.functions.timefmt import hour_start
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+    try:
+        got = _one(spark, lambda c: hour_start(parse_feed_time(c)), "03/13/2016 02:30:00 AM")
+        assert got == dt.datetime(2016, 3, 13, 2, 0)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
