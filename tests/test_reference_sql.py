@@ -41,3 +41,20 @@ def test_every_sql_file_has_a_job():
     missing = [p.stem for p in SQL_DIR.glob("*.sql") if p.stem not in NOT_QUERIES and not p.stem.startswith("stream_")
                and _job(p.stem) is None]
     assert missing == []
+
+
+ZONE_SENSITIVE = [
+    "calendar_features", "late_rows_by_received_day", "daily_counts_dense_calendar", "reporting_lag_stats_by_type",
+    "incidents_by_hour_weekday", "event_date_range_check",
+]
+
+
+@pytest.mark.parametrize("name", ZONE_SENSITIVE)
+def test_results_do_not_depend_on_session_zone(spark, name):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+    try:
+        root = data_root("sf0.01")
+        compare(_job(name)(spark, root), name, root)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
