@@ -301,17 +301,14 @@ def split_quarantine(current: DataFrame, codes: DataFrame, beats: DataFrame, qua
     from blotter.operators import rules
     from blotter.plans import storage
 
+    spark = current.sparkSession
     staging = storage.staging_path(quarantine_path)
     rules.quarantine_reasons(current, codes, beats).write.parquet(staging)
-    judged = spark_of(current).read.parquet(staging)
+    judged = spark.read.parquet(staging)
     storage.publish(judged.filter(F.size("reasons") > 0), quarantine_path)
     storage.publish(judged.filter(F.size("reasons") == 0).drop("reasons"), clean_path)
-    storage.remove_own(spark_of(current), staging)
-    return spark_of(current).read.parquet(quarantine_path), spark_of(current).read.parquet(clean_path)
-
-
-def spark_of(df: DataFrame) -> SparkSession:
-    return df.sparkSession
+    storage.remove_own(spark, staging)
+    return spark.read.parquet(quarantine_path), spark.read.parquet(clean_path)
 
 
 def incident_quarantine(spark: SparkSession, root: str) -> DataFrame:
