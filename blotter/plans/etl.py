@@ -103,6 +103,8 @@ def run_incident_etl(
     as_of: dt.date,
     null_threshold: float = quality.DEFAULT_NULL_THRESHOLD,
     log_path: str | None = None,
+    on_mismatch: str = "error",
+    compare_content: bool = False,
 ) -> RunResult:
     """Run the whole job into ``schema_dir`` (fact table ``crimes`` and the
     three summary tables as sub-folders).
@@ -110,7 +112,9 @@ def run_incident_etl(
     The gate runs before any write and raises ``ValidationError`` on a failed
     check. The fact table is created when absent and skipped when an
     equal-shaped one exists; summaries are built from the stored fact table,
-    each only when missing, so a rerun after a stop builds only what is left.
+    each only when missing, so a rerun after a stop builds only what is left;
+    when the load appended to or replaced the fact table (``on_mismatch``),
+    every summary is rebuilt from it.
     """
     spark = raw.sparkSession
     log = RunLog()
@@ -129,11 +133,12 @@ def run_incident_etl(
                 details[k] = str(audit[k])
         target = f"{schema_dir.rstrip('/')}/{FACT_TABLE}"
         with log.stage("export", "Export") as details:
-            load = sinks.load_table(fact_table_from_feed(raw), target)
+            load = sinks.load_table(fact_table_from_feed(raw), target, on_mismatch, compare_content)
             details["result"] = load.outcome
         stored = spark.read.parquet(target)
         with log.stage("export", "Summary tables export") as details:
-            built = sinks.materialize_missing(spark, summary_builders(stored), schema_dir)
+            changed = load.outcome in ("appended", "replaced")
+            built = sinks.materialize_missing(spark, summary_builders(stored), schema_dir, rebuild=changed)
             outcomes = sorted({r["outcome"] for r in built.collect()})
             details["result"] = ",".join(outcomes)
         return RunResult(stored, load, built, audit, log_path)

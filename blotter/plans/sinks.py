@@ -31,12 +31,20 @@ class LoadResult:
     target_columns: int
 
 
-def load_table(df: DataFrame, target: str, on_mismatch: str = "error") -> LoadResult:
+def same_content(a: DataFrame, b: DataFrame) -> bool:
+    """Whether two tables hold the same multiset of rows (two distributed
+    set differences; only a found row comes back to the driver)."""
+    return a.exceptAll(b).limit(1).count() == 0 and b.exceptAll(a).limit(1).count() == 0
+
+
+def load_table(df: DataFrame, target: str, on_mismatch: str = "error", compare_content: bool = False) -> LoadResult:
     """Create and fill ``target`` when absent; skip when it exists with the
     same row and column counts (contents are not compared). Otherwise, by
     ``on_mismatch``: 'error' raises ``ShapeMismatch`` and writes nothing;
     'append' adds the rows (same columns required); 'overwrite' replaces the
-    table by publishing a new one and swapping it in.
+    table by publishing a new one and swapping it in. With
+    ``compare_content`` an equal-shaped target is skipped only when it also
+    holds the same rows; otherwise it is treated as a mismatch.
 
     Only one path computes ``df`` twice at most: a create writes it and counts
     the stored rows, a check counts it without writing.
@@ -49,7 +57,8 @@ def load_table(df: DataFrame, target: str, on_mismatch: str = "error") -> LoadRe
     stored = spark.read.parquet(target)
     rows, cols = stored.count(), len(stored.columns)
     if rows == df.count() and cols == len(df.columns):
-        return LoadResult("skipped", rows, cols)
+        if not compare_content or same_content(stored.select(*df.columns), df):
+            return LoadResult("skipped", rows, cols)
     if on_mismatch == "append":
         if list(stored.columns) != list(df.columns):
             raise ShapeMismatch(f"{target} has columns {stored.columns}; cannot append {df.columns}")
@@ -57,12 +66,7 @@ def load_table(df: DataFrame, target: str, on_mismatch: str = "error") -> LoadRe
         stored = spark.read.parquet(target)
         return LoadResult("appended", stored.count(), len(stored.columns))
     if on_mismatch == "overwrite":
-        fresh = storage.staging_path(target)
-        storage.publish(df, fresh)
-        old = storage.staging_path(target)
-        storage.rename(spark, target, old)
-        storage.rename(spark, fresh, target)
-        storage.remove_own(spark, old)
+        replace_table(df, target)
         stored = spark.read.parquet(target)
         return LoadResult("replaced", stored.count(), len(stored.columns))
     raise ShapeMismatch(f"{target} holds {rows} rows x {cols} columns; the load has another shape")
@@ -75,15 +79,32 @@ def load_result_frame(spark: SparkSession, result: LoadResult) -> DataFrame:
     )
 
 
-def materialize_missing(spark: SparkSession, builders: dict[str, DataFrame], schema_dir: str) -> DataFrame:
+def replace_table(df: DataFrame, target: str) -> None:
+    """Publish ``df`` under a staging name, then swap it in for ``target``."""
+    spark = df.sparkSession
+    fresh = storage.staging_path(target)
+    storage.publish(df, fresh)
+    old = storage.staging_path(target)
+    storage.rename(spark, target, old)
+    storage.rename(spark, fresh, target)
+    storage.remove_own(spark, old)
+
+
+def materialize_missing(spark: SparkSession, builders: dict[str, DataFrame], schema_dir: str,
+                        rebuild: bool = False) -> DataFrame:
     """Build each named table under ``schema_dir`` that does not exist yet and
-    leave existing ones untouched; one row per table with the outcome and its
+    leave existing ones untouched, or with ``rebuild`` replace existing ones
+    (after their source changed); one row per table with the outcome and its
     row count afterwards."""
     out = []
     for name, df in builders.items():
         path = f"{schema_dir.rstrip('/')}/{name}"
         if storage.exists(spark, path):
-            outcome = "skipped"
+            if rebuild:
+                replace_table(df, path)
+                outcome = "rebuilt"
+            else:
+                outcome = "skipped"
         else:
             storage.publish(df, path)
             outcome = "created"

@@ -104,3 +104,19 @@ def test_load_append_and_overwrite(spark, scratch):
     assert sinks.load_table(three, target, on_mismatch="append") == sinks.LoadResult("appended", 5, 21)
     assert sinks.load_table(three, target, on_mismatch="overwrite") == sinks.LoadResult("replaced", 3, 21)
     assert sorted(r["id"] for r in spark.read.parquet(target).collect()) == [3, 4, 5]
+
+
+def test_content_comparison_and_summary_rebuild(spark, scratch):
+    from blotter.functions.categories import ACCEPTED_PRIMARY_TYPES
+
+    rows = [{"id": i, "primary_type": t} for i, t in enumerate(ACCEPTED_PRIMARY_TYPES)]
+    etl.run_incident_etl(feed(spark, *rows), scratch, dt.date(2027, 1, 1))
+    changed = [dict(r, arrest=True) if r["id"] == 0 else r for r in rows]   # same shape, other content
+    with pytest.raises(sinks.ShapeMismatch):
+        etl.run_incident_etl(feed(spark, *changed), scratch, dt.date(2027, 1, 1), compare_content=True)
+    res = etl.run_incident_etl(feed(spark, *changed), scratch, dt.date(2027, 1, 1), on_mismatch="overwrite",
+                               compare_content=True)
+    assert res.load.outcome == "replaced"
+    assert {r["outcome"] for r in res.summaries.collect()} == {"rebuilt"}
+    rate = {r["primary_type"]: str(r["arrest_percentage"]) for r in spark.read.parquet(f"{scratch}/arrest_rate").collect()}
+    assert rate[ACCEPTED_PRIMARY_TYPES[0]] == "100.00"
