@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from blotter.plans import storage
 from blotter.sources.feed import latest_per_key
@@ -180,7 +181,18 @@ class KeyedTable:
     def read(self) -> DataFrame:
         if not storage.exists(self.spark, self.data_path):
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.data_path).select(*self.schema.fieldNames())
+        return self._stored().select(*self.schema.fieldNames())
+
+    def _stored(self) -> DataFrame:
+        with_bucket = T.StructType(list(self.schema.fields) + [T.StructField("_bucket", T.IntegerType())])
+        return self.spark.read.schema(with_bucket).parquet(self.data_path)
+
+    def _buckets(self, touched: list[int]) -> DataFrame:
+        """Stored rows of the given buckets; the filter on the partition
+        column prunes the scan to those buckets' folders."""
+        if not storage.exists(self.spark, self.data_path):
+            return self.spark.createDataFrame([], self.schema).withColumn("_bucket", F.lit(None).cast("int"))
+        return self._stored().filter(F.col("_bucket").isin(touched))
 
     def merge(self, batch: DataFrame, batch_id: int) -> bool:
         """Merge ``batch``; returns False when this batch id has committed
@@ -191,10 +203,7 @@ class KeyedTable:
         b = batch.select(*cols).withColumn("_bucket", bucket_of(self.key, self.buckets))
         touched = [r[0] for r in b.select("_bucket").distinct().collect()]
         if touched:
-            current = self.read().withColumn("_bucket", bucket_of(self.key, self.buckets)).filter(
-                F.col("_bucket").isin(touched)
-            )
-            both = current.unionByName(b)
+            both = self._buckets(touched).unionByName(b)
             merged = latest_per_key(both, self.key, self.order(both), cols + ["_bucket"])
             staging = storage.staging_path(self.data_path)
             merged.hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(staging)
