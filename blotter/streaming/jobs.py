@@ -89,11 +89,21 @@ def read_keyed_result(spark: SparkSession, path: str, schema: T.StructType, key_
 # -- feed jobs -------------------------------------------------------------------
 
 
-def ingest_dedup(stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def ingest_dedup(stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True,
+                 repeat_horizon: str | None = None) -> StreamingQuery:
     """Append every distinct feed row once. A row is identified by
     ``(id, updated_on)``; repeats are dropped across batches through the
-    state store, and the file sink commits each batch exactly once."""
-    out = stream.dropDuplicates(["id", "updated_on"])
+    state store, and the file sink commits each batch exactly once.
+
+    By default every key seen is kept in state, so a repeat is caught however
+    late it comes. When repeats are known to arrive within a bounded delay,
+    ``repeat_horizon`` (for example ``"30 days"``) watermarks ``received_at``
+    and lets the state forget keys older than that.
+    """
+    if repeat_horizon:
+        out = stream.withWatermark("received_at", repeat_horizon).dropDuplicatesWithinWatermark(["id", "updated_on"])
+    else:
+        out = stream.dropDuplicates(["id", "updated_on"])
     return _start(out.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint, available_now)
 
 

@@ -74,3 +74,11 @@ def test_beat_spike_alert_emitted_once(spark, scratch):
     final = [(r["beat"], r["incidents"]) for r in jobs.read_beat_spikes(spark, f"{scratch}/spikes", 5).collect()]
     alerts = spark.read.parquet(f"{scratch}/spikes/alerts").collect()
     assert final == [(111, 8)] and len(alerts) == 1 and alerts[0]["incidents"] == 7
+
+
+def test_dedup_with_repeat_horizon(spark, scratch):
+    row = {"id": 1}
+    land(spark, f"{scratch}/in", [[row], [row, {"id": 2}]])
+    stream = jobs.feed_stream(spark, f"{scratch}/in/*", FEED_SCHEMA, files_per_batch=1)
+    run(jobs.ingest_dedup(stream, f"{scratch}/sink", f"{scratch}/ck", repeat_horizon="30 days"))
+    assert sorted(r["id"] for r in spark.read.schema(FEED_SCHEMA).parquet(f"{scratch}/sink").collect()) == [1, 2]
