@@ -101,7 +101,14 @@ def ingest_dedup(stream: DataFrame, sink: str, checkpoint: str, available_now: b
     and lets the state forget keys older than that.
     """
     if repeat_horizon:
-        out = stream.withWatermark("received_at", repeat_horizon).dropDuplicatesWithinWatermark(["id", "updated_on"])
+        # Watermarks need a zoned timestamp; a zone's hour shifts do not
+        # matter for a horizon of days.
+        out = (
+            stream.withColumn("_rx", F.col("received_at").cast("timestamp"))
+            .withWatermark("_rx", repeat_horizon)
+            .dropDuplicatesWithinWatermark(["id", "updated_on"])
+            .drop("_rx")
+        )
     else:
         out = stream.dropDuplicates(["id", "updated_on"])
     return _start(out.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint, available_now)
