@@ -48,6 +48,21 @@ def etl_segment_duration_stats(records: DataFrame) -> DataFrame:
     )
 
 
+def stage_duration_trend(records: DataFrame) -> DataFrame:
+    """Per month and (segment, stage) of completed stages: runs, mean and
+    maximum duration, to see the job slow down as the feed grows."""
+    m = r"^(.*) complete$"
+    done = records.filter(F.col("message").rlike(m))
+    return done.groupBy(
+        F.trunc("time", "month").alias("month_start"), "segment",
+        F.regexp_extract(F.col("message"), m, 1).alias("stage"),
+    ).agg(
+        F.count(F.lit(1)).cast("long").alias("runs"),
+        F.avg("duration_seconds").alias("mean_seconds"),
+        F.max("duration_seconds").alias("max_seconds"),
+    )
+
+
 def etl_cleaning_counter_trend(records: DataFrame) -> DataFrame:
     """Monthly sums of the cleaning counters logged by completed
     transformations; counters that are absent or not whole numbers are

@@ -183,18 +183,28 @@ def beat_incident_summary(current: DataFrame, beats: DataFrame) -> DataFrame:
     return j.withColumn("share_of_district", share(F.col("incidents"), total))
 
 
-def arrest_rate_by_community_area_year(current: DataFrame) -> DataFrame:
-    """Per (community area, event year), null area its own group: incidents,
+def arrest_rate_by_area_year(current: DataFrame, area: str) -> DataFrame:
+    """Per (``area`` column, event year), null area its own group: incidents,
     arrests and exact arrest percentage."""
-    g = current.groupBy("community_area", F.year("event_time").alias("year")).agg(
+    g = current.groupBy(area, F.year("event_time").alias("year")).agg(
         F.count(F.lit(1)).alias("incidents"), _arrests().alias("arrests")
     )
     return g.select(
-        "community_area", "year", F.col("incidents").cast("long"), F.col("arrests").cast("long"),
+        area, "year", F.col("incidents").cast("long"), F.col("arrests").cast("long"),
         percent_half_up(F.col("arrests"), F.col("incidents")).alias("arrest_percentage"),
     )
 
 
+def arrest_rate_by_community_area_year(current: DataFrame) -> DataFrame:
+    """Per (community area, event year): incidents, arrests, arrest percentage."""
+    return arrest_rate_by_area_year(current, "community_area")
+
+
+def arrest_rate_by_ward_year(current: DataFrame) -> DataFrame:
+    """Per (ward, event year): incidents, arrests, arrest percentage."""
+    return arrest_rate_by_area_year(current, "ward")
+
+
 def beat_area_agreement(current: DataFrame, beats: DataFrame) -> DataFrame:
     """Every police beat with its current incidents and how many of them carry
     a ward or community area that is null or differs from the beat table's.

@@ -76,3 +76,8 @@ def extract_file_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per landed extract file: data lines, typed rows and quarantined lines
     by reason."""
     return extracts.extract_file_summary(extracts.parse_extract_lines(tables.extract_lines(spark, root)))
+
+
+def stage_duration_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly runs and mean and maximum duration of each completed stage."""
+    return runs.stage_duration_trend(runlog.distinct_log_records(tables.log_lines(spark, root)))

@@ -467,6 +467,12 @@ def arrest_rate_by_community_area_year(spark: SparkSession, root: str) -> DataFr
     return summaries.arrest_rate_by_community_area_year(_current_timed(spark, root, ["community_area", "arrest"]))
 
 
+def arrest_rate_by_ward_year(spark: SparkSession, root: str) -> DataFrame:
+    """Incidents, arrests and arrest percentage per ward and year over current
+    incidents."""
+    return summaries.arrest_rate_by_ward_year(_current_timed(spark, root, ["ward", "arrest"]))
+
+
 def beat_area_agreement(spark: SparkSession, root: str) -> DataFrame:
     """Per police beat, current incidents whose ward or community area
     disagrees with the beat table."""
