@@ -10,6 +10,7 @@ partition overwrite, so a rerun replaces exactly the partitions it writes.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -80,15 +81,23 @@ def load_result_frame(spark: SparkSession, result: LoadResult) -> DataFrame:
     )
 
 
-def replace_table(df: DataFrame, target: str) -> None:
-    """Publish ``df`` under a staging name, then swap it in for ``target``."""
+def replace_table(df: DataFrame, target: str) -> str:
+    """Publish ``df`` under a staging name, then swap it in for ``target``.
+
+    The replaced table is kept beside the target as
+    ``<target>._previous-<id>`` (returned), for readers still using it and
+    for rollback; it is not deleted here.
+    """
     spark = df.sparkSession
     fresh = storage.staging_path(target)
     storage.publish(df, fresh)
-    old = storage.staging_path(target)
-    storage.rename(spark, target, old)
-    storage.rename(spark, fresh, target)
-    storage.remove_own(spark, old)
+    previous = f"{target.rstrip('/')}._previous-{uuid.uuid4().hex[:12]}"
+    if not storage.rename(spark, target, previous):
+        raise OSError(f"could not move {target} aside")
+    if not storage.rename(spark, fresh, target):
+        storage.rename(spark, previous, target)
+        raise OSError(f"could not publish {target}")
+    return previous
 
 
 def materialize_missing(spark: SparkSession, builders: dict[str, DataFrame], schema_dir: str,
