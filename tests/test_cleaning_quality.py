@@ -170,3 +170,23 @@ def test_fused_gate_and_audit_agree(spark):
     assert {(r["check"], r["column"]): (r["failures"], r["passed"]) for r in separate} == {
         (r["check"], r["column"]): (r["failures"], r["passed"]) for r in report}
     assert audit == cleaning.cleaning_audit(rows).first().asDict()
+
+
+def test_calendar_features_of_a_sunday(spark):
+    from blotter.operators.features import calendar_features
+    from blotter.sources.feed import with_event_time
+
+    df = with_event_time(feed(spark, {"date": "03/15/2020 11:59:59 PM", "year": 1999}))
+    r = calendar_features(df).first()
+    assert (r["year"], r["month"], r["day"], r["hour"], r["is_weekend"]) == (2020, 3, "Sunday", 23, True)
+
+
+def test_dry_run_reports_failures_without_raising(spark, scratch):
+    import os
+
+    from blotter.plans import etl
+
+    raw = feed(spark, {"date": "12/31/2000 11:59:59 PM"})
+    rows = {(r["check"], r["column"]): r["passed"] for r in etl.dry_run(raw, AS_OF).collect()}
+    assert rows[("min_date", None)] is False and rows[("required_columns", None)] is True
+    assert os.listdir(scratch) == []
