@@ -187,6 +187,10 @@ class KeyedTable:
             return []
         return sorted(int(s.getPath().getName()) for s in fs.listStatus(p))
 
+    def is_committed(self, batch_id: int) -> bool:
+        """Whether this batch id's merge has committed (one file check)."""
+        return storage.exists(self.spark, self._marker(batch_id))
+
     def read(self) -> DataFrame:
         if not storage.exists(self.spark, self.data_path):
             return self.spark.createDataFrame([], self.schema)
@@ -206,7 +210,7 @@ class KeyedTable:
     def merge(self, batch: DataFrame, batch_id: int) -> bool:
         """Merge ``batch``; returns False when this batch id has committed
         before (nothing is done)."""
-        if batch_id in set(self.committed()):
+        if self.is_committed(batch_id):
             return False
         cols = self.schema.fieldNames()
         b = batch.select(*cols).withColumn("_bucket", bucket_of(self.key, self.buckets))

@@ -192,7 +192,7 @@ def beat_spike_alerts(stream: DataFrame, path: str, checkpoint: str, threshold:
     alerts_path = f"{path}/alerts"
 
     def upsert(df: DataFrame, bid: int) -> None:
-        if bid in set(table.committed()):
+        if table.is_committed(bid):
             return
         before = table.read().select("beat", "window_start", F.col("incidents").alias("_before"))
         crossing = (
