@@ -207,6 +207,14 @@ class KeyedTable:
             return self.spark.createDataFrame([], self.schema).withColumn("_bucket", F.lit(None).cast("int"))
         return self._stored().filter(F.col("_bucket").isin(touched))
 
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """Stored rows for the keys present in ``keys`` (a frame holding the
+        key column), reading only those keys' buckets."""
+        kb = keys.select(self.key).distinct().withColumn("_bucket", bucket_of(self.key, self.buckets))
+        touched = [r[0] for r in kb.select("_bucket").distinct().collect()]
+        stored = self._buckets(touched) if touched else self._buckets([-1])
+        return stored.join(kb.select(self.key), self.key, "left_semi").select(*self.schema.fieldNames())
+
     def merge(self, batch: DataFrame, batch_id: int) -> bool:
         """Merge ``batch``; returns False when this batch id has committed
         before (nothing is done)."""

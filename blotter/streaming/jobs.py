@@ -194,14 +194,15 @@ def beat_spike_alerts(stream: DataFrame, path: str, checkpoint: str, threshold:
     def upsert(df: DataFrame, bid: int) -> None:
         if table.is_committed(bid):
             return
-        before = table.read().select("beat", "window_start", F.col("incidents").alias("_before"))
+        keyed = _with_key(df, ["beat", "window_start"], bid)
+        before = table.lookup(keyed).select("_key", F.col("incidents").alias("_before"))
         crossing = (
-            df.join(before, ["beat", "window_start"], "left")
+            keyed.join(before, "_key", "left")
             .filter((F.col("incidents") >= threshold) & (F.coalesce("_before", F.lit(0)) < threshold))
             .select("beat", "window_start", "incidents", F.lit(bid).cast("long").alias("batch_id"))
         )
         sinks.overwrite_partitions(crossing, alerts_path, ["batch_id"])
-        table.merge(_with_key(df, ["beat", "window_start"], bid), bid)
+        table.merge(keyed, bid)
 
     return _start(totals.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, available_now)
 
