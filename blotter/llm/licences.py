@@ -70,7 +70,7 @@ def find_notices(docs: DataFrame, notices: dict[str, str] = NOTICES) -> DataFram
     """Notices of at least SHINGLE words in the column text of docs.
 
     Returns doc_id, notice, containment (the largest share of the notice's
-    shingles in one window) and first_word, where that window starts. A text
+    shingles in one window) and first_word, where the first matching window starts. A text
     without notices, an empty one and a null one have no row; rows that share
     an id share their findings.
     """
@@ -81,6 +81,7 @@ def find_notices(docs: DataFrame, notices: dict[str, str] = NOTICES) -> DataFram
             raise ValueError(f"{name} has fewer than {SHINGLE} words")
         sized.setdefault(len(words), []).append(name)
     guards = sorted(set().union(*(_guards(_words(text)) for text in notices.values())))
+    # The notices are an argument, so their table is as small as that and goes to every task.
     templates = spark.createDataFrame([(name, _words(text), len(_words(text))) for name, text in notices.items()], "notice string, words array<string>, length int")
     templates = templates.select("notice", "length", _shingles(F.col("words")).alias("wanted")).withColumn("minimum", F.explode(_minima(F.col("wanted"))))
 
@@ -90,20 +91,22 @@ def find_notices(docs: DataFrame, notices: dict[str, str] = NOTICES) -> DataFram
 
     lengths = F.array(*(F.lit(length) for length in sorted(sized)))
     at = F.filter(F.transform("words", lambda w, i: F.when(w.isin(*guards), i)), lambda i: i.isNotNull())
-    step = lambda length: F.greatest(F.floor(length / 2), F.lit(1)).cast("int")
-    near = lambda length: F.array_distinct(F.flatten(F.transform(at, lambda i: F.transform(
-        F.sequence(F.greatest(F.floor((i - length) / step(length)), F.lit(0)).cast("int"), F.floor(i / step(length)).cast("int")), lambda k: k * step(length)))))
-    windows = worded.withColumn("length", F.explode(lengths)).withColumn("first_word", F.explode(near(F.col("length"))))
-    held = F.slice("words", F.col("first_word") + 1, F.col("length") + step(F.col("length")))
+    length, step = F.col("length"), F.floor(F.col("length") / 2).cast("int")
+
+    def starts(word: Column) -> Column:
+        """Starts of the windows that may hold a notice with the word at this place."""
+        first, last = F.greatest(F.floor((word - length) / step), F.lit(0)).cast("int"), F.floor(word / step).cast("int")
+        return F.transform(F.sequence(first, last), lambda k: k * step)
+
+    near = F.array_distinct(F.flatten(F.transform(at, starts)))
+    windows = worded.withColumn("length", F.explode(lengths)).withColumn("first_word", F.explode(near))
+    held = F.slice("words", F.col("first_word") + 1, length + step)
     windows = windows.select("doc_id", "length", "first_word", _shingles(held).alias("held")).filter("held is not null")
 
-    pairs = windows.withColumn("minimum", F.explode(_minima(F.col("held")))).join(templates, ["length", "minimum"])
+    pairs = windows.withColumn("minimum", F.explode(_minima(F.col("held")))).join(F.broadcast(templates), ["length", "minimum"])
     share = F.size(F.array_intersect("held", "wanted")) / F.size("wanted")
-    return (
-        pairs.select("doc_id", "notice", "first_word", share.alias("containment")).filter(F.col("containment") >= MATCH)
-        .groupBy("doc_id", "notice").agg(F.max(F.struct("containment", -F.col("first_word"))).alias("best"))
-        .select("doc_id", "notice", "best.containment", (-F.col("best.col2")).alias("first_word"))
-    )
+    found = pairs.select("doc_id", "notice", "first_word", share.alias("containment")).filter(F.col("containment") >= MATCH)
+    return found.groupBy("doc_id", "notice").agg(F.max("containment").alias("containment"), F.min("first_word").alias("first_word"))
 
 
 def document_licences(spark: SparkSession, root: str) -> DataFrame:
