@@ -254,9 +254,13 @@ def join_alike(docs: DataFrame) -> DataFrame:
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
     """The first document of each group of alike ones, as it is; of a row repeated whole, one stays."""
-    keepers = join_alike(docs).select("keeper_id", "keeper_key").distinct()
-    kept = docs.withColumn("_key", text_key(docs)).alias("d").join(keepers.alias("k"), F.expr("d._key = k.keeper_key and d.doc_id <=> k.keeper_id"), "left_semi")
-    return kept.dropDuplicates(["doc_id", "_key"]).select(*(F.col(f"`{c}`") for c in docs.columns))
+
+    def name(column: Column) -> Column:
+        return F.coalesce(column.cast("string"), F.lit(""))
+
+    keepers = join_alike(docs).select(name(F.col("keeper_id")).alias("_id"), F.coalesce("keeper_key", F.lit(0)).alias("_key")).distinct()
+    named = docs.select("*", name(docs["doc_id"]).alias("_id"), F.coalesce(text_key(docs), F.lit(0)).alias("_key"))
+    return named.join(keepers, ["_id", "_key"], "left_semi").dropDuplicates(["_id", "_key"]).select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -90,11 +90,12 @@ def _rates(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 def with_statistics(docs: DataFrame, keep: list[str]) -> DataFrame:
     """The columns to keep, in a struct named kept, and the statistics of the column text; a null text counts as empty."""
-    rows = docs.select(F.struct(*keep).alias("kept"), F.col("text").cast("string"))
+    rows = docs.select(F.struct(*keep).alias("kept"), *([] if "text" in keep else [F.col("text").cast("string")]))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [_rates(data, bounds) for _, _, data, bounds in texts_in_slices(batch.column(1))]
+            texts = batch.column(0).field(keep.index("text")) if "text" in keep else batch.column(1)
+            parts = [_rates(data, bounds) for _, _, data, bounds in texts_in_slices(texts)]
             values = np.concatenate([np.zeros((0, len(STATISTICS))), *parts])
             yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(v) for v in values.T)], ["kept", *STATISTICS])
 
@@ -140,28 +141,27 @@ def is_held_out(key: Column) -> Column:
     return F.coalesce(F.crc32(key.cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, keep: list[str]) -> DataFrame:
-    """The columns to keep, in a struct named kept, with held_out, score and predicted.
+def quality_model(docs: DataFrame, labels: DataFrame) -> tuple[RuleModel, DataFrame]:
+    """A model learned from the labels (doc_id, quality), and the statistics of all documents.
 
-    Learns from the labels (doc_id, quality) of documents that are not held
-    out; labels that are null or neither 0 nor 1, and ids with both, teach
-    nothing. Each id and its statistics count once.
+    Held-out documents teach nothing, nor do labels that are null or neither 0
+    nor 1, nor ids with both. Each id and its statistics count once.
     """
-    measured = stored(with_statistics(docs, list(dict.fromkeys(["doc_id", *keep]))))
+    measured = stored(with_statistics(docs, ["doc_id"]))
     key = F.col("kept.doc_id")
     known = labels.filter(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("label"), F.max("quality").alias("_most")).filter("label = _most").drop("_most")
     examples = measured.filter(~is_held_out(key)).select(key.alias("doc_id"), *STATISTICS).join(known, "doc_id").dropDuplicates(["doc_id"])
-    examples = stored(examples.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS))
-    score = fit_rules(examples).score()
-    return measured.select("kept", is_held_out(key).alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))
+    return fit_rules(stored(examples.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS))), measured
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that the model takes for good ones, with all their columns."""
-    return score_quality(docs, labels, docs.columns).filter("predicted = 1").select(*(F.col("kept")[c].alias(c) for c in docs.columns))
+    model, _ = quality_model(docs, labels)
+    return with_statistics(docs, docs.columns).filter(model.score() >= 0.5).select(*(F.col("kept")[c].alias(c) for c in docs.columns))
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
-    """Quality score of every document: doc_id, held_out, score, predicted."""
-    scored = score_quality(read_table(spark, root, "documents"), read_table(spark, root, "labels"), ["doc_id"])
-    return scored.select("kept.doc_id", "held_out", "score", "predicted")
+    """Quality score of every document: doc_id, held_out, score (0 to 1) and predicted (1 from one half on)."""
+    model, measured = quality_model(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+    scored = measured.select("kept.doc_id", is_held_out(F.col("kept.doc_id")).alias("held_out"), model.score().alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

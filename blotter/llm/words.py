@@ -101,7 +101,7 @@ def ngrams(words: np.ndarray, n: int) -> np.ndarray:
     return mix(out)
 
 
-def texts_in_slices(column: pa.Array | pa.ChunkedArray, most: int = 8 * SEGMENT) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def texts_in_slices(column: pa.Array | pa.ChunkedArray, most: int = 2 * SEGMENT) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """(first row, row past the last, bytes, bounds) of runs of texts that hold
     about `most` bytes together; a longer text comes alone."""
     data, bounds = text_bytes(column)
