@@ -259,8 +259,8 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
         return F.coalesce(column.cast("string"), F.lit(""))
 
     keepers = join_alike(docs).select(name(F.col("keeper_id")).alias("_id"), F.coalesce("keeper_key", F.lit(0)).alias("_key")).distinct()
-    named = docs.select("*", name(docs["doc_id"]).alias("_id"), F.coalesce(text_key(docs), F.lit(0)).alias("_key"))
-    return named.join(keepers, ["_id", "_key"], "left_semi").dropDuplicates(["_id", "_key"]).select(*(F.col(f"`{c}`") for c in docs.columns))
+    named = docs.select(F.struct(*docs.columns).alias("row"), name(docs["doc_id"]).alias("_id"), F.coalesce(text_key(docs), F.lit(0)).alias("_key"))
+    return named.join(keepers, ["_id", "_key"], "left_semi").dropDuplicates(["_id", "_key"]).select("row.*")
 
 
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,6 @@ drops most. What is left is compiled into one Spark column expression.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -90,16 +89,15 @@ def _rates(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 def with_statistics(docs: DataFrame, keep: list[str]) -> DataFrame:
     """The columns to keep, in a struct named kept, and the statistics of the column text; a null text counts as empty."""
-    rows = docs.select(F.struct(*keep).alias("kept"), *([] if "text" in keep else [F.col("text").cast("string")]))
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column(0).field(keep.index("text")) if "text" in keep else batch.column(1)
-            parts = [_rates(data, bounds) for _, _, data, bounds in texts_in_slices(texts)]
-            values = np.concatenate([np.zeros((0, len(STATISTICS))), *parts])
-            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(v) for v in values.T)], ["kept", *STATISTICS])
+    @F.arrow_udf(T.StructType([T.StructField(s, T.DoubleType()) for s in STATISTICS]))
+    def measure(texts: pa.Array) -> pa.Array:
+        parts = [_rates(data, bounds) for _, _, data, bounds in texts_in_slices(texts)]
+        values = np.concatenate([np.zeros((0, len(STATISTICS))), *parts])
+        return pa.StructArray.from_arrays([pa.array(v) for v in values.T], list(STATISTICS))
 
-    return rows.mapInArrow(measure, T.StructType([rows.schema["kept"], *(T.StructField(s, T.DoubleType()) for s in STATISTICS)]))
+    measured = docs.select(F.struct(*keep).alias("kept"), measure(F.col("text").cast("string")).alias("statistics"))
+    return measured.select("kept", "statistics.*")
 
 
 def tree_rules(described: str) -> set[tuple[tuple[str, bool, float], ...]]:
