@@ -22,8 +22,8 @@ def percent_half_up(hits: Column, total: Column) -> Column:
     null when ``total`` is 0 or null."""
     hits = hits.cast("long")
     total = total.cast("long")
-    hundredths = (F.lit(20000) * hits + total).cast("decimal(38,0)") / (F.lit(2) * total).cast("decimal(38,0)")
-    return F.when(total > 0, (F.floor(hundredths).cast("decimal(20,0)") * F.lit(Decimal("0.01"))).cast(PERCENT_TYPE))
+    hundredths = F.call_function("div", F.lit(20000) * hits + total, F.lit(2) * F.nullif(total, F.lit(0)))
+    return F.when(total > 0, (hundredths.cast("decimal(20,0)") * F.lit(Decimal("0.01"))).cast(PERCENT_TYPE))
 
 
 def share(part: Column, total: Column) -> Column:

@@ -15,7 +15,7 @@ from blotter.functions.geo import in_city_box, is_present
 from blotter.functions.text import case_key, strip_space, type_key
 
 # Well-formed case number: two upper-case letters, then six or more digits.
-CASE_NUMBER_PATTERN = r"^[A-Z]{2}[0-9]{6,}$"
+CASE_NUMBER_PATTERN = r"\A[A-Z]{2}[0-9]{6,}\z"
 
 # Location text '(lat, lon)'.
 _LOCATION_PATTERN = r"^\(\s*([-+0-9.eE]+)\s*,\s*([-+0-9.eE]+)\s*\)$"

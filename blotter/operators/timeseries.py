@@ -106,28 +106,30 @@ def year_over_year_change_by_type(current: DataFrame) -> DataFrame:
     )
 
 
-def trailing_median_forecast(
+def recent_level_forecast(
     current: DataFrame,
     train_end: dt.date,
     horizon_start: dt.date,
     horizon_end: dt.date,
-    days: int = 182,
+    half_life: float = 60.0,
     key: str = "district",
 ) -> DataFrame:
     """Forecast daily counts per key over a horizon, learning only from days up
     to ``train_end``.
 
-    The forecast is the median daily count of the key over the last ``days``
-    training days (zero-filled). Daily counts per key are small and noisy;
-    the median minimises absolute error where a mean, or a repeat of last
-    week, chases that noise. Each median runs over at most ``days`` values
-    per key, and every key present in the data gets a forecast.
+    The key's rate is its mean daily count over all its days, where a day counts
+    half as much as one ``half_life`` days later and days without incidents
+    count as zero. The forecast is the median of a Poisson count at that rate,
+    which has the least absolute error. Every key in the data gets a forecast.
     """
-    lo = train_end - dt.timedelta(days=days - 1)
-    dense = dense_daily_counts(current, F.lit(lo), F.lit(train_end), key)
-    level = dense.groupBy(key).agg(F.median("incidents").alias("forecast"))
+    fade = 0.5 ** (1 / half_life)
+    age = F.date_diff(F.lit(train_end), F.to_date("event_time"))
+    past = current.filter(F.col(key).isNotNull() & (age >= 0))
+    level = past.groupBy(key).agg(F.sum(F.pow(F.lit(fade), age)).alias("_sum"), F.max(age).alias("_oldest"))
+    weight = (1 - F.pow(F.lit(fade), F.col("_oldest") + 1)) / (1 - fade)
+    rate = F.col("_sum") / weight
+    median = F.floor(rate + 1 / 3 - F.lit(0.02) / rate)
+    level = level.select(key, F.greatest(median, F.lit(0)).cast("double").alias("forecast"))
     keys = current.filter(F.col(key).isNotNull()).select(key).distinct()
     horizon = keys.select(key, F.explode(F.sequence(F.lit(horizon_start), F.lit(horizon_end))).alias("day"))
-    return horizon.join(level, key, "left").select(
-        key, "day", F.coalesce(F.col("forecast").cast("double"), F.lit(0.0)).alias("forecast")
-    )
+    return horizon.join(level, key, "left").select(key, "day", F.coalesce("forecast", F.lit(0.0)).alias("forecast"))

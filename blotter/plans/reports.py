@@ -401,7 +401,7 @@ def daily_count_forecast_by_district(
     from blotter.operators import timeseries
 
     cur = _current_timed(spark, root, ["district"])
-    return timeseries.trailing_median_forecast(cur, train_end, train_end + dt.timedelta(days=1), horizon_end)
+    return timeseries.recent_level_forecast(cur, train_end, train_end + dt.timedelta(days=1), horizon_end)
 
 
 # -- spatial -----------------------------------------------------------------------

@@ -1,14 +1,14 @@
 -- Typed incident rows of the landed extract lines, columns bound by header name.
 WITH h AS (
   SELECT file_name,
-    list_transform(regexp_extract_all(regexp_replace(line, '\r$', ''), '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
+    list_transform(regexp_extract_all(',' || regexp_replace(line, '\r$', ''), ',((?:"[^"]*(?:""[^"]*)*")?[^,]*)', 1),
       lambda f: CASE WHEN starts_with(f, '"') AND ends_with(f, '"') AND length(f) >= 2 THEN replace(f[2:-2], '""', '"') ELSE f END) AS header
   FROM extract_lines WHERE line_number = 1
 ), d AS (
   SELECT l.file_name, l.line_number, l.line, h.header, regexp_replace(l.line, '\r$', '') AS text
   FROM extract_lines l LEFT JOIN h ON l.file_name = h.file_name WHERE l.line_number > 1
 ), f AS (
-  SELECT *, list_transform(regexp_extract_all(text, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
+  SELECT *, list_transform(regexp_extract_all(',' || text, ',((?:"[^"]*(?:""[^"]*)*")?[^,]*)', 1),
       lambda f: CASE WHEN starts_with(f, '"') AND ends_with(f, '"') AND length(f) >= 2 THEN replace(f[2:-2], '""', '"') ELSE f END) AS fields
   FROM d
 ), r AS (

@@ -2,7 +2,7 @@
 WITH exp AS (SELECT ['ID','Case Number','Date','Block','IUCR','Primary Type','Description','Location Description','Arrest','Domestic','Beat','District','Ward','Community Area','FBI Code','X Coordinate','Y Coordinate','Year','Updated On','Latitude','Longitude','Location'] AS e),
 h AS (
   SELECT file_name, ends_with(line, chr(13)) AS crlf,
-    list_transform(regexp_extract_all(regexp_replace(line, '\r$', ''), '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
+    list_transform(regexp_extract_all(',' || regexp_replace(line, '\r$', ''), ',((?:"[^"]*(?:""[^"]*)*")?[^,]*)', 1),
       lambda f: CASE WHEN starts_with(f, '"') AND ends_with(f, '"') AND length(f) >= 2 THEN replace(f[2:-2], '""', '"') ELSE f END) AS header
   FROM extract_lines WHERE line_number = 1
 ), c AS (SELECT file_name, count_if(line_number > 1) AS n FROM extract_lines GROUP BY file_name)

@@ -53,20 +53,22 @@ REQUIRED_HEADER = (
 # Field text read as a missing value.
 NULL_TOKENS = ("", "NA", "N/A", "NULL", "NaN", "null")
 
-# One CSV field: a quoted run (with doubled quotes) or any text up to a comma.
-_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# A comma and the field after it: a quoted run (with doubled quotes), if any, and text up to the next comma.
+_FIELD = r',((?:"[^"]*+(?:""[^"]*+)*+")?+[^,]*+)'
+# A plain decimal number; a cast alone also takes "41.6d" and "Infinity".
+_NUMBER = r"\A\s*[-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?\s*\z"
 
 TYPED_COLUMNS = ("file_name", "line_number") + tuple(c for _, c, _ in EXTRACT_COLUMNS)
 
 
 def strip_cr(line: Column) -> Column:
     """Drop one trailing carriage return."""
-    return F.regexp_replace(line, r"\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def split_fields(line: Column) -> Column:
     """The fields of a CSV line as an array of strings, quotes removed."""
-    raw = F.regexp_extract_all(line, F.lit(_FIELD), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
     return F.transform(
         raw,
         lambda f: F.when(
@@ -120,6 +122,8 @@ def typed_value(v: Column, kind: str) -> Column:
     if kind == "boolean":
         low = F.lower(v)
         return F.when(low == "true", F.lit(True)).when(low == "false", F.lit(False))
+    if kind == "double":
+        return F.when(v.rlike(_NUMBER), v.try_cast(kind))
     return v.try_cast(kind)
 
 
