@@ -3,8 +3,8 @@ classify severity, load the fact table and build the three summary tables.
 
 Every stage is timed and logged as a JSON-lines run log (time, segment, level,
 message, duration and details), the same record format the run-log reports
-read. The log is written to the shared work folder at the end of the run,
-also when a stage fails.
+read. The log of a stage is written to the shared work folder as it ends, also
+when it fails.
 """
 
 from __future__ import annotations
@@ -12,8 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import time
-from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,38 +26,45 @@ FACT_TABLE = "crimes"
 SUMMARY_TABLES = ("crimes_by_year", "crimes_by_district", "arrest_rate")
 
 
-@dataclass
 class RunLog:
-    """Run-log records of one job run, kept on the driver (a handful per run)."""
-
-    records: list[dict] = field(default_factory=list)
-
-    def add(self, segment: str, level: str, message: str, **extra) -> None:
-        rec = {"time": dt.datetime.now().strftime("%Y-%m-%d %H:%M:%S"), "segment": segment, "level": level,
-               "message": message}
-        rec.update({k: v for k, v in extra.items() if v is not None})
-        self.records.append(rec)
-
-    @contextmanager
-    def stage(self, segment: str, label: str):
-        """Log '<label> started', then '<label> complete' or '<label> failed'
-        with the duration and the details the stage filled in."""
-        details: dict[str, str] = {}
-        start = time.perf_counter()
-        self.add(segment, "INFO", f"{label} started")
-        try:
-            yield details
-        except Exception as e:
-            details["error"] = str(e)
-            self.add(segment, "ERROR", f"{label} failed", duration_seconds=round(time.perf_counter() - start, 3),
-                     details=details, error=repr(e))
-            raise
-        self.add(segment, "INFO", f"{label} complete", duration_seconds=round(time.perf_counter() - start, 3),
-                 details=details or None)
-
-    def write(self, spark: SparkSession, path: str) -> None:
-        lines = [(json.dumps(r, default=str),) for r in self.records]
-        spark.createDataFrame(lines, "value string").coalesce(1).write.mode("overwrite").text(path)
+    """The run log of one job, a folder of JSON lines in the shared storage.
+
+    The lines of a stage are added when it ends, well or not, so a run that is
+    cut short leaves the log of what it finished.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark, self.path = spark, path
+
+    def stage(self, segment: str, label: str) -> LoggedStage:
+        return LoggedStage(self, segment, label)
+
+    def append(self, records: list[dict]) -> None:
+        lines = [(json.dumps({k: v for k, v in record.items() if v}, default=str),) for record in records]
+        self.spark.createDataFrame(lines, "value string").coalesce(1).write.mode("append").text(self.path)
+
+
+class LoggedStage:
+    """A stage of the job; the block under it fills in the details to log."""
+
+    def __init__(self, log: RunLog, segment: str, label: str) -> None:
+        self.log, self.segment, self.label, self.details = log, segment, label, {}
+
+    def __enter__(self) -> dict[str, str]:
+        self.began = dt.datetime.now()
+        return self.details
+
+    def __exit__(self, kind, error, trace) -> None:
+        ended = dt.datetime.now()
+        outcome = {"level": "INFO", "message": f"{self.label} complete"}
+        if error is not None:
+            self.details["error"] = str(error)
+            outcome = {"level": "ERROR", "message": f"{self.label} failed", "error": repr(error)}
+        seconds = round((ended - self.began).total_seconds(), 3) or 0.001
+        self.log.append([
+            {"time": f"{self.began:%Y-%m-%d %H:%M:%S}", "segment": self.segment, "level": "INFO", "message": f"{self.label} started"},
+            {"time": f"{ended:%Y-%m-%d %H:%M:%S}", "segment": self.segment, **outcome, "duration_seconds": seconds, "details": self.details},
+        ])
 
 
 def fact_table(rows: DataFrame) -> DataFrame:
@@ -117,33 +123,30 @@ def run_incident_etl(
     every summary is rebuilt from it.
     """
     spark = raw.sparkSession
-    log = RunLog()
     log_path = log_path or f"{schema_dir.rstrip('/')}/_runs/{dt.datetime.now():%Y%m%d_%H%M%S}_{time.time_ns() % 10**6:06d}"
-    try:
-        rows = feed.loaded_rows(raw)
-        with log.stage("validate", "Validation"):
-            # One pass computes the gate and the cleaning audit; the gate
-            # decides before anything is written.
-            report, audit = quality.gate_and_audit(rows, feed.LOADED_COLUMNS, as_of, null_threshold)
-            failed = [r for r in report if not r["passed"]]
-            if failed:
-                raise quality.ValidationError(failed)
-        with log.stage("transform", "Transformation") as details:
-            for k in ("nulls_dropped", "duplicates_dropped", "columns_standardized", "out_of_bounds_dropped"):
-                details[k] = str(audit[k])
-        target = f"{schema_dir.rstrip('/')}/{FACT_TABLE}"
-        with log.stage("export", "Export") as details:
-            load = sinks.load_table(fact_table_from_feed(raw), target, on_mismatch, compare_content)
-            details["result"] = load.outcome
-        stored = spark.read.parquet(target)
-        with log.stage("export", "Summary tables export") as details:
-            changed = load.outcome in ("appended", "replaced")
-            built = sinks.materialize_missing(spark, summary_builders(stored), schema_dir, rebuild=changed)
-            outcomes = sorted({r["outcome"] for r in built.collect()})
-            details["result"] = ",".join(outcomes)
-        return RunResult(stored, load, built, audit, log_path)
-    finally:
-        log.write(spark, log_path)
+    log = RunLog(spark, log_path)
+    rows = feed.loaded_rows(raw)
+    with log.stage("validate", "Validation"):
+        # One pass computes the gate and the cleaning audit; the gate
+        # decides before anything is written.
+        report, audit = quality.gate_and_audit(rows, feed.LOADED_COLUMNS, as_of, null_threshold)
+        failed = [r for r in report if not r["passed"]]
+        if failed:
+            raise quality.ValidationError(failed)
+    with log.stage("transform", "Transformation") as details:
+        for k in ("nulls_dropped", "duplicates_dropped", "columns_standardized", "out_of_bounds_dropped"):
+            details[k] = str(audit[k])
+    target = f"{schema_dir.rstrip('/')}/{FACT_TABLE}"
+    with log.stage("export", "Export") as details:
+        load = sinks.load_table(fact_table_from_feed(raw), target, on_mismatch, compare_content)
+        details["result"] = load.outcome
+    stored = spark.read.parquet(target)
+    with log.stage("export", "Summary tables export") as details:
+        changed = load.outcome in ("appended", "replaced")
+        built = sinks.materialize_missing(spark, summary_builders(stored), schema_dir, rebuild=changed)
+        outcomes = sorted({r["outcome"] for r in built.collect()})
+        details["result"] = ",".join(outcomes)
+    return RunResult(stored, load, built, audit, log_path)
 
 
 # -- (spark, root) jobs ------------------------------------------------------------
