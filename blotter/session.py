@@ -35,19 +35,21 @@ def work_dir(spark: SparkSession) -> str:
 
     Jobs write staging data, stream checkpoints and intermediate tables there,
     so that every executor can read them and they survive a lost executor.
-    When ``spark.checkpoint.dir`` is unset it is set to a folder under the
-    session's warehouse location (the cluster's shared table storage).
+    On a cluster ``spark.checkpoint.dir`` must name it; a local session without
+    one uses a folder under its warehouse location.
     """
     return ensure_checkpoint_dir(spark)
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The checkpoint folder, set from ``spark.checkpoint.dir`` or, when that
-    is unset, under ``spark.sql.warehouse.dir``."""
+    """The checkpoint folder, set from ``spark.checkpoint.dir`` or, in a local
+    session without it, under ``spark.sql.warehouse.dir``."""
     sc = spark.sparkContext
     d = sc.getCheckpointDir()
     if not d:
         base = spark.conf.get("spark.checkpoint.dir", None)
+        if not base and sc.master.split("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         if not base:
             base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_blotter_checkpoints"
         sc.setCheckpointDir(base)
