@@ -40,17 +40,13 @@ def case_number_format_issues(current: DataFrame) -> DataFrame:
 def duplicate_case_numbers(feed: DataFrame) -> DataFrame:
     """Loose case keys held by two or more distinct ids, with the ids sorted.
 
-    (key, id) pairs are de-duplicated by a hash aggregate first, and keys held
-    by a single id are dropped before any list is built, so only the shared
-    keys carry their id lists.
+    Keys whose least and greatest id are the same drop out first, so only the
+    shared keys' ids are de-duplicated and listed.
     """
-    pairs = feed.select(case_key(F.col("case_number")).alias("case_key"), "id").distinct()
-    return (
-        pairs.groupBy("case_key")
-        .agg(F.count(F.lit(1)).alias("ids"), F.array_sort(F.collect_list("id")).alias("id_list"))
-        .filter(F.col("ids") >= 2)
-        .select("case_key", F.col("ids").cast("long"), "id_list")
-    )
+    keyed = feed.select(case_key(F.col("case_number")).alias("case_key"), "id")
+    shared = keyed.groupBy("case_key").agg(F.min("id").alias("least"), F.max("id").alias("most")).filter("least < most")
+    pairs = keyed.join(shared.select(F.col("case_key").alias("_key")), F.col("case_key").eqNullSafe(F.col("_key")), "left_semi").distinct()
+    return pairs.groupBy("case_key").agg(F.count(F.lit(1)).cast("long").alias("ids"), F.array_sort(F.collect_list("id")).alias("id_list"))
 
 
 def exact_duplicate_groups(feed: DataFrame) -> DataFrame:
