@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.functions.timefmt import wall_clock
 from blotter.operators import cleaning, quality, summaries
 from blotter.operators.features import with_severity
 from blotter.plans import sinks, storage
@@ -211,13 +212,22 @@ def upsert_latest(raw: DataFrame, path: str, batch_unit: str = "year", buckets:
     """Merge the feed into an id-keyed table in arrival order, one batch per
     ``batch_unit`` of ``received_at`` ('year', 'month' or 'day'). Batches
     already committed are skipped, so a rerun resumes after the last one."""
-    spark = raw.sparkSession
-    pattern = {"year": "yyyy", "month": "yyyyMM", "day": "yyyyMMdd"}[batch_unit]
-    key = F.date_format(F.col("received_at"), pattern)
-    starts = [r[0] for r in raw.select(key.alias("k")).distinct().orderBy("k").collect()]
-    table = feed_table(spark, path, raw.schema, buckets)
-    batches = ((int(s), raw.filter(key == F.lit(s))) for s in starts)
-    return sinks.merge_batches(table, batches)
+    name = {"year": "%Y", "month": "%Y%m", "day": "%Y%m%d"}[batch_unit]
+    arrived = F.col("received_at")
+    day = F.to_date(arrived)
+    start = day if batch_unit == "day" else F.trunc(day, batch_unit)
+    starts = [r[0] for r in raw.select(start.alias("start")).distinct().orderBy("start").collect()]
+    table = feed_table(raw.sparkSession, path, raw.schema, buckets)
+
+    def batch(start: dt.date | None) -> tuple[int, DataFrame]:
+        if start is None:
+            return 0, raw.filter(arrived.isNull())
+        # A range on the stored column is pushed down to the scan.
+        first = wall_clock(start)
+        following = first + F.expr(f"INTERVAL 1 {batch_unit}")
+        return int(start.strftime(name)), raw.filter((arrived >= first) & (arrived < following))
+
+    return sinks.merge_batches(table, map(batch, starts))
 
 
 def incident_upsert_latest(spark: SparkSession, root: str) -> DataFrame:
