@@ -21,7 +21,8 @@ from blotter.functions.timefmt import wall_clock
 from blotter.operators import cleaning, quality, summaries
 from blotter.operators.features import with_severity
 from blotter.plans import sinks, storage
-from blotter.sources import feed, tables
+from blotter.plans.ingest import load_extracts
+from blotter.sources import csv_files, feed, tables
 
 FACT_TABLE = "crimes"
 SUMMARY_TABLES = ("crimes_by_year", "crimes_by_district", "arrest_rate")
@@ -104,17 +105,33 @@ class RunResult:
     log_path: str
 
 
-def run_incident_etl(
-    raw: DataFrame,
+def run_incident_etl(raw: DataFrame, schema_dir: str, as_of: dt.date, **options) -> RunResult:
+    """Run the whole job on the raw feed; see ``run_typed_etl``."""
+    return run_typed_etl(feed.loaded_rows(raw), fact_table_from_feed(raw), schema_dir, as_of, **options)
+
+
+def run_csv_etl(spark: SparkSession, csv_path: str, schema_dir: str, as_of: dt.date, **options) -> RunResult:
+    """Run the whole job on CSV files that share one header; see
+    ``run_typed_etl``. A malformed value fails the run."""
+    rows = feed.typed_rows(csv_files.read_incident_csv(spark, csv_path))
+    return run_typed_etl(rows, fact_table(rows), schema_dir, as_of, **options)
+
+
+def run_typed_etl(
+    rows: DataFrame,
+    fact: DataFrame,
     schema_dir: str,
     as_of: dt.date,
     null_threshold: float = quality.DEFAULT_NULL_THRESHOLD,
     log_path: str | None = None,
     on_mismatch: str = "error",
     compare_content: bool = False,
+    title_names: bool = False,
 ) -> RunResult:
-    """Run the whole job into ``schema_dir`` (fact table ``crimes`` and the
-    three summary tables as sub-folders).
+    """Check the typed ``rows`` and load their ``fact`` table into
+    ``schema_dir`` (fact table ``crimes`` and the three summary tables as
+    sub-folders). ``title_names`` stores the fact table's column names in
+    title case.
 
     The gate runs before any write and raises ``ValidationError`` on a failed
     check. The fact table is created when absent and skipped when an
@@ -123,10 +140,12 @@ def run_incident_etl(
     when the load appended to or replaced the fact table (``on_mismatch``),
     every summary is rebuilt from it.
     """
-    spark = raw.sparkSession
+    spark = rows.sparkSession
     log_path = log_path or f"{schema_dir.rstrip('/')}/_runs/{dt.datetime.now():%Y%m%d_%H%M%S}_{time.time_ns() % 10**6:06d}"
     log = RunLog(spark, log_path)
-    rows = feed.loaded_rows(raw)
+    names = fact.columns
+    if title_names:
+        fact = cleaning.normalize_names(fact)
     with log.stage("validate", "Validation"):
         # One pass computes the gate and the cleaning audit; the gate
         # decides before anything is written.
@@ -139,12 +158,12 @@ def run_incident_etl(
             details[k] = str(audit[k])
     target = f"{schema_dir.rstrip('/')}/{FACT_TABLE}"
     with log.stage("export", "Export") as details:
-        load = sinks.load_table(fact_table_from_feed(raw), target, on_mismatch, compare_content)
+        load = sinks.load_table(fact, target, on_mismatch, compare_content)
         details["result"] = load.outcome
     stored = spark.read.parquet(target)
     with log.stage("export", "Summary tables export") as details:
         changed = load.outcome in ("appended", "replaced")
-        built = sinks.materialize_missing(spark, summary_builders(stored), schema_dir, rebuild=changed)
+        built = sinks.materialize_missing(spark, summary_builders(stored.toDF(*names)), schema_dir, rebuild=changed)
         outcomes = sorted({r["outcome"] for r in built.collect()})
         details["result"] = ",".join(outcomes)
     return RunResult(stored, load, built, audit, log_path)
@@ -170,6 +189,17 @@ def fact_table_load(spark: SparkSession, root: str) -> DataFrame:
     return sinks.load_result_frame(spark, sinks.load_table(fact, target))
 
 
+def extract_fact_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load the landed CSV extracts into a fresh fact table with title-case
+    column names and return it: lines are typed by their own file's header,
+    those that cannot be typed go to a quarantine, and the rest is cleaned."""
+    run = storage.fresh_dir(spark, "extract_facts")
+    typed, _ = load_extracts(tables.extract_lines(spark, root), f"{run}/typed", f"{run}/quarantine")
+    target = f"{run}/{FACT_TABLE}"
+    sinks.load_table(cleaning.normalize_names(fact_table(feed.typed_rows(typed))), target)
+    return spark.read.parquet(target)
+
+
 def summary_tables_build(spark: SparkSession, root: str) -> DataFrame:
     """Store the fact table in a fresh folder and materialise the summaries
     from the stored table."""

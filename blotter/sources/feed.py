@@ -79,8 +79,13 @@ def loaded_raw(feed: DataFrame) -> DataFrame:
 def loaded_rows(feed: DataFrame) -> DataFrame:
     """The 17 loaded columns with ``date`` parsed, plus month, day and hour."""
     parsed = parse_feed_time(F.col("date"))
-    cols = [parsed.alias("date") if c == "date" else F.col(c) for c in LOADED_COLUMNS]
-    return feed.select(*cols).select(
+    return typed_rows(feed.select(*[parsed.alias("date") if c == "date" else F.col(c) for c in LOADED_COLUMNS]))
+
+
+def typed_rows(rows: DataFrame) -> DataFrame:
+    """The 17 loaded columns of rows whose ``date`` is parsed already, plus
+    month, day and hour."""
+    return rows.select(*LOADED_COLUMNS).select(
         "*",
         F.month("date").alias("month"),
         F.date_format("date", "EEEE").alias("day"),
