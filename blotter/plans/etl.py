@@ -232,13 +232,13 @@ def daily_change_set_export(spark: SparkSession, changes: DataFrame, target: str
     sinks.overwrite_partitions(changes, target, ["received_date"])
 
 
-def feed_table(spark: SparkSession, path: str, schema, buckets: int = 16) -> sinks.KeyedTable:
+def feed_table(spark: SparkSession, path: str, schema) -> sinks.KeyedTable:
     """An id-keyed table of the feed that keeps each incident's newest version
     by parsed ``updated_on``."""
-    return sinks.KeyedTable(spark, path, "id", feed.version_time, schema, buckets)
+    return sinks.KeyedTable(spark, path, "id", feed.version_time, schema)
 
 
-def upsert_latest(raw: DataFrame, path: str, batch_unit: str = "year", buckets: int = 16) -> sinks.KeyedTable:
+def upsert_latest(raw: DataFrame, path: str, batch_unit: str = "year") -> sinks.KeyedTable:
     """Merge the feed into an id-keyed table in arrival order, one batch per
     ``batch_unit`` of ``received_at`` ('year', 'month' or 'day'). Batches
     already committed are skipped, so a rerun resumes after the last one."""
@@ -247,7 +247,7 @@ def upsert_latest(raw: DataFrame, path: str, batch_unit: str = "year", buckets:
     day = F.to_date(arrived)
     start = day if batch_unit == "day" else F.trunc(day, batch_unit)
     starts = [r[0] for r in raw.select(start.alias("start")).distinct().orderBy("start").collect()]
-    table = feed_table(raw.sparkSession, path, raw.schema, buckets)
+    table = feed_table(raw.sparkSession, path, raw.schema)
 
     def batch(start: dt.date | None) -> tuple[int, DataFrame]:
         if start is None:

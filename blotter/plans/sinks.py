@@ -9,14 +9,13 @@ partition overwrite, so a rerun replaces exactly the partitions it writes.
 
 from __future__ import annotations
 
-import json
+import re
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from blotter.plans import storage
 from blotter.sources.feed import latest_per_key
@@ -149,103 +148,80 @@ def read_partitioned(spark: SparkSession, target: str, schema) -> DataFrame:
 # -- id-keyed merge -------------------------------------------------------------
 
 
-def bucket_of(key: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
-
 class KeyedTable:
     """A Parquet table holding one row per key, maintained by merges.
 
-    Rows are stored partitioned by a hash bucket of the key. A merge rewrites
-    only the buckets its batch touches: the merged rows for those buckets are
-    staged first and then swapped in with dynamic partition overwrite. After
-    a merge commits, a marker with the batch id is written, so a restarted
-    job knows where to resume. Merging keeps, per key, the row with the
-    greatest ``order``; applying a batch again, or re-running one that was
-    interrupted, gives the same table.
+    A merge adds its batch's rows as one folder, so its cost follows the batch
+    and not the table. Readers keep, per key, the row with the greatest
+    ``order``. The folder appears complete or not at all and carries the batch
+    id: a replayed batch changes nothing, and a restarted job knows where to
+    resume. Batch ids must ascend.
+
+    ``compact`` stores the newest rows of all batches so far in one folder, which
+    readers then take in their place. Run it from time to time; it may run while
+    batches are merged, and the folders that it replaces can be archived.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str, order, schema, buckets: int = 16):
+    def __init__(self, spark: SparkSession, path: str, key: str, order, schema):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = key
         self.order = order
         self.schema = schema
-        self.buckets = buckets
 
-    @property
-    def data_path(self) -> str:
-        return f"{self.path}/data"
+    def _folder(self, kind: str, batch_id: int) -> str:
+        return f"{self.path}/{kind}-{batch_id:012d}"
 
-    def _marker(self, batch_id: int) -> str:
-        return f"{self.path}/_commits/{batch_id:012d}"
+    def _ids(self, kind: str) -> list[int]:
+        names = storage.children(self.spark, self.path)
+        return sorted(int(m[1]) for m in (re.fullmatch(rf"{kind}-(\d+)", name) for name in names) if m)
 
     def committed(self) -> list[int]:
-        """Batch ids whose merge has committed, ascending."""
-        fs, p = storage._fs(self.spark, f"{self.path}/_commits")
-        if not fs.exists(p):
-            return []
-        return sorted(int(s.getPath().getName()) for s in fs.listStatus(p))
+        """Ids of the merged batches whose folders are there, ascending."""
+        return self._ids("batch")
 
     def is_committed(self, batch_id: int) -> bool:
-        """Whether this batch id's merge has committed (one file check)."""
-        return storage.exists(self.spark, self._marker(batch_id))
-
-    def read(self) -> DataFrame:
-        if not storage.exists(self.spark, self.data_path):
+        """Whether this batch id has been merged, or compacted since."""
+        return batch_id <= max(self._ids("compact"), default=-1) or storage.exists(self.spark, self._folder("batch", batch_id))
+
+    def _versions(self) -> DataFrame:
+        """The rows of the last compaction and of the batches after it."""
+        last = self._ids("compact")[-1:]
+        folders = [self._folder("compact", k) for k in last]
+        folders += [self._folder("batch", k) for k in self.committed() if not last or k > last[0]]
+        if not folders:
             return self.spark.createDataFrame([], self.schema)
-        return self._stored().select(*self.schema.fieldNames())
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def _stored(self) -> DataFrame:
-        with_bucket = T.StructType(list(self.schema.fields) + [T.StructField("_bucket", T.IntegerType())])
-        return self.spark.read.schema(with_bucket).parquet(self.data_path)
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self.key, self.order(rows), self.schema.fieldNames())
 
-    def _buckets(self, touched: list[int]) -> DataFrame:
-        """Stored rows of the given buckets; the filter on the partition
-        column prunes the scan to those buckets' folders."""
-        if not storage.exists(self.spark, self.data_path):
-            return self.spark.createDataFrame([], self.schema).withColumn("_bucket", F.lit(None).cast("int"))
-        return self._stored().filter(F.col("_bucket").isin(touched))
+    def read(self) -> DataFrame:
+        return self._newest(self._versions())
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """Stored rows for the keys present in ``keys`` (a frame holding the
-        key column), reading only those keys' buckets."""
-        kb = keys.select(self.key).distinct().withColumn("_bucket", bucket_of(self.key, self.buckets))
-        touched = [r[0] for r in kb.select("_bucket").distinct().collect()]
-        stored = self._buckets(touched) if touched else self._buckets([-1])
-        return stored.join(kb.select(self.key), self.key, "left_semi").select(*self.schema.fieldNames())
+        key column)."""
+        return self._newest(self._versions().join(keys.select(self.key), self.key, "left_semi"))
 
     def merge(self, batch: DataFrame, batch_id: int) -> bool:
         """Merge ``batch``; returns False when this batch id has committed
         before (nothing is done)."""
         if self.is_committed(batch_id):
             return False
-        cols = self.schema.fieldNames()
-        b = batch.select(*cols).withColumn("_bucket", bucket_of(self.key, self.buckets))
-        touched = [r[0] for r in b.select("_bucket").distinct().collect()]
-        if touched:
-            both = self._buckets(touched).unionByName(b)
-            merged = latest_per_key(both, self.key, self.order(both), cols + ["_bucket"])
-            staging = storage.staging_path(self.data_path)
-            merged.hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(staging)
-            staged = self.spark.read.parquet(staging)
-            overwrite_partitions(staged.select(*cols, "_bucket"), self.data_path, ["_bucket"])
-            storage.remove_own(self.spark, staging)
-        self._commit(batch_id)
+        storage.publish(self._newest(batch.select(*self.schema.fieldNames())), self._folder("batch", batch_id))
         return True
 
-    def _commit(self, batch_id: int) -> None:
-        fs, p = storage._fs(self.spark, self._marker(batch_id))
-        out = fs.create(p, True)
-        out.write(bytearray(json.dumps({"batch_id": batch_id}).encode()))
-        out.close()
+    def compact(self) -> None:
+        """Store the newest row per key of all batches merged so far."""
+        merged = self.committed()
+        if merged and not storage.exists(self.spark, self._folder("compact", merged[-1])):
+            storage.publish(self.read(), self._folder("compact", merged[-1]))
 
 
 def merge_batches(table: KeyedTable, batches: Iterable[tuple[int, DataFrame]]) -> KeyedTable:
     """Merge batches in order, skipping those already committed, so a rerun
     after a stop resumes after the last committed batch."""
-    done = set(table.committed())
     for batch_id, df in batches:
-        if batch_id not in done:
-            table.merge(df, batch_id)
+        table.merge(df, batch_id)
     return table
