@@ -7,14 +7,14 @@ Two readers:
   bind by position and silently misread a file with another column order),
   missing-value tokens become null, columns are selected by name and then
   typed. Files stay splittable, so a large file is read by many tasks.
-- ``read_csv_extract_files``: files whose headers may differ. Each file is
-  read whole, split into numbered lines and typed with its own header by
+- ``read_csv_extract_files``: files whose headers may differ. Lines
+  are numbered within their file and typed with its own header by
   ``sources.extracts``; lines that cannot be typed come back with a reason.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.sources import extracts
@@ -70,19 +70,35 @@ def read_incident_csv(spark: SparkSession, path: str, strict: bool = True) -> Da
     return type_incident_columns(raw, strict)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text files under ``path`` as ``(file_name, line_number, line)``, each
-    file read whole and split into its lines in order."""
-    files = (
-        spark.read.format("text").option("wholetext", "true").option("recursiveFileLookup", "true").load(path)
-        .select("value", F.col("_metadata.file_path").alias("file_name"))
-    )
-    body = F.regexp_replace(F.col("value"), r"\n$", "")
-    return files.select("file_name", F.posexplode(F.split(body, "\n")).alias("_pos", "line")).select(
-        "file_name", (F.col("_pos") + 1).cast("long").alias("line_number"), "line"
+def text_lines(files: DataFrame) -> DataFrame:
+    """Lines of a text source as ``(file_name, block, line)``; ``block`` is
+    where the part of the file that a task read begins. The source must be
+    told that only a line feed ends a line."""
+    return files.select(F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line"))
+
+
+def numbered_lines(lines: DataFrame) -> DataFrame:
+    """``(file_name, line_number, line)`` of the lines that ``text_lines`` gives.
+
+    A task reads a part of a file in order, so a line's number is its place in
+    its part plus the lines of the parts before. A large file stays spread over
+    many tasks, and only the counts of its parts are brought together.
+    """
+    placed = lines.withColumn("_place", F.monotonically_increasing_id())
+    parts = placed.groupBy("file_name", "block").agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select("file_name", "block", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    return placed.join(parts, ["file_name", "block"]).select(
+        "file_name", (F.col("_before") + F.col("_place") - F.col("_first") + 1).alias("line_number"), "line"
     )
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text files under ``path`` as ``(file_name, line_number, line)``."""
+    files = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").format("text").load(path)
+    return numbered_lines(text_lines(files))
+
+
 def read_csv_extract_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """Typed rows and quarantined lines of CSV files whose headers may differ;
     each file binds its columns by its own header."""

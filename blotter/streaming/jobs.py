@@ -23,7 +23,7 @@ from blotter.functions.rates import percent_half_up
 from blotter.functions.text import type_key
 from blotter.functions.timefmt import hour_start, parse_feed_time
 from blotter.plans import sinks
-from blotter.sources import extracts, runlog
+from blotter.sources import csv_files, extracts, runlog
 from blotter.streaming.changes import chosen_row_changes
 
 # -- sources ----------------------------------------------------------------------
@@ -39,22 +39,15 @@ def feed_stream(spark: SparkSession, landing: str, schema: T.StructType, files_p
 
 
 def line_file_stream(spark: SparkSession, landing: str, files_per_batch: int | None = 1) -> DataFrame:
-    """Text files landing in a folder as ``(file_name, line_number, line)``.
-
-    Each file is read whole and split into its lines in order; ``file_name``
-    is the path relative to the landing folder. A trailing line break does
-    not make an extra line.
-    """
-    r = spark.readStream.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
+    """Lines of text files landing in a folder, as ``csv_files.numbered_lines``
+    takes them from each batch; ``file_name`` is the path relative to the
+    landing folder."""
+    r = spark.readStream.format("text").option("lineSep", "\n").option("recursiveFileLookup", "true")
     if files_per_batch:
         r = r.option("maxFilesPerTrigger", files_per_batch)
-    files = r.load(landing).select(F.col("value"), F.col("_metadata.file_path").alias("_path"))
     root = landing.rstrip("/") + "/"
-    name = F.regexp_replace(F.regexp_replace(F.col("_path"), r"^file:", ""), "^" + _regex_quote(root.replace("file:", "")), "")
-    body = F.regexp_replace(F.col("value"), r"\n$", "")
-    return files.select(name.alias("file_name"), F.posexplode(F.split(body, "\n")).alias("_pos", "line")).select(
-        "file_name", (F.col("_pos") + 1).cast("long").alias("line_number"), "line"
-    )
+    name = F.regexp_replace(F.regexp_replace(F.col("file_name"), r"^file:(//)?", ""), "^" + _regex_quote(root.replace("file:", "")), "")
+    return csv_files.text_lines(r.load(landing)).withColumn("file_name", name)
 
 
 def _regex_quote(s: str) -> str:
@@ -302,7 +295,7 @@ def extract_file_ingest(spark: SparkSession, landing: str, path: str, checkpoint
     lines = line_file_stream(spark, landing)
 
     def apply(df: DataFrame, bid: int) -> None:
-        parsed = extracts.parse_extract_lines(df).withColumn("_batch", F.lit(bid).cast("long")).cache()
+        parsed = extracts.parse_extract_lines(csv_files.numbered_lines(df)).withColumn("_batch", F.lit(bid).cast("long")).cache()
         sinks.overwrite_partitions(
             extracts.typed_extract_rows(parsed).withColumn("_batch", F.lit(bid).cast("long")), f"{path}/typed", ["_batch"]
         )

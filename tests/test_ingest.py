@@ -104,6 +104,22 @@ def test_csv_files_on_disk(spark, tmp_path):
     assert {r["description"] for r in got} == {'a "b", c'} and {r["beat"] for r in got} == {712}
 
 
+def test_lines_of_files_read_in_parts(spark, tmp_path):
+    from blotter.sources import csv_files
+
+    texts = {f"{k}.csv": [f"{k} {n}" + "x" * (n % 40) + "\r" * (n % 2) for n in range(400 * k)] + ["", "end"] for k in (1, 2, 3)}
+    for name, content in texts.items():
+        (tmp_path / name).write_bytes(("\n".join(content) + "\n").encode())
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    try:
+        rows = csv_files.read_lines(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+    got = {(r["file_name"].rsplit("/", 1)[1], r["line_number"]): r["line"] for r in rows}
+    assert len(got) == len(rows) and got == {(name, n): line for name, content in texts.items() for n, line in enumerate(content, 1)}
+
+
 def extracts_fields(spark, line):
     return spark.createDataFrame([(line,)], "l string").select(extracts.split_fields(F.col("l"))).first()[0]
 
