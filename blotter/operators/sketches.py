@@ -57,14 +57,16 @@ def nearest_rank_quantiles(
             ])
         ).alias("b"),
     ).select(*keys, "b.*")
-    joined = data.join(per_q, keys)
-    below = joined.groupBy(*keys, "qi").agg(F.count_if(F.col("_v") < F.col("lo")).alias("_below"))
+    # Equal values are counted first, so a value that many rows share is one row here.
+    joined = data.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")).join(per_q, keys)
+    fewer = F.when(F.col("_v") < F.col("lo"), F.col("_c")).otherwise(F.lit(0))
+    below = joined.groupBy(*keys, "qi").agg(F.sum(fewer).alias("_below"))
     inside = joined.filter((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi")))
     w = Window.partitionBy(*keys, "qi").orderBy("_v")
     ranked = (
-        inside.select(*keys, "qi", "rank", "_v", F.row_number().over(w).alias("_rn"))
+        inside.select(*keys, "qi", "rank", "_v", "_c", F.sum("_c").over(w).alias("_upto"))
         .join(below, keys + ["qi"])
-        .filter(F.col("_below") + F.col("_rn") == F.col("rank"))
+        .filter((F.col("_below") + F.col("_upto") >= F.col("rank")) & (F.col("_below") + F.col("_upto") - F.col("_c") < F.col("rank")))
     )
     picked = ranked.groupBy(*keys).pivot("qi", list(range(len(names)))).agg(F.first("_v"))
     return picked.select(*keys, *[F.col(str(i)).alias(n) for i, n in enumerate(names)])

@@ -21,7 +21,8 @@ def _current(spark: SparkSession, root: str, columns: list[str] | None = None) -
 
 
 def _current_timed(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
-    return with_event_time(_current(spark, root, list(dict.fromkeys(columns + ["date"]))))
+    """Current incidents with the event time, parsed first since text makes their aggregate sort."""
+    return current_incidents(with_event_time(tables.incidents(spark, root)), [*columns, "event_time"])
 
 
 def fact_rows(spark: SparkSession, root: str) -> DataFrame:

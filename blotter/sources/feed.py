@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from blotter.functions.timefmt import parse_feed_time
 
@@ -40,6 +41,9 @@ TIME_FEATURE_COLUMNS = ("month", "day", "hour")
 # Floating-point columns where NaN is treated as a missing value.
 FLOAT_COLUMNS = ("latitude", "longitude")
 
+# Types whose values an aggregate can replace in place.
+FIXED_WIDTH = (T.BooleanType, T.ShortType, T.IntegerType, T.LongType, T.DoubleType, T.DateType, T.TimestampType, T.TimestampNTZType)
+
 
 def version_time(df: DataFrame) -> Column:
     return parse_feed_time(df["updated_on"])
@@ -47,9 +51,13 @@ def version_time(df: DataFrame) -> Column:
 
 def latest_per_key(df: DataFrame, key: str | list[str], order: Column, columns: list[str] | None = None) -> DataFrame:
     """Per key, the row with the greatest ``order`` (ties: any, which is safe
-    when tied rows are identical). Runs as a partial-then-final aggregate."""
+    when tied rows are identical). Runs as a partial-then-final aggregate,
+    without sorting where all columns have a fixed width."""
     keys = [key] if isinstance(key, str) else list(key)
     columns = list(columns or df.columns)
+    others = [c for c in columns if c not in keys]
+    if others and all(isinstance(df.schema[c].dataType, FIXED_WIDTH) for c in others):
+        return df.groupBy(*keys).agg(*[F.max_by(c, order).alias(c) for c in others]).select(*columns)
     packed = F.struct(*[F.col(c) for c in columns])
     return df.groupBy(*keys).agg(F.max_by(packed, order).alias("_row")).select("_row.*")
 

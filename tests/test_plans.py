@@ -47,3 +47,8 @@ def test_gate_is_one_scan(spark):
 def test_current_incidents_combine_before_shuffle(spark):
     p = plan(reports.severity_classification(spark, data_root("sf0.001")))
     assert "partial_max_by" in p
+
+
+def test_current_incidents_of_fixed_width_are_not_sorted(spark):
+    p = plan(reports.arrest_rate_by_district_year(spark, data_root("sf0.001")))
+    assert "HashAggregate" in p and "SortAggregate" not in p
