@@ -8,8 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.categories import ACCEPTED_PRIMARY_TYPES, severity
-from blotter.functions.text import title_case, type_key
+from blotter.functions.categories import severity
+from blotter.functions.text import title_case
 
 # Descriptive columns whose values the standardising step title-cases.
 DESCRIPTIVE_COLUMNS = ("block", "primary_type", "description", "location_description")
@@ -45,12 +45,6 @@ def standardize_text(df: DataFrame, columns: Sequence[str] = DESCRIPTIVE_COLUMNS
     return df.select(*[title_case(F.col(c)).alias(c) if c in columns else F.col(c) for c in df.columns])
 
 
-def accepted_type_or_null(c: Column, accepted: Sequence[str] = ACCEPTED_PRIMARY_TYPES) -> Column:
-    """The loose form of a type when it is an accepted label, else null."""
-    k = type_key(c)
-    return F.when(k.isin(*accepted), k)
-
-
 def fix_longitude_sign(df: DataFrame) -> DataFrame:
     """Negate longitudes recorded east (87.5 to 87.9) and test the signed box."""
     from blotter.functions.geo import in_signed_city_box

@@ -79,10 +79,3 @@ def etl_cleaning_counter_trend(records: DataFrame) -> DataFrame:
         counter("duplicates_dropped"),
         counter("out_of_bounds_dropped"),
     )
-
-
-def failed_stage_alerts(records: DataFrame) -> DataFrame:
-    """ERROR records with their location, stage message and error text."""
-    return records.filter(F.col("level") == "ERROR").select(
-        "file_name", "line_number", "time", "segment", "message", "error"
-    )

@@ -226,12 +226,6 @@ def feed_landing_by_received_day(spark: SparkSession, root: str) -> DataFrame:
     return sinks.read_partitioned(spark, target, landed.schema).select(*landed.columns)
 
 
-def daily_change_set_export(spark: SparkSession, changes: DataFrame, target: str) -> None:
-    """Write a change set per delivery day; re-running a day rewrites only
-    that day's partition."""
-    sinks.overwrite_partitions(changes, target, ["received_date"])
-
-
 def feed_table(spark: SparkSession, path: str, schema) -> sinks.KeyedTable:
     """An id-keyed table of the feed that keeps each incident's newest version
     by parsed ``updated_on``."""
