@@ -13,8 +13,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-#: Bytes hashed at a time.
-SEGMENT = 1 << 20
+#: Bytes hashed at a time; the arrays of a segment fit into a core's cache.
+SEGMENT = 1 << 18
 
 _rng = np.random.default_rng(20_240_611)
 _BYTE = _rng.integers(1, 2**63, 256, dtype=np.uint64)
@@ -39,6 +39,9 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return tables[0], tables[1]
 
 
+_UP, _DOWN = _powers(SEGMENT)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that every bit depends on every other."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -64,7 +67,7 @@ def hashed_words(data: np.ndarray, bounds: np.ndarray, word_bytes: np.ndarray =
     """(hashes, starts, ends) of all words, and with np.searchsorted(starts, bounds)
     the first word of each text. Starts and ends are byte places in data."""
     hashes, starts, ends, at = [], [], [], 0
-    up, down = _powers(min(SEGMENT, len(data)))
+    up, down = _UP, _DOWN
     while at < len(data):
         to = min(at + SEGMENT, len(data))
         inside = word_bytes[data[at:to]]
