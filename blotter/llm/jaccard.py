@@ -153,8 +153,8 @@ def _exact_links(ids: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int
     """Links of a family's members whose shingle sets are alike."""
     sizes = np.array([len(s) for s in sets])
     values, places = np.unique(np.concatenate(sets), return_inverse=True)
-    bounds = np.cumsum([0, *sizes])
-    marked = np.zeros(len(values), np.int64)
+    places, bounds = places.astype(np.int32), np.cumsum([0, *sizes])
+    marked = np.zeros(len(values), np.int32)
     own = [places[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
 
     def near(member: int, free: np.ndarray) -> np.ndarray:
@@ -163,7 +163,7 @@ def _exact_links(ids: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int
         if not len(rest):
             return rest
         marked[own[member]] = 1
-        shared = np.add.reduceat(marked[np.concatenate([own[k] for k in rest])], np.cumsum([0, *sizes[rest][:-1]]))
+        shared = np.add.reduceat(marked[np.concatenate([own[k] for k in rest])], np.cumsum([0, *sizes[rest][:-1]]), dtype=np.int64)
         marked[own[member]] = 0
         return rest[100 * shared >= ALIKE * (sizes[member] + sizes[rest] - shared)]
 
