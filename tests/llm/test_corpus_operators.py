@@ -71,6 +71,24 @@ def test_repeated_passages_are_found_and_cut(docs):
     assert {r["_key"] for r in without_repeats(docs).collect()} == {1.0}
 
 
+def repeats_of(spark, *texts: list[str]) -> list[tuple[int, int, int, int]]:
+    rows = spark.createDataFrame([(k, " ".join(words)) for k, words in enumerate(texts)], "doc_id long, text string")
+    return sorted((r["doc_id"], r["start"], r["end"], r["source_id"]) for r in find_repeats(rows).collect())
+
+
+def covered(found: list[tuple[int, int, int, int]], doc: int) -> set[int]:
+    return {k for key, start, end, _ in found if key == doc for k in range(start, end)}
+
+
+def test_passages_with_other_words_between_are_found_each(spark):
+    head, foot = prose(60), prose(60)
+    texts = [[*head, *prose(gap), *foot] for gap in (100, 100, 70, 150)]
+    found = repeats_of(spark, *texts)
+    for doc in (1, 2, 3):
+        n, held = len(texts[doc]), covered(found, doc)
+        assert held >= {*range(60), *range(n - 60, n)} and len(held) < 130
+
+
 def test_benchmark_items_are_found(spark, docs):
     items = spark.createDataFrame([(1, " ".join(BASE[30:45])), (2, "Lone, words!"), (3, None), (4, ""), (5, " ".join(prose(12)))], "item_id long, text string")
     found = {r["doc_id"]: (r["n_hit"], r["n_items"]) for r in find_items(docs, items).collect() if r["contaminated"]}
