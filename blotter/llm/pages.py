@@ -43,6 +43,20 @@ BLOCKS = frozenset(
     "h4 h5 h6 header hr html li main nav ol p pre section summary table tr ul".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements that may stand in a head; anything else ends one that is not closed.
+HEAD = frozenset("html head base link meta title script style noscript template".split())
+#: Elements whose end tag may be left out: the start tags that end them, and the parents whose end does.
+_CELLS, _PARTS = frozenset("td th".split()), frozenset("tbody thead tfoot".split())
+_ROWS = _PARTS | {"tr"}
+OPEN_ENDED = {
+    "li": (frozenset(["li"]), frozenset("ul ol menu".split())),
+    **dict.fromkeys(("dt", "dd"), (frozenset("dt dd".split()), frozenset("dl div".split()))),
+    **dict.fromkeys(_CELLS, (_CELLS | _ROWS, _ROWS | {"table"})),
+    "tr": (_ROWS, _PARTS | {"table"}),
+    **dict.fromkeys(_PARTS, (_PARTS, frozenset(["table"]))),
+}
+#: Elements in which a list or table of its own may begin.
+NESTS = frozenset("ul ol menu dl table".split())
 SPACES = frozenset("br td th option wbr".split())
 
 _TAG = re.compile(r"<(?:!--.*?(?:-->|\Z)|[!?][^>]*(?:>|\Z)|(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*'|[\"'])*+)(?:>|\Z))", re.S)
@@ -72,11 +86,23 @@ def _is_boilerplate(name: str, attributes: str, in_article: bool) -> bool:
     return bool(marks & MARKS)
 
 
+def _ends_unclosed(skipped: str, opened: list[str], name: str, closes: bool) -> bool:
+    """Whether a tag ends the skipped element, whose own end tag was left out; opened are the elements open in it."""
+    if skipped == "p":
+        return name in BLOCKS
+    if skipped == "head":
+        return name in ("body", "html") if closes else name not in HEAD
+    starts, parents = OPEN_ENDED.get(skipped, ((), ()))
+    if closes:
+        return name in parents and name not in opened
+    return name in starts and NESTS.isdisjoint(opened)
+
+
 def blocks_of(html: str) -> list[Block]:
     """The page's blocks in order, without those that are blank."""
     found: list[Block] = []
     article = articles = depth = links = 0
-    skipped, nested = "", 0
+    skipped, opened = "", []
     block = Block(0, False)
     at = 0
 
@@ -94,6 +120,9 @@ def blocks_of(html: str) -> list[Block]:
         block = Block(article, bool(skipped))
 
     while tag := _TAG.search(html, at):
+        if skipped == "head" and html[at : tag.start()].strip():
+            skipped = ""
+            cut()
         say(html[at : tag.start()])
         at = tag.end()
         if not tag[2]:
@@ -107,17 +136,21 @@ def blocks_of(html: str) -> list[Block]:
             links = 0 if closes else 1
         if name in SPACES:
             block.parts.append(" ")
-        if skipped == "p" and name in BLOCKS:
+        if skipped and _ends_unclosed(skipped, opened, name, closes):
             skipped = ""
+            cut()
         if skipped:
-            if name == skipped:
-                nested += -1 if closes else 1
-                if not nested:
-                    skipped = ""
-                    cut()
-                    continue
+            if closes and name in opened:
+                while opened.pop() != name:
+                    pass
+            elif closes and name == skipped:
+                skipped = ""
+                cut()
+                continue
+            elif not closes and (name == skipped or name in NESTS or name == "div"):
+                opened.append(name)
         elif not closes and name not in VOID and _is_boilerplate(name, tag[3], article > 0):
-            skipped, nested = name, 1
+            skipped, opened = name, []
             cut()
             continue
         elif name in ("article", "main"):
@@ -128,6 +161,9 @@ def blocks_of(html: str) -> list[Block]:
         if name in BLOCKS:
             links = 0
             cut()
+    if skipped == "head" and html[at:].strip():
+        skipped = ""
+        cut()
     say(html[at:])
     cut()
     return found

@@ -160,6 +160,14 @@ def test_main_text_leaves_out_boilerplate():
     assert main_text(None) == main_text("") == main_text("<p") == ""
 
 
+@pytest.mark.parametrize("before, after", [
+    ("<html><head><title>t</title><body>", ""), ("<head><meta charset=utf-8>", ""), ("<ul><li class=share>Send it<li>", "</ul>"), ("<ul><li class=share>Send it<ul><li>Now<li>Later</ul></ul>", ""),
+    ("<dl><dt class=share>Send it<dd>", "</dl>"), ("<table><tr><td class=share>Send it<td>", "</table>"), ("<table><tr class=share><td>Send it<tr><td>", "</table>"), ("<table><tr><td class=share>Send it</table>", ""),
+])
+def test_main_text_follows_elements_without_end_tag(before, after):
+    assert main_text(f"{before}<p>The tea is in the pot and it is hot for us to drink.</p>{after}") == "The tea is in the pot and it is hot for us to drink."
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     rows = [
         ("a", "http://www.x.org/p/", dt.datetime(2024, 1, 1), "response", 200, {"ETag": "1", "Content-Length": "9"}, "d"), ("b", "https://x.org/p", dt.datetime(2024, 1, 5), "response", 200, {"ETag": "2"}, "e"),
