@@ -18,7 +18,7 @@ from blotter.llm.licences import find_notices
 from blotter.llm.neighbours import nearest_vectors, usable_vectors
 from blotter.llm.packing import best_two_fit, encoder, pack_documents, token_ids
 from blotter.llm.pages import main_text
-from blotter.llm.passages import find_repeats, without_repeats
+from blotter.llm.passages import PASSAGE, find_repeats, without_repeats
 from blotter.llm.quality import good_documents
 from blotter.llm.revisits import resolve_revisits
 from blotter.llm.sharding import shard_of, topology, with_slots
@@ -89,6 +89,13 @@ def test_passages_with_other_words_between_are_found_each(spark):
         assert held >= {*range(60), *range(n - 60, n)} and len(held) < 130
 
 
+def test_changed_passages_are_found(spark):
+    passages = [prose(80) for _ in range(100)]
+    changed = [[word if _random.random() > 0.15 else prose(1)[0] for word in words] for words in passages]
+    found = repeats_of(spark, *([*prose(30), *words, *prose(30)] for words in passages + changed))
+    assert sum(len(covered(found, 100 + k)) >= PASSAGE for k in range(100)) >= 97
+
+
 def test_benchmark_items_are_found(spark, docs):
     items = spark.createDataFrame([(1, " ".join(BASE[30:45])), (2, "Lone, words!"), (3, None), (4, ""), (5, " ".join(prose(12)))], "item_id long, text string")
     found = {r["doc_id"]: (r["n_hit"], r["n_items"]) for r in find_items(docs, items).collect() if r["contaminated"]}
