@@ -96,6 +96,12 @@ def test_changed_passages_are_found(spark):
     assert sum(len(covered(found, 100 + k)) >= PASSAGE for k in range(100)) >= 97
 
 
+def test_a_passage_held_twice_is_found_twice(spark):
+    notice = prose(80)
+    found = repeats_of(spark, [*prose(50), *notice], [*notice, *prose(400), *notice])
+    assert covered(found, 1) >= {*range(80), *range(480, 560)}
+
+
 def test_benchmark_items_are_found(spark, docs):
     items = spark.createDataFrame([(1, " ".join(BASE[30:45])), (2, "Lone, words!"), (3, None), (4, ""), (5, " ".join(prose(12)))], "item_id long, text string")
     found = {r["doc_id"]: (r["n_hit"], r["n_items"]) for r in find_items(docs, items).collect() if r["contaminated"]}
