@@ -89,6 +89,13 @@ def test_passages_with_other_words_between_are_found_each(spark):
         assert held >= {*range(60), *range(n - 60, n)} and len(held) < 130
 
 
+def test_a_passage_is_found_behind_holders_of_its_parts(spark):
+    lines = [prose(20) for _ in range(3)]
+    whole = sum(lines, [])
+    texts = [[*prose(40), *line, *prose(40)] for line in lines] + [[*prose(40), *whole, *prose(40)] for _ in range(2)]
+    assert covered(repeats_of(spark, *texts), 4) >= {*range(40, 100)}
+
+
 def test_changed_passages_are_found(spark):
     passages = [prose(80) for _ in range(100)]
     changed = [[word if _random.random() > 0.15 else prose(1)[0] for word in words] for words in passages]
