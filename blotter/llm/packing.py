@@ -35,9 +35,9 @@ END_ID = 2
 Pattern = tuple[tuple[int, ...], int]
 
 
-def encoder(folder: str) -> tiktoken.Encoding:
+def encoder(folder: str, vocabulary: str = VOCABULARY) -> tiktoken.Encoding:
     """The byte-level tokenizer whose ranks lie in a folder that every executor has."""
-    with open(os.path.join(folder, VOCABULARY), "rb") as lines:
+    with open(os.path.join(folder, vocabulary), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
