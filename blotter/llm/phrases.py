@@ -1,28 +1,30 @@
 """Find phrases whose words come together more often than their parts suggest.
 
 Counts of word sequences are kept in a weighted acyclic automaton: a state is a
-sequence, the transition into it adds its last word to its parent, and its weight is how often it occurs.
-A second link leads to the sequence without its first word. Every
-task builds the automaton of its texts from their sorted sequences, slice by slice. The
-automata are then united by ranges of the first two words, where the weights of equal
-states add up. A phrase and its parts are read off by following the links.
-
-Only sequences that occur LEAST times matter, and no part of one is rarer. So
-words are counted first, then pairs of frequent words, and the automata hold only
-sequences made of frequent pairs. Which words and pairs are frequent is sent to the
-tasks as a bitmap of fixed size; it may let through rare ones, which the weights tell apart.
+sequence, its weight is how often it occurs, and the transition into it adds its last
+word to its parent. A second link leads to the sequence without its first word. The
+root of a language is the sequence of no words, with the number of all words as weight.
+Every task builds the automaton of its texts from their sorted sequences, slice by
+slice. The automata are then united by ranges of the first two words, where the weights
+of equal states add up. A phrase and its parts are read off by following the links.
+
+Only sequences that occur often enough matter, and no part of one is rarer. So the
+lengths are counted one after the other, each only where both parts that are a
+word shorter are frequent. Tasks know the frequent ones from a bitmap of fixed size; it
+may let through rare ones, which their weights tell apart in the end.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.llm.bitmaps import key_bitmap, may_hold
+from blotter.llm.bitmaps import BITS, key_bitmap, may_hold
 from blotter.llm.stored import stored
 from blotter.llm.words import hashed_words, mix, ngrams, texts_in_slices
 from blotter.sources.tables import read_table
@@ -34,7 +36,7 @@ UNKNOWN = "und"
 #: Bytes of text whose sequences are sorted together.
 TOGETHER = 1 << 22
 #: States that a task gathers before it hands them on.
-GATHERED = 1_000_000
+GATHERED = 500_000
 
 #: Bytes that end a piece of text; phrases do not cross them.
 _ENDS = np.zeros(256, bool)
@@ -46,114 +48,127 @@ _LOWER[65:91] += 32
 
 
 class Words:
-    """The words of a slice of texts: keys that differ between languages, places, and `joined`, whether the next word follows in the same piece."""
+    """The words of a slice of texts, with keys that differ between languages, and the keys of their sequences."""
 
-    def __init__(self, data: np.ndarray, bounds: np.ndarray, langs: np.ndarray) -> None:
-        self.data = data
+    def __init__(self, data: np.ndarray, bounds: np.ndarray, names: pa.Array, langs: np.ndarray) -> None:
+        self.data, self.names = data, names
         hashes, self.starts, self.ends = hashed_words(data, bounds, _WORD)
         self.text = np.searchsorted(bounds, self.starts, "right") - 1
-        self.keys = mix(hashes + langs[self.text])
+        self.langs = langs[self.text]
+        self.keys = mix(hashes + self.langs)
         piece = np.searchsorted(np.flatnonzero(_ENDS[data]), self.starts)
-        self.joined = np.append((piece[1:] == piece[:-1]) & (self.text[1:] == self.text[:-1]), False)[: len(self.keys)]
+        self.joined = (piece[1:] == piece[:-1]) & (self.text[1:] == self.text[:-1])
 
-    def strings(self, at: np.ndarray) -> pa.Array:
-        """The words at these places, in small letters."""
-        sizes = np.cumsum(np.append(0, self.ends[at] - self.starts[at]))
-        places = np.arange(sizes[-1]) + np.repeat(self.starts[at] - sizes[:-1], np.diff(sizes))
-        return pa.Array.from_buffers(pa.string(), len(at), [None, pa.py_buffer(sizes.astype(np.int32)), pa.py_buffer(_LOWER[self.data[places]])])
+    def sequences(self, size: int) -> np.ndarray:
+        """Keys of the sequences of so many words from each place; that of no words is the language's."""
+        return ngrams(self.keys, size) if size else self.langs
 
+    def likely(self, size: int, frequent: np.ndarray) -> np.ndarray:
+        """Places of sequences within one piece whose shorter parts may be frequent."""
+        inside = np.ones(max(len(self.keys) - size + 1, 0), bool)
+        for k in range(size - 1):
+            inside &= self.joined[k : k + len(inside)]
+        if size > 1:
+            parts = may_hold(frequent, self.sequences(size - 1))
+            inside &= parts[:-1] & parts[1:]
+        return np.flatnonzero(inside)
 
-def _slices(batch: pa.RecordBatch) -> Iterator[tuple[int, Words]]:
-    """First row and words of the slices of a batch of (lang, lang_key, text)."""
-    langs = batch.column(1).to_numpy().view(np.uint64)
-    for first, past, data, bounds in texts_in_slices(batch.column(2), TOGETHER):
-        yield first, Words(data, bounds, langs[first:past])
-
+    def lang(self, at: int) -> str:
+        return self.names[int(self.text[at])].as_py()
 
-def _word_counts(texts: DataFrame) -> DataFrame:
-    """How often each language has each word: lang, word, state, weight."""
+    def string(self, at: int) -> str:
+        """The word at a place, in small letters."""
+        return _LOWER[self.data[self.starts[at] : self.ends[at]]].tobytes().decode()
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, words in _slices(batch):
-                states, at, weights = np.unique(ngrams(words.keys, 1), return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(first + words.text[at])), words.strings(at), pa.array(states.view(np.int64)), pa.array(weights)], ["lang", "word", "state", "weight"]
-                )
 
-    return texts.mapInArrow(count, "lang string, word string, state long, weight long").groupBy("lang", "word", "state").agg(F.sum("weight").alias("weight"))
+def _slices(batch: pa.RecordBatch) -> Iterator[Words]:
+    """The words of a batch of (lang, lang_key, text)."""
+    langs = batch.column(1).to_numpy().view(np.uint64)
+    for first, past, data, bounds in texts_in_slices(batch.column(2), TOGETHER):
+        yield Words(data, bounds, batch.column(0).slice(first, past - first), langs[first:past])
 
 
-def _pair_counts(texts: DataFrame, frequent: np.ndarray, least: int) -> DataFrame:
-    """Pairs of frequent words that occur `least` times: state, weight."""
+def _frequent(texts: DataFrame, size: int, shorter: np.ndarray, least: int) -> np.ndarray:
+    """Bitmap of the sequences of `size` words that occur `least` times."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, words in _slices(batch):
-                known = may_hold(frequent, ngrams(words.keys, 1))
-                both = words.joined[:-1] & known[:-1] & known[1:]
-                states, weights = np.unique(ngrams(words.keys, 2)[both], return_counts=True)
+            for words in _slices(batch):
+                states, weights = np.unique(words.sequences(size)[words.likely(size, shorter)], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(states.view(np.int64)), pa.array(weights)], ["state", "weight"])
 
-    return texts.mapInArrow(count, "state long, weight long").groupBy("state").agg(F.sum("weight").alias("weight")).filter(F.col("weight") >= least)
+    counts = texts.mapInArrow(count, "state long, weight long").groupBy("state").agg(F.sum("weight").alias("weight"))
+    return key_bitmap(counts.filter(F.col("weight") >= least), F.col("state"))
 
 
 class CountAutomaton:
-    """Weighted states of word sequences, sorted, with links to the sequence without its last and without its first word."""
+    """Weighted states of word sequences, sorted by state, with their links.
+
+    `parent` lacks the last word and `rest` the first; `last` is the last word alone.
+    """
 
     LINKS = ("state", "parent", "rest", "last", "first_two", "size")
 
     def __init__(self) -> None:
         self.rows = np.zeros((len(self.LINKS) + 1, 0), np.int64)
-
-    def add(self, words: Words, frequent_pairs: np.ndarray) -> None:
-        """Count all sequences of 2 to LONGEST words that consist of frequent pairs."""
-        grams = [np.zeros(0, np.uint64), *(ngrams(words.keys, n) for n in range(1, LONGEST + 1))]
-        going = words.joined[:-1] & may_hold(frequent_pairs, grams[2])
-        at, parts = np.flatnonzero(going), [self.rows]
-        for size in range(2, LONGEST + 1):
-            states, places, weights = np.unique(grams[size][at], return_index=True, return_counts=True)
-            place = at[places]
-            links = [states, grams[size - 1][place], grams[size - 1][place + 1], grams[1][place + size - 1], grams[2][place]]
-            parts.append(np.stack([*(link.view(np.int64) for link in links), np.full(len(place), size), weights]))
-            at = at[at + size - 1 < len(going)]
-            at = at[going[at + size - 1]]
+        self.names: dict[int, tuple[str, str | None]] = {}
+
+    def add(self, words: Words, frequent: np.ndarray) -> None:
+        """Count the roots and all sequences that may be frequent."""
+        keys, parts = [words.sequences(size) for size in range(LONGEST + 1)], [self.rows]
+        for size in range(LONGEST + 1):
+            at = words.likely(size, frequent) if size else np.arange(len(keys[0]))
+            if 0 < size < LONGEST:
+                at = at[may_hold(frequent, keys[size][at])]
+            states, first, weights = np.unique(keys[size][at], return_index=True, return_counts=True)
+            at = at[first]
+            shorter, word = keys[max(size - 1, 0)], keys[min(size, 1)]
+            links = [states, shorter[at], shorter[at + (size > 1)], word[at + max(size - 1, 0)], keys[min(size, 2)][at]]
+            parts.append(np.stack([*(link.view(np.int64) for link in links), np.full(len(at), size), weights]))
+            if size < 2:
+                for state, place in zip(states.view(np.int64).tolist(), at.tolist()):
+                    if state not in self.names:
+                        self.names[state] = (words.lang(place), words.string(place) if size else None)
         rows = np.concatenate(parts, axis=1)
         rows = rows[:, np.argsort(rows[0], kind="stable")]
-        first = np.flatnonzero(np.append(True, np.diff(rows[0]) != 0)[: rows.shape[1]])
+        first = np.flatnonzero(np.diff(rows[0], prepend=rows[0][:1] - 1))
         self.rows = np.concatenate([rows[:-1, first], np.add.reduceat(rows[-1], first)[None] if len(first) else rows[-1:]])
 
 
-def _automaton(texts: DataFrame, frequent_pairs: np.ndarray, least: int) -> DataFrame:
-    """The united automaton of all texts, without states lighter than `least`."""
-    names = [*CountAutomaton.LINKS, "weight"]
+def _automaton(texts: DataFrame, frequent: np.ndarray, least: int) -> DataFrame:
+    """The united automaton of all texts, without states lighter than `least`: state, parent, rest, last, size, lang, word, weight."""
+    names = [*CountAutomaton.LINKS, "weight", "lang", "word"]
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def states() -> pa.RecordBatch:
+            named = [own.names.get(state, (None, None)) for state in own.rows[0].tolist()]
+            return pa.RecordBatch.from_arrays([*map(pa.array, own.rows), *(pa.array([name[k] for name in named], pa.string()) for k in (0, 1))], names)
+
         own = CountAutomaton()
         for batch in batches:
-            for _, words in _slices(batch):
-                own.add(words, frequent_pairs)
+            for words in _slices(batch):
+                own.add(words, frequent)
                 if own.rows.shape[1] >= GATHERED:
-                    yield pa.RecordBatch.from_arrays([pa.array(column) for column in own.rows], names)
+                    yield states()
                     own = CountAutomaton()
-        yield pa.RecordBatch.from_arrays([pa.array(column) for column in own.rows], names)
+        yield states()
 
-    shards = stored(texts.mapInArrow(build, ", ".join(f"{name} long" for name in names)))
+    shards = stored(texts.mapInArrow(build, ", ".join(f"{name} long" for name in names[:-2]) + ", lang string, word string"))
     # A pair that begins very many sequences is cut within its range, by the sequences themselves.
     ranges = shards.repartitionByRange("first_two", "state").groupBy("first_two", "state")
-    links = [F.first(name).alias(name) for name in ("parent", "rest", "last", "size")]
-    return ranges.agg(*links, F.sum("weight").alias("weight")).filter(F.col("weight") >= least).drop("first_two")
+    links = [F.first(name).alias(name) for name in ("parent", "rest", "last", "size", "lang", "word")]
+    return ranges.agg(*links, F.sum("weight").alias("weight")).filter((F.col("weight") >= least) | (F.col("size") == 0)).drop("first_two")
 
 
-def _score(n: Column, size: int) -> Column:
-    """(score, cut, l, r) of the weakest cut of a phrase into two parts."""
+def _score(size: int) -> Column:
+    """(score, cut, l, r) of the weakest cut of a phrase of `size` words, from the weights of its first and last 0 to `size` words."""
 
     def exact(count: Column) -> Column:
         return count.cast("decimal(19,0)")
 
     def part(k: int) -> Column:
-        left, right = F.col("prefixes")[k - 1], F.col("suffixes")[size - k - 1]
-        scaled = exact(F.col("weight")) * F.lit(1000).cast("decimal(4,0)") * exact(n)
+        left, right = F.col("prefixes")[k], F.col("suffixes")[size - k]
+        scaled = exact(F.col("prefixes")[size]) * F.lit(1000).cast("decimal(4,0)") * exact(F.col("prefixes")[0])
         return F.struct(F.call_function("div", scaled, exact(left) * exact(right)).alias("score"), F.lit(k).alias("cut"), left.alias("l"), right.alias("r"))
 
     return F.array_min(F.array(*(part(k) for k in range(1, size))))
@@ -173,29 +188,27 @@ def find_phrases(docs: DataFrame, least: int = LEAST, top: int = TOP) -> DataFra
     """
     lang = F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN))
     texts = docs.select(lang.alias("lang"), F.xxhash64(lang).alias("lang_key"), F.col("text").cast("string").alias("text"))
-    words = stored(_word_counts(texts))
-    totals = words.groupBy("lang").agg(F.sum("weight").alias("n"))
-    frequent = stored(words.filter(F.col("weight") >= least))
-    pairs = key_bitmap(_pair_counts(texts, key_bitmap(frequent, F.col("state")), least), F.col("state"))
-    states = stored(_automaton(texts, pairs, least))
-
-    shorter = frequent.select("lang", "state", F.col("word").alias("phrase"), F.array("weight").alias("prefixes"), F.array("weight").alias("suffixes"))
-    names, scored = frequent.select(F.col("state").alias("last"), "word"), []
-    for size in range(2, LONGEST + 1):
+    frequent = np.zeros(BITS // 64, np.uint64)
+    for size in range(1, LONGEST):
+        frequent |= _frequent(texts, size, frequent, least)
+    states = stored(_automaton(texts, frequent, least))
+
+    weight = F.array("weight")
+    shorter = states.filter("size = 0").select("lang", "state", F.col("word").alias("phrase"), weight.alias("prefixes"), weight.alias("suffixes"))
+    names, scored = states.filter("size = 1").select(F.col("state").alias("last"), "word"), []
+    for size in range(1, LONGEST + 1):
         before = shorter.select("lang", F.col("state").alias("parent"), F.col("phrase").alias("start"), "prefixes")
         after = shorter.select(F.col("state").alias("rest"), "suffixes")
-        longer = states.filter(F.col("size") == size).join(before, "parent").join(after, "rest").join(names, "last")
-        shorter = stored(longer.select(
-            "lang", "state", "weight", F.concat_ws(" ", "start", "word").alias("phrase"),
-            F.concat("prefixes", F.array("weight")).alias("prefixes"), F.concat("suffixes", F.array("weight")).alias("suffixes"),
-        ))
-        scored.append(shorter.join(totals, "lang").select("lang", "state", "phrase", F.col("weight").alias("a"), "n", _score(F.col("n"), size).alias("s")))
-    every = scored[0].union(scored[1]).union(scored[2]).union(scored[3])
+        longer = states.filter(F.col("size") == size).drop("lang", "word").join(before, "parent").join(after, "rest").join(names, "last")
+        phrase = F.concat_ws(" ", "start", "word").alias("phrase")
+        shorter = stored(longer.select("lang", "state", phrase, F.concat("prefixes", weight).alias("prefixes"), F.concat("suffixes", weight).alias("suffixes")))
+        if size > 1:
+            scored.append(shorter.select("lang", "state", "phrase", F.col("prefixes")[size].alias("a"), F.col("prefixes")[0].alias("n"), _score(size).alias("s")))
 
     # If a longer phrase always holds this one, so does one that is longer by a word.
-    holders = states.select(F.explode(F.array("parent", "rest")).alias("state"), F.col("weight").alias("a")).distinct()
+    holders = states.filter("size > 2").select(F.explode(F.array("parent", "rest")).alias("state"), F.col("weight").alias("a")).distinct()
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    free = every.join(holders, ["state", "a"], "left_anti").select("lang", "phrase", "a", "s.l", "s.r", "n", "s.score")
+    free = reduce(DataFrame.union, scored).join(holders, ["state", "a"], "left_anti").select("lang", "phrase", "a", "s.l", "s.r", "n", "s.score")
     ranked = free.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
     return ranked.select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score")
 

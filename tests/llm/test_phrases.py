@@ -6,7 +6,9 @@ import random
 import re
 from collections import Counter
 
-from blotter.llm.phrases import find_phrases
+from pyspark.sql import functions as F
+
+from blotter.llm.phrases import _score, find_phrases
 
 
 def slow_phrases(rows: list[tuple], least: int, top: int) -> list[tuple]:
@@ -48,10 +50,6 @@ def test_phrases_equal_a_full_count(spark):
 
 
 def test_scores_are_exact_beyond_64_bits(spark):
-    from pyspark.sql import functions as F
-
-    from blotter.llm.phrases import _score
-
     a, n, left, right = 3_000_000_000_001, 10**15 + 7, 4_000_000_000_003, 3_000_000_000_007
-    row = spark.range(1).select(F.lit(a).alias("weight"), F.lit(n).alias("n"), F.array(F.lit(left)).alias("prefixes"), F.array(F.lit(right)).alias("suffixes"))
-    assert row.select(_score(F.col("n"), 2)["score"]).first()[0] == 1000 * a * n // (left * right)
+    row = spark.range(1).select(F.array(F.lit(n), F.lit(left), F.lit(a)).alias("prefixes"), F.array(F.lit(n), F.lit(right), F.lit(a)).alias("suffixes"))
+    assert row.select(_score(2)["score"]).first()[0] == 1000 * a * n // (left * right)
