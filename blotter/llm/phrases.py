@@ -5,8 +5,8 @@ sequence, its weight is how often it occurs, and the transition into it adds its
 word to its parent. A second link leads to the sequence without its first word. The
 root of a language is the sequence of no words, with the number of all words as weight.
 Every task builds the automaton of its texts from their sorted sequences, slice by
-slice. The automata are then united by ranges of the first two words, where the weights
-of equal states add up. A phrase and its parts are read off by following the links.
+slice. The automata are then united by ranges of parents, where the weights of equal states
+add up. A phrase and its parts are read off by following the links.
 
 Only sequences that occur often enough matter, and no part of one is rarer. So the
 lengths are counted one after the other, each only where both parts that are a
@@ -45,6 +45,8 @@ _WORD = ~_ENDS
 _WORD[[0x20, 0x09]] = False
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
+#: Bits of a sequence's key that its count needs while rare ones are ruled out.
+_SHORT = np.uint64(2**40 - 1)
 
 
 class Words:
@@ -94,7 +96,7 @@ def _frequent(texts: DataFrame, size: int, shorter: np.ndarray, least: int) -> n
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in _slices(batch):
-                states, weights = np.unique(words.sequences(size)[words.likely(size, shorter)], return_counts=True)
+                states, weights = np.unique(words.sequences(size)[words.likely(size, shorter)] & _SHORT, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(states.view(np.int64)), pa.array(weights)], ["state", "weight"])
 
     counts = texts.mapInArrow(count, "state long, weight long").groupBy("state").agg(F.sum("weight").alias("weight"))
@@ -104,10 +106,10 @@ def _frequent(texts: DataFrame, size: int, shorter: np.ndarray, least: int) -> n
 class CountAutomaton:
     """Weighted states of word sequences, sorted by state, with their links.
 
-    `parent` lacks the last word and `rest` the first; `last` is the last word alone.
+    `parent` lacks the last word and `rest` the first.
     """
 
-    LINKS = ("state", "parent", "rest", "last", "first_two", "size")
+    LINKS = ("state", "parent", "rest", "size")
 
     def __init__(self) -> None:
         self.rows = np.zeros((len(self.LINKS) + 1, 0), np.int64)
@@ -122,8 +124,8 @@ class CountAutomaton:
                 at = at[may_hold(frequent, keys[size][at])]
             states, first, weights = np.unique(keys[size][at], return_index=True, return_counts=True)
             at = at[first]
-            shorter, word = keys[max(size - 1, 0)], keys[min(size, 1)]
-            links = [states, shorter[at], shorter[at + (size > 1)], word[at + max(size - 1, 0)], keys[min(size, 2)][at]]
+            shorter = keys[max(size - 1, 0)]
+            links = [states, shorter[at], shorter[at + (size > 1)]]
             parts.append(np.stack([*(link.view(np.int64) for link in links), np.full(len(at), size), weights]))
             if size < 2:
                 for state, place in zip(states.view(np.int64).tolist(), at.tolist()):
@@ -136,7 +138,7 @@ class CountAutomaton:
 
 
 def _automaton(texts: DataFrame, frequent: np.ndarray, least: int) -> DataFrame:
-    """The united automaton of all texts, without states lighter than `least`: state, parent, rest, last, size, lang, word, weight."""
+    """The united automaton of all texts, without states lighter than `least`: state, parent, rest, size, lang, word, weight."""
     names = [*CountAutomaton.LINKS, "weight", "lang", "word"]
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,10 +156,10 @@ def _automaton(texts: DataFrame, frequent: np.ndarray, least: int) -> DataFrame:
         yield states()
 
     shards = stored(texts.mapInArrow(build, ", ".join(f"{name} long" for name in names[:-2]) + ", lang string, word string"))
-    # A pair that begins very many sequences is cut within its range, by the sequences themselves.
-    ranges = shards.repartitionByRange("first_two", "state").groupBy("first_two", "state")
-    links = [F.first(name).alias(name) for name in ("parent", "rest", "last", "size", "lang", "word")]
-    return ranges.agg(*links, F.sum("weight").alias("weight")).filter((F.col("weight") >= least) | (F.col("size") == 0)).drop("first_two")
+    # A parent of very many sequences is cut between them.
+    ranges = shards.repartitionByRange("parent", "state").groupBy("parent", "state")
+    links = [F.first(name).alias(name) for name in ("rest", "size", "lang", "word")]
+    return ranges.agg(*links, F.sum("weight").alias("weight")).filter((F.col("weight") >= least) | (F.col("size") == 0))
 
 
 def _score(size: int) -> Column:
@@ -194,14 +196,13 @@ def find_phrases(docs: DataFrame, least: int = LEAST, top: int = TOP) -> DataFra
     states = stored(_automaton(texts, frequent, least))
 
     weight = F.array("weight")
-    shorter = states.filter("size = 0").select("lang", "state", F.col("word").alias("phrase"), weight.alias("prefixes"), weight.alias("suffixes"))
-    names, scored = states.filter("size = 1").select(F.col("state").alias("last"), "word"), []
+    shorter, scored = states.filter("size = 0").select("lang", "state", "word", F.col("word").alias("phrase"), weight.alias("prefixes"), weight.alias("suffixes")), []
     for size in range(1, LONGEST + 1):
         before = shorter.select("lang", F.col("state").alias("parent"), F.col("phrase").alias("start"), "prefixes")
-        after = shorter.select(F.col("state").alias("rest"), "suffixes")
-        longer = states.filter(F.col("size") == size).drop("lang", "word").join(before, "parent").join(after, "rest").join(names, "last")
+        after = shorter.select(F.col("state").alias("rest"), F.col("word").alias("last"), "suffixes")
+        longer = states.filter(F.col("size") == size).drop("lang").join(before, "parent").join(after, "rest").withColumn("word", F.coalesce("last", "word"))
         phrase = F.concat_ws(" ", "start", "word").alias("phrase")
-        shorter = stored(longer.select("lang", "state", phrase, F.concat("prefixes", weight).alias("prefixes"), F.concat("suffixes", weight).alias("suffixes")))
+        shorter = stored(longer.select("lang", "state", "word", phrase, F.concat("prefixes", weight).alias("prefixes"), F.concat("suffixes", weight).alias("suffixes")))
         if size > 1:
             scored.append(shorter.select("lang", "state", "phrase", F.col("prefixes")[size].alias("a"), F.col("prefixes")[0].alias("n"), _score(size).alias("s")))
 
