@@ -95,12 +95,12 @@ def hashed_words(data: np.ndarray, bounds: np.ndarray, word_bytes: np.ndarray =
     return np.concatenate(hashes), np.concatenate(starts), np.concatenate(ends)
 
 
-def ngrams(words: np.ndarray, n: int) -> np.ndarray:
-    """Hash of each run of n words; the run may cross texts, which callers drop."""
-    size = max(len(words) - n + 1, 0)
+def ngrams(words: np.ndarray, n: int, step: int = 1) -> np.ndarray:
+    """Hash of each run of n words, `step` places apart; the run may cross texts, which callers drop."""
+    size = max(len(words) - (n - 1) * step, 0)
     out = np.full(size, n, np.uint64)
     for k in range(n):
-        out += words[k : k + size] * _PLACE[k % 64]
+        out += words[k * step : k * step + size] * _PLACE[k % 64]
     return mix(out)
 
 
