@@ -17,7 +17,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.timefmt import wall_clock
 from blotter.operators import cleaning, quality, summaries
 from blotter.operators.features import with_severity
 from blotter.plans import sinks, storage
@@ -226,35 +225,22 @@ def feed_landing_by_received_day(spark: SparkSession, root: str) -> DataFrame:
     return sinks.read_partitioned(spark, target, landed.schema).select(*landed.columns)
 
 
-def feed_table(spark: SparkSession, path: str, schema) -> sinks.KeyedTable:
-    """An id-keyed table of the feed that keeps each incident's newest version
-    by parsed ``updated_on``."""
-    return sinks.KeyedTable(spark, path, "id", feed.version_time, schema)
+def feed_table(spark: SparkSession, path: str, schema) -> sinks.LatestTable:
+    """A table of the feed that keeps each incident's newest version by parsed
+    ``updated_on``."""
+    return sinks.LatestTable(spark, path, "id", feed.version_time, schema)
 
 
-def upsert_latest(raw: DataFrame, path: str, batch_unit: str = "year") -> sinks.KeyedTable:
-    """Merge the feed into an id-keyed table in arrival order, one batch per
-    ``batch_unit`` of ``received_at`` ('year', 'month' or 'day'). Batches
-    already committed are skipped, so a rerun resumes after the last one."""
-    name = {"year": "%Y", "month": "%Y%m", "day": "%Y%m%d"}[batch_unit]
-    arrived = F.col("received_at")
-    day = F.to_date(arrived)
-    start = day if batch_unit == "day" else F.trunc(day, batch_unit)
-    starts = [r[0] for r in raw.select(start.alias("start")).distinct().orderBy("start").collect()]
+def upsert_latest(raw: DataFrame, path: str, batch_format: str = "yyyy") -> sinks.LatestTable:
+    """Merge the feed into a table of newest versions, one batch for each
+    ``received_at`` in ``batch_format``, which gives a number. Rows that arrive
+    later for a period must come with all rows of that period."""
     table = feed_table(raw.sparkSession, path, raw.schema)
-
-    def batch(start: dt.date | None) -> tuple[int, DataFrame]:
-        if start is None:
-            return 0, raw.filter(arrived.isNull())
-        # A range on the stored column is pushed down to the scan.
-        first = wall_clock(start)
-        following = first + F.expr(f"INTERVAL 1 {batch_unit}")
-        return int(start.strftime(name)), raw.filter((arrived >= first) & (arrived < following))
-
-    return sinks.merge_batches(table, map(batch, starts))
+    table.write(raw, F.coalesce(F.date_format("received_at", batch_format).cast("long"), F.lit(0)))
+    return table
 
 
 def incident_upsert_latest(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the feed year by year into a fresh id-keyed table and return it."""
+    """Merge the feed, a batch for each year, into a fresh table of newest versions and return it."""
     table = upsert_latest(tables.incidents(spark, root), storage.fresh_dir(spark, "upsert_latest"))
     return table.read()

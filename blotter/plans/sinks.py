@@ -1,5 +1,5 @@
 """Loads into Parquet tables: idempotent fact load, summary materialisation,
-partitioned exports and an id-keyed merge.
+partitioned exports and tables of the newest row per key.
 
 Tables are folders on a shared (Hadoop-compatible) file system. A table is
 created by publishing a complete staging folder, so a failed load leaves no
@@ -9,12 +9,13 @@ partition overwrite, so a rerun replaces exactly the partitions it writes.
 
 from __future__ import annotations
 
-import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from blotter.plans import storage
 from blotter.sources.feed import latest_per_key
@@ -144,83 +145,31 @@ def read_partitioned(spark: SparkSession, target: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(target)
 
 
-# -- id-keyed merge -------------------------------------------------------------
+# -- newest row per key -----------------------------------------------------------
 
+BATCH = "batch_id"
 
-class KeyedTable:
-    """A Parquet table holding one row per key, maintained by merges.
 
-    A merge adds its batch's rows as one folder, so its cost follows the batch
-    and not the table. Readers keep, per key, the row with the greatest
-    ``order``. The folder appears complete or not at all and carries the batch
-    id: a replayed batch changes nothing, and a restarted job knows where to
-    resume. Batch ids must ascend.
+class LatestTable:
+    """Batches of rows in one Parquet table, of which the newest row per key counts.
 
-    ``compact`` stores the newest rows of all batches so far in one folder, which
-    readers then take in their place. Run it from time to time; it may run while
-    batches are merged, and the folders that it replaces can be archived.
+    The table is partitioned by batch id and a batch rewrites only its own
+    partition, so its cost follows the batch, and a replayed batch changes nothing.
+    Readers take, per key, the row with the greatest ``order``, a function of the
+    rows that may use their batch id.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str, order, schema):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.key = key
-        self.order = order
-        self.schema = schema
-
-    def _folder(self, kind: str, batch_id: int) -> str:
-        return f"{self.path}/{kind}-{batch_id:012d}"
-
-    def _ids(self, kind: str) -> list[int]:
-        names = storage.children(self.spark, self.path)
-        return sorted(int(m[1]) for m in (re.fullmatch(rf"{kind}-(\d+)", name) for name in names) if m)
-
-    def committed(self) -> list[int]:
-        """Ids of the merged batches whose folders are there, ascending."""
-        return self._ids("batch")
-
-    def is_committed(self, batch_id: int) -> bool:
-        """Whether this batch id has been merged, or compacted since."""
-        return batch_id <= max(self._ids("compact"), default=-1) or storage.exists(self.spark, self._folder("batch", batch_id))
-
-    def _versions(self) -> DataFrame:
-        """The rows of the last compaction and of the batches after it."""
-        last = self._ids("compact")[-1:]
-        folders = [self._folder("compact", k) for k in last]
-        folders += [self._folder("batch", k) for k in self.committed() if not last or k > last[0]]
-        if not folders:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, self.key, self.order(rows), self.schema.fieldNames())
+    def __init__(self, spark: SparkSession, path: str, key: str, order: Callable[[DataFrame], Column], schema: T.StructType):
+        self.spark, self.path, self.key, self.order, self.schema = spark, path, key, order, schema
+
+    def write(self, rows: DataFrame, batch_id: int | Column) -> None:
+        """Store the newest rows per key of a batch, or of several if ``batch_id`` is a column."""
+        columns = [*self.schema.fieldNames(), BATCH]
+        rows = rows.withColumn(BATCH, (F.lit(batch_id) if isinstance(batch_id, int) else batch_id).cast("long"))
+        overwrite_partitions(latest_per_key(rows, [self.key, BATCH], self.order(rows), columns), self.path, [BATCH])
 
     def read(self) -> DataFrame:
-        return self._newest(self._versions())
-
-    def lookup(self, keys: DataFrame) -> DataFrame:
-        """Stored rows for the keys present in ``keys`` (a frame holding the
-        key column)."""
-        return self._newest(self._versions().join(keys.select(self.key), self.key, "left_semi"))
-
-    def merge(self, batch: DataFrame, batch_id: int) -> bool:
-        """Merge ``batch``; returns False when this batch id has committed
-        before (nothing is done)."""
-        if self.is_committed(batch_id):
-            return False
-        storage.publish(self._newest(batch.select(*self.schema.fieldNames())), self._folder("batch", batch_id))
-        return True
-
-    def compact(self) -> None:
-        """Store the newest row per key of all batches merged so far."""
-        merged = self.committed()
-        if merged and not storage.exists(self.spark, self._folder("compact", merged[-1])):
-            storage.publish(self.read(), self._folder("compact", merged[-1]))
-
-
-def merge_batches(table: KeyedTable, batches: Iterable[tuple[int, DataFrame]]) -> KeyedTable:
-    """Merge batches in order, skipping those already committed, so a rerun
-    after a stop resumes after the last committed batch."""
-    for batch_id, df in batches:
-        table.merge(df, batch_id)
-    return table
+        stored = T.StructType([*self.schema.fields, T.StructField(BATCH, T.LongType())])
+        there = storage.exists(self.spark, self.path)
+        rows = read_partitioned(self.spark, self.path, stored) if there else self.spark.createDataFrame([], stored)
+        return latest_per_key(rows, self.key, self.order(rows), self.schema.fieldNames())

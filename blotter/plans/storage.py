@@ -26,12 +26,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def children(spark: SparkSession, path: str) -> list[str]:
-    """Names of what lies in a folder; none if it does not exist."""
-    fs, p = _fs(spark, path)
-    return [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
-
-
 def fresh_dir(spark: SparkSession, prefix: str) -> str:
     """A new, unused folder name under the shared work folder."""
     return f"{work_dir(spark)}/{prefix}-{uuid.uuid4().hex[:12]}"

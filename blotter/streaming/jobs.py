@@ -7,9 +7,8 @@ checkpoint folder, so a restarted query resumes from its last committed batch
 without loss or double counting:
 
 - file sinks (append) are exactly-once by the streaming file sink protocol;
-- ``foreachBatch`` sinks are idempotent per batch id: keyed tables replace the
-  rows of the keys they receive, partitioned outputs rewrite the partition of
-  their batch id.
+- ``foreachBatch`` sinks are idempotent per batch id: each batch rewrites the
+  partition of its id.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from blotter.functions.rates import percent_half_up
 from blotter.functions.text import type_key
 from blotter.functions.timefmt import hour_start, parse_feed_time
-from blotter.plans import sinks
+from blotter.plans import sinks, storage
 from blotter.sources import csv_files, extracts, runlog
 from blotter.streaming.changes import chosen_row_changes
 
@@ -63,20 +62,18 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
 # -- keyed result tables ------------------------------------------------------------
 
 
-def _keyed_result(spark: SparkSession, path: str, schema: T.StructType, key_cols: list[str]) -> sinks.KeyedTable:
-    """A table keyed by ``key_cols`` where the row of the latest batch wins."""
-    full = T.StructType(list(schema.fields) + [
-        T.StructField("_key", T.StringType()), T.StructField("_batch", T.LongType())
-    ])
-    return sinks.KeyedTable(spark, path, "_key", lambda df: F.col("_batch"), full)
+def _keyed_result(spark: SparkSession, path: str, schema: T.StructType) -> sinks.LatestTable:
+    """A table in which the row of the latest batch wins, by the text in ``_key``."""
+    keyed = T.StructType([*schema.fields, T.StructField("_key", T.StringType())])
+    return sinks.LatestTable(spark, path, "_key", lambda rows: F.col(sinks.BATCH), keyed)
 
 
-def _with_key(df: DataFrame, key_cols: list[str], batch_id: int) -> DataFrame:
-    return df.withColumn("_key", F.to_json(F.struct(*key_cols))).withColumn("_batch", F.lit(batch_id).cast("long"))
+def _with_key(df: DataFrame, key_cols: list[str]) -> DataFrame:
+    return df.withColumn("_key", F.to_json(F.struct(*key_cols)))
 
 
-def read_keyed_result(spark: SparkSession, path: str, schema: T.StructType, key_cols: list[str]) -> DataFrame:
-    return _keyed_result(spark, path, schema, key_cols).read().select(*schema.fieldNames())
+def read_keyed_result(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    return _keyed_result(spark, path, schema).read().select(*schema.fieldNames())
 
 
 # -- feed jobs -------------------------------------------------------------------
@@ -107,11 +104,11 @@ def ingest_dedup(stream: DataFrame, sink: str, checkpoint: str, available_now: b
     return _start(out.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint, available_now)
 
 
-def latest_state_upsert(stream: DataFrame, table: sinks.KeyedTable, checkpoint: str,
+def latest_state_upsert(stream: DataFrame, table: sinks.LatestTable, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
-    """Merge each batch into an id-keyed table that keeps the newest version
-    per id; a replayed batch id is skipped."""
-    return _start(stream.writeStream.foreachBatch(lambda df, bid: table.merge(df, bid)), checkpoint, available_now)
+    """Merge each batch into a table that keeps the newest version per id; a
+    replayed batch rewrites its own partition."""
+    return _start(stream.writeStream.foreachBatch(table.write), checkpoint, available_now)
 
 
 HOURLY_SCHEMA = T.StructType([
@@ -151,16 +148,16 @@ def hourly_counts_by_district(stream: DataFrame, path: str, checkpoint: str, lat
     })
     counted = changes.filter(F.col("counted") & F.col("district").isNotNull())
     totals = counted.groupBy("window_start", "district").agg(F.sum("delta").cast("long").alias("incidents"))
-    table = _keyed_result(spark, path, HOURLY_SCHEMA, ["window_start", "district"])
+    table = _keyed_result(spark, path, HOURLY_SCHEMA)
 
     def upsert(df: DataFrame, bid: int) -> None:
-        table.merge(_with_key(df, ["window_start", "district"], bid), bid)
+        table.write(_with_key(df, ["window_start", "district"]), bid)
 
     return _start(totals.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, available_now)
 
 
 def read_hourly_counts(spark: SparkSession, path: str) -> DataFrame:
-    return read_keyed_result(spark, path, HOURLY_SCHEMA, ["window_start", "district"]).filter("incidents > 0")
+    return read_keyed_result(spark, path, HOURLY_SCHEMA).filter("incidents > 0")
 
 
 SPIKE_SCHEMA = T.StructType([
@@ -174,34 +171,31 @@ def beat_spike_alerts(stream: DataFrame, path: str, checkpoint: str, threshold:
                       available_now: bool = True) -> StreamingQuery:
     """Incidents per (beat, event hour), each counted once through its
     earliest-received row. Groups reaching ``threshold`` are alerts; the
-    first batch in which a group reaches it appends one alert record
-    (``<path>/alerts``, partitioned by batch id, so a replay rewrites the
-    same records and an alert is never emitted twice)."""
+    first batch in which a group reaches it appends one alert record to
+    ``<path>/alerts``, partitioned by batch id. A replay rewrites the same
+    records, and a count that falls and rises again raises no second alert."""
     spark = stream.sparkSession
     hour = hour_start(parse_feed_time(F.col("date")))
     changes = _first_delivery(stream, {"beat": F.col("beat"), "window_start": hour})
     totals = changes.groupBy("beat", "window_start").agg(F.sum("delta").cast("long").alias("incidents"))
-    table = _keyed_result(spark, f"{path}/counts", SPIKE_SCHEMA, ["beat", "window_start"])
-    alerts_path = f"{path}/alerts"
+    table = _keyed_result(spark, f"{path}/counts", SPIKE_SCHEMA)
+    alerts_path, group = f"{path}/alerts", ["beat", "window_start"]
 
     def upsert(df: DataFrame, bid: int) -> None:
-        if table.is_committed(bid):
-            return
-        keyed = _with_key(df, ["beat", "window_start"], bid)
-        before = table.lookup(keyed).select("_key", F.col("incidents").alias("_before"))
-        crossing = (
-            keyed.join(before, "_key", "left")
-            .filter((F.col("incidents") >= threshold) & (F.coalesce("_before", F.lit(0)) < threshold))
-            .select("beat", "window_start", "incidents", F.lit(bid).cast("long").alias("batch_id"))
-        )
-        sinks.overwrite_partitions(crossing, alerts_path, ["batch_id"])
-        table.merge(keyed, bid)
+        keyed = _with_key(df, group)
+        reached = keyed.filter(F.col("incidents") >= threshold)
+        if storage.exists(spark, alerts_path):
+            earlier = spark.read.parquet(alerts_path).filter(F.col(sinks.BATCH) < bid)
+            reached = reached.join(_with_key(earlier, group).select("_key"), "_key", "left_anti")
+        alerts = reached.select(*group, "incidents", F.lit(bid).cast("long").alias(sinks.BATCH))
+        sinks.overwrite_partitions(alerts, alerts_path, [sinks.BATCH])
+        table.write(keyed, bid)
 
     return _start(totals.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, available_now)
 
 
 def read_beat_spikes(spark: SparkSession, path: str, threshold: int = 5) -> DataFrame:
-    return read_keyed_result(spark, f"{path}/counts", SPIKE_SCHEMA, ["beat", "window_start"]).filter(
+    return read_keyed_result(spark, f"{path}/counts", SPIKE_SCHEMA).filter(
         F.col("incidents") >= threshold
     )
 
@@ -228,16 +222,16 @@ def running_arrest_rate_by_type(stream: DataFrame, path: str, checkpoint: str,
         F.sum("delta").cast("long").alias("incidents"),
         F.sum(F.when(F.col("arrest"), F.col("delta")).otherwise(F.lit(0))).cast("long").alias("arrests"),
     )
-    table = _keyed_result(spark, path, RATE_SCHEMA, ["primary_type"])
+    table = _keyed_result(spark, path, RATE_SCHEMA)
 
     def upsert(df: DataFrame, bid: int) -> None:
-        table.merge(_with_key(df, ["primary_type"], bid), bid)
+        table.write(_with_key(df, ["primary_type"]), bid)
 
     return _start(totals.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, available_now)
 
 
 def read_arrest_rates(spark: SparkSession, path: str) -> DataFrame:
-    t = read_keyed_result(spark, path, RATE_SCHEMA, ["primary_type"]).filter("incidents > 0")
+    t = read_keyed_result(spark, path, RATE_SCHEMA).filter("incidents > 0")
     return t.select("primary_type", "incidents", "arrests",
                     percent_half_up(F.col("arrests"), F.col("incidents")).alias("arrest_percentage"))
 
@@ -265,21 +259,18 @@ def failed_run_alerts(log_lines: DataFrame, path: str, checkpoint: str, availabl
     """
     spark = log_lines.sparkSession
     changes = chosen_row_changes(log_lines, ["file_name", "line"], ["line_number"], ["line_number"], keep="min")
-    table = _keyed_result(spark, path, ALERT_SCHEMA, ["file_name", "line"])
+    table = _keyed_result(spark, path, ALERT_SCHEMA)
 
     def apply(df: DataFrame, bid: int) -> None:
         firsts = df.filter(F.col("delta") > 0).select("file_name", "line_number", "line")
         errors = runlog.parse_log_lines(firsts).filter(F.col("valid") & (F.col("level") == "ERROR"))
-        keyed = errors.withColumn("_key", F.to_json(F.struct("file_name", "line"))).withColumn(
-            "_batch", F.lit(bid).cast("long")
-        )
-        table.merge(keyed.select(*ALERT_SCHEMA.fieldNames(), "_key", "_batch"), bid)
+        table.write(_with_key(errors, ["file_name", "line"]), bid)
 
     return _start(changes.writeStream.foreachBatch(apply), checkpoint, available_now)
 
 
 def read_failed_run_alerts(spark: SparkSession, path: str) -> DataFrame:
-    return read_keyed_result(spark, path, ALERT_SCHEMA, ["file_name", "line"])
+    return read_keyed_result(spark, path, ALERT_SCHEMA)
 
 
 # -- landed extract files -------------------------------------------------------------

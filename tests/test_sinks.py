@@ -77,50 +77,40 @@ def test_partition_rewrite_touches_only_its_partitions(spark, scratch):
     assert got == [(1, "2020-01-01"), (7, "2020-01-02")]
 
 
-def test_keyed_merge_is_idempotent_and_resumable(spark, scratch):
+def test_newest_versions_win_and_replays_change_nothing(spark, scratch):
     older = {"updated_on": "03/16/2020 01:00:00 PM", "arrest": False}
     newer = {"updated_on": "03/18/2020 01:00:00 PM", "arrest": True}
-    batches = [
-        (1, feed(spark, newer, {"id": 2})),
-        (2, feed(spark, older, {"id": 3})),     # an older version arrives late
-        (3, feed(spark, {"id": 2, **newer})),
-    ]
+    batches = [feed(spark, newer, {"id": 2}), feed(spark, older, {"id": 3}), feed(spark, {"id": 2, **newer})]  # an older version arrives late
     table = etl.feed_table(spark, f"{scratch}/t", FEED_SCHEMA)
-    sinks.merge_batches(table, batches[:2])
-    assert table.merge(batches[1][1], 2) is False       # replaying a committed batch does nothing
-    resumed = etl.feed_table(spark, f"{scratch}/t", FEED_SCHEMA)
-    sinks.merge_batches(resumed, batches)               # a restart applies only batch 3
-    rows = {r["id"]: r for r in resumed.read().collect()}
+    assert table.read().count() == 0
+    for batch_id in (0, 1, 1, 2, 0):
+        table.write(batches[batch_id], batch_id)
+    rows = {r["id"]: r for r in etl.feed_table(spark, f"{scratch}/t", FEED_SCHEMA).read().collect()}
     assert sorted(rows) == [1, 2, 3]
     assert rows[1]["arrest"] is True and rows[2]["updated_on"] == newer["updated_on"]
-    assert resumed.committed() == [1, 2, 3]
 
 
-def test_keyed_merge_adds_only_its_batch_and_compacts(spark, scratch):
+def test_a_batch_rewrites_only_its_partition(spark, scratch):
     table = etl.feed_table(spark, f"{scratch}/t", FEED_SCHEMA)
-    table.merge(feed(spark, *[{"id": k} for k in range(50)]), 1)
-    before = {f: os.stat(f"{scratch}/t/batch-000000000001/{f}").st_mtime_ns for f in os.listdir(f"{scratch}/t/batch-000000000001")}
+    first = f"{scratch}/t/batch_id=1"
+    table.write(feed(spark, *[{"id": k} for k in range(50)]), 1)
+    before = {f: os.stat(f"{first}/{f}").st_mtime_ns for f in os.listdir(first)}
     newer = {"id": 7, "updated_on": "03/18/2025 01:00:00 PM", "block": "moved"}
-    table.merge(feed(spark, newer, newer), 2)
-    assert before == {f: os.stat(f"{scratch}/t/batch-000000000001/{f}").st_mtime_ns for f in os.listdir(f"{scratch}/t/batch-000000000001")}
-    assert spark.read.parquet(f"{scratch}/t/batch-000000000002").count() == 1
-    whole = sorted(table.read().collect())
-    table.compact()
-    os.rename(f"{scratch}/t/batch-000000000001", f"{scratch}/archived")     # what was compacted is not read again
-    assert sorted(table.read().collect()) == whole and len(whole) == 50
-    assert table.merge(feed(spark, {"id": 99}), 1) is False
-    table.merge(feed(spark, {"id": 99}), 3)
-    keys = spark.createDataFrame([(7,), (99,), (1000,)], "id long")
-    assert {r["id"]: r["block"] == "moved" for r in table.lookup(keys).collect()} == {7: True, 99: False}
+    table.write(feed(spark, newer, newer), 2)
+    assert before == {f: os.stat(f"{first}/{f}").st_mtime_ns for f in os.listdir(first)}
+    assert spark.read.parquet(f"{scratch}/t/batch_id=2").count() == 1
+    rows = {r["id"]: r["block"] for r in table.read().collect()}
+    assert len(rows) == 50 and [k for k in rows if rows[k] == "moved"] == [7]
 
 
 def test_interrupted_merge_is_done_again(spark, scratch):
     table = etl.feed_table(spark, f"{scratch}/t", FEED_SCHEMA)
     broken = feed(spark, {}).withColumn("id", F.raise_error(F.lit("lost")).cast("long"))
     with pytest.raises(Exception):
-        table.merge(broken, 1)
-    assert table.committed() == [] and table.read().count() == 0
-    assert table.merge(feed(spark, {}), 1) and table.read().count() == 1
+        table.write(broken, 1)
+    assert table.read().count() == 0
+    table.write(feed(spark, {}), 1)
+    assert table.read().count() == 1
 
 
 def test_load_append_and_overwrite(spark, scratch):

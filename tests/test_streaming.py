@@ -82,3 +82,13 @@ def test_dedup_with_repeat_horizon(spark, scratch):
     stream = jobs.feed_stream(spark, f"{scratch}/in/*", FEED_SCHEMA, files_per_batch=1)
     run(jobs.ingest_dedup(stream, f"{scratch}/sink", f"{scratch}/ck", repeat_horizon="30 days"))
     assert sorted(r["id"] for r in spark.read.schema(FEED_SCHEMA).parquet(f"{scratch}/sink").collect()) == [1, 2]
+
+
+def test_a_count_that_falls_and_rises_again_alerts_once(spark, scratch):
+    t = dt.datetime
+    elsewhere = {"id": 2, "beat": 999, "received_at": t(2020, 3, 15, 13, 50), "updated_on": "03/15/2020 01:40:00 PM"}
+    land(spark, f"{scratch}/in", [[{"id": 1}, {"id": 2}], [elsewhere], [{"id": 3}]])
+    stream = jobs.feed_stream(spark, f"{scratch}/in/*", FEED_SCHEMA, files_per_batch=1)
+    run(jobs.beat_spike_alerts(stream, f"{scratch}/spikes", f"{scratch}/ck", threshold=2))
+    assert spark.read.parquet(f"{scratch}/spikes/alerts").count() == 1
+    assert [r["incidents"] for r in jobs.read_beat_spikes(spark, f"{scratch}/spikes", 2).collect()] == [2]
