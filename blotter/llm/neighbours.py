@@ -50,17 +50,16 @@ class VantageTree:
             return (members,)
         return vantage, away[near].max(), away[~near].min(), self._build(members[near], rng), self._build(members[~near], rng)
 
-    def search(self, queries: np.ndarray, k: int, factor: float) -> tuple[np.ndarray, np.ndarray]:
-        """(distances, members) of the k nearest points of each query; a missing one is at infinity."""
+    def _away(self, queries: np.ndarray, members: np.ndarray) -> np.ndarray:
+        return np.sqrt(np.maximum(2 - 2 * (queries @ self.points[members].T), 0))
+
+    def reach(self, queries: np.ndarray, k: int, factor: float) -> np.ndarray:
+        """Distance of the k-th nearest point of each query; infinite where there are fewer."""
         best = np.full((len(queries), k), np.inf)
-        found = np.full((len(queries), k), -1)
 
         def compare(rows: np.ndarray, members: np.ndarray) -> None:
-            square = 2 - 2 * (queries[rows] @ self.points[members].T)
-            away = np.concatenate([best[rows], np.sqrt(np.maximum(square, 0))], axis=1)
-            whose = np.concatenate([found[rows], np.broadcast_to(members, (len(rows), len(members)))], axis=1)
-            first = np.argpartition(away, k - 1, axis=1)[:, :k]
-            best[rows], found[rows] = np.take_along_axis(away, first, 1), np.take_along_axis(whose, first, 1)
+            away = np.concatenate([best[rows], self._away(queries[rows], members)], axis=1)
+            best[rows] = np.partition(away, k - 1, axis=1)[:, :k]
 
         def home(node: tuple, rows: np.ndarray) -> None:
             """Compare each query with the leaf that it falls into; this sets its first radius."""
@@ -86,7 +85,20 @@ class VantageTree:
         leaf_of = np.zeros(len(queries), np.int64)
         home(self.root, np.arange(len(queries)))
         visit(self.root, np.arange(len(queries)))
-        return best, found
+        return best.max(axis=1)
+
+    def within(self, queries: np.ndarray, radius: np.ndarray, factor: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """(queries, members) of all points within each query's radius, a leaf at a time, those equally far included."""
+        waiting = [(self.root, np.arange(len(queries)))]
+        while waiting:
+            node, rows = waiting.pop()
+            if len(node) == 1:
+                whose, members = np.nonzero(self._away(queries[rows], node[0]) <= radius[rows, None] + ROUNDING)
+                yield rows[whose], node[0][members]
+            elif len(rows):
+                away = np.linalg.norm(queries[rows] - node[0], axis=1)
+                waiting.append((node[3], rows[away - node[1] <= factor * radius[rows] + ROUNDING]))
+                waiting.append((node[4], rows[node[2] - away <= factor * radius[rows] + ROUNDING]))
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -147,11 +159,17 @@ def _search(points: pd.DataFrame, asked: pd.DataFrame, k: int, factor: float) ->
         if there.empty:
             continue
         originals, wanted = np.stack(there["vector"].to_numpy()), np.stack(own["query"].to_numpy())
-        most = min(len(there), k + 1)
-        _, members = VantageTree(_unit(originals)).search(_unit(wanted), most, factor)
-        rows, places = np.nonzero(members >= 0)
-        members = members[rows, places]
-        out = pd.DataFrame({"query_id": own["query_id"].to_numpy()[rows], "id": there["ids"].to_numpy()[members], "score": cosines(wanted[rows], originals[members])}).explode("id")
+        tree, units, least = VantageTree(_unit(originals)), _unit(wanted), there["ids"].map(min).to_numpy()
+        rows, members, scores = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+        for more_rows, more in tree.within(units, tree.reach(units, min(len(there), k + 1), factor), factor):
+            # Of points equally near, those with the smallest ids stay.
+            scores = np.append(scores, cosines(wanted[more_rows], originals[more]))
+            rows, members = np.append(rows, more_rows), np.append(members, more)
+            order = np.lexsort((least[members], -scores, rows))
+            rows, members, scores = rows[order], members[order], scores[order]
+            kept = np.arange(len(rows)) - np.searchsorted(rows, rows) <= k
+            rows, members, scores = rows[kept], members[kept], scores[kept]
+        out = pd.DataFrame({"query_id": own["query_id"].to_numpy()[rows], "id": there["ids"].to_numpy()[members], "score": scores}).explode("id")
         yield out[out["id"] != out["query_id"]].astype({"id": "int64"})
 
 

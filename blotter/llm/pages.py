@@ -38,6 +38,8 @@ MARKS = frozenset(
     "disclaimer disqus footer login menu modal nav navbar navigation newsletter notice popup promo related search "
     "share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that turn a mark in a name into a statement about something else, as in with-sidebar.
+ABOUT = frozenset("with without no not has have hide hidden show below above after before".split())
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 "
     "h4 h5 h6 header hr html li main nav ol p pre section summary table tr ul".split()
@@ -60,15 +62,19 @@ NESTS = frozenset("ul ol menu dl table".split())
 SPACES = frozenset("br td th option wbr".split())
 
 _TAG = re.compile(r"<(?:!--.*?(?:-->|\Z)|[!?][^>]*(?:>|\Z)|(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*'|[\"'])*+)(?:>|\Z))", re.S)
-_MARKED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+_MARKED = re.compile(r"""(?<![\w:.-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
 
 @dataclass
 class Block:
-    """A run of text, the article that holds it (0: none) and the letters of it in links."""
+    """A run of text, the article that holds it (0: none) and the letters of it in links.
+
+    `marked` is the place of the tag whose class, id or role makes it boilerplate, 0 if none does.
+    """
 
     article: int
     boilerplate: bool
+    marked: int
     parts: list[str] = field(default_factory=list)
     linked: int = 0
 
@@ -77,13 +83,19 @@ class Block:
         return " ".join("".join(self.parts).split())
 
 
-def _is_boilerplate(name: str, attributes: str, in_article: bool) -> bool:
-    if name in BOILERPLATE or name == "header" and not in_article:
-        return True
+def _is_boilerplate(name: str, in_article: bool) -> bool:
+    return name in BOILERPLATE or name == "header" and not in_article
+
+
+def _is_marked(name: str, attributes: str) -> bool:
+    """Whether a class, id or role names the element itself as boilerplate."""
     if name in ("html", "body", "article", "main") or "=" not in attributes:
         return False
-    marks = {word for value in _MARKED.findall(attributes) for word in re.split(r"[^a-z]+", value.lower())}
-    return bool(marks & MARKS)
+    for given in " ".join(_MARKED.findall(attributes)).lower().split():
+        words = set(re.split(r"[^a-z]+", given))
+        if words & MARKS and not words & ABOUT:
+            return True
+    return False
 
 
 def _ends_unclosed(skipped: str, opened: list[str], name: str, closes: bool) -> bool:
@@ -98,12 +110,12 @@ def _ends_unclosed(skipped: str, opened: list[str], name: str, closes: bool) ->
     return name in starts and NESTS.isdisjoint(opened)
 
 
-def blocks_of(html: str) -> list[Block]:
-    """The page's blocks in order, without those that are blank."""
+def blocks_of(html: str, trusted: frozenset[int] = frozenset()) -> list[Block]:
+    """The page's blocks in order, without those that are blank. The marks of tags at trusted places don't count."""
     found: list[Block] = []
     article = articles = depth = links = 0
-    skipped, opened = "", []
-    block = Block(0, False)
+    skipped, opened, marked = "", [], 0
+    block = Block(0, False, 0)
     at = 0
 
     def say(text: str) -> None:
@@ -117,7 +129,7 @@ def blocks_of(html: str) -> list[Block]:
         nonlocal block
         if any(not part.isspace() for part in block.parts):
             found.append(block)
-        block = Block(article, bool(skipped))
+        block = Block(article, bool(skipped), marked if skipped else 0)
 
     while tag := _TAG.search(html, at):
         if skipped == "head" and html[at : tag.start()].strip():
@@ -149,8 +161,8 @@ def blocks_of(html: str) -> list[Block]:
                 continue
             elif not closes and (name == skipped or name in NESTS or name == "div"):
                 opened.append(name)
-        elif not closes and name not in VOID and _is_boilerplate(name, tag[3], article > 0):
-            skipped, opened = name, []
+        elif not closes and name not in VOID and ((always := _is_boilerplate(name, article > 0)) or at not in trusted and _is_marked(name, tag[3])):
+            skipped, opened, marked = name, [], 0 if always else at
             cut()
             continue
         elif name in ("article", "main"):
@@ -172,7 +184,7 @@ def blocks_of(html: str) -> list[Block]:
 def _first_pass(block: Block) -> bool | None:
     """True for main text, False for boilerplate, None if undecided."""
     text = block.text
-    if block.boilerplate or block.linked > LINK_SHARE * len(text):
+    if block.linked > LINK_SHARE * len(text):
         return False
     words = [word.strip(".,;:!?()\"'*#%&$") for word in text.lower().split()]
     if len(words) >= LONG_WORDS and sum(word in STOP_WORDS for word in words) >= STOP_SHARE * len(words):
@@ -180,29 +192,54 @@ def _first_pass(block: Block) -> bool | None:
     return None
 
 
+def _trusted_blocks(html: str) -> list[Block]:
+    """The page's blocks; an element that holds most of the unlinked text is no boilerplate, whatever its name."""
+    trusted: frozenset[int] = frozenset()
+    while True:
+        blocks = [block for block in blocks_of(html, trusted) if block.text]
+        sizes: dict[int, int] = {}
+        for block in blocks:
+            if block.marked or not block.boilerplate:
+                sizes[block.marked] = sizes.get(block.marked, 0) + len(block.text) - block.linked
+        most = max(sizes, key=sizes.__getitem__, default=0)
+        if not most or 2 * sizes[most] <= sum(sizes.values()):
+            return blocks
+        trusted |= {most}
+
+
 def main_text(html: str | None) -> str:
     """Main text, blocks parted by an empty line; empty for a null or blank page.
 
     If the page marks an article, only blocks in it can be main text.
-    Undecided blocks look for neighbours within their own article, or
-    outside all, and past boilerplate containers; with none decided, they stay.
+    Undecided blocks look for the nearest decided neighbours within their own article, or
+    outside all, and past boilerplate containers. In an article they go only between boilerplate
+    on both sides. Where no block is surely main text, as in a language without listed
+    stop words, they stay.
     """
-    blocks = [block for block in blocks_of(html or "") if block.text]
+    blocks = _trusted_blocks(html or "")
     if any(block.article and not block.boilerplate for block in blocks):
         blocks = [block for block in blocks if block.article]
     blocks = [block for block in blocks if not block.boilerplate]
     labels = [_first_pass(block) for block in blocks]
-    nearest: list[tuple[float, bool]] = [(float("inf"), True)] * len(blocks)
+    if True not in labels:
+        return "\n\n".join(block.text for block, label in zip(blocks, labels) if label is None)
+    sides: list[list[tuple[float, bool]]] = [[] for _ in blocks]
     for order in (range(len(blocks)), range(len(blocks) - 1, -1, -1)):
         last: tuple[int, int, bool] | None = None
         for k in order:
             if labels[k] is not None:
                 last = (k, blocks[k].article, labels[k])
             if last and last[1] == blocks[k].article:
-                away = abs(k - last[0])
-                if away < nearest[k][0] or away == nearest[k][0] and last[2]:
-                    nearest[k] = (away, last[2])
-    return "\n\n".join(block.text for block, (_, keep) in zip(blocks, nearest) if keep)
+                sides[k].append((abs(k - last[0]), last[2]))
+
+    def stays(k: int) -> bool:
+        if labels[k] is not None:
+            return labels[k]
+        if blocks[k].article:
+            return len(sides[k]) < 2 or any(keep for _, keep in sides[k])
+        return min(sides[k], key=lambda side: (side[0], not side[1]), default=(0, True))[1]
+
+    return "\n\n".join(block.text for k, block in enumerate(blocks) if stays(k))
 
 
 def extract_text(html: Column) -> Column:

@@ -8,6 +8,10 @@ from pyspark.sql import DataFrame
 
 from blotter.session import work_dir
 
+#: Rows reach Python in batches of about so many bytes; Spark's own limit lets two tasks fill some hundred MB outside the heap.
+BATCH_BYTES = 8 << 20
+_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def stored(rows: DataFrame) -> DataFrame:
     """Write the rows once as Parquet under the checkpoint folder and read them back.
@@ -15,5 +19,11 @@ def stored(rows: DataFrame) -> DataFrame:
     What follows neither computes them again nor loses them with an executor.
     """
     path = f"{work_dir(rows.sparkSession)}/table-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    settings = rows.sparkSession.conf
+    before = settings.get(_LIMIT)
+    settings.set(_LIMIT, str(BATCH_BYTES))
+    try:
+        rows.write.parquet(path)
+    finally:
+        settings.set(_LIMIT, before)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

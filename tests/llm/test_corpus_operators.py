@@ -207,3 +207,39 @@ def test_quality_is_learned_and_good_rows_stay_whole(spark):
     assert kept.columns == docs.columns
     assert {r["doc_id"] for r in kept.filter("doc_id is not null").collect()} == set(range(1, 300, 2))
     assert good_documents(docs, docs.select("doc_id", F.lit(1).alias("quality")).limit(0)).count() == 301
+
+
+RUNNING = "The tea is in the pot and it is hot for us to drink."
+
+
+@pytest.mark.parametrize("page, text", [
+    (f'<div class="content with-sidebar"><p>{RUNNING}</p></div>', RUNNING),
+    (f'<div class="no-sidebar"><p>{RUNNING}</p></div>', RUNNING),
+    (f'<div data-id="share"><p>{RUNNING}</p></div>', RUNNING),
+    (f'<div id="widget"><p>{RUNNING}</p></div><div class="ad">Buy now</div>', RUNNING),
+    (f'<p>{RUNNING}</p><div class="site-sidebar"><p>It is in the shop for all of us.</p></div>', RUNNING),
+    ('<article><h1>Herbata</h1><p>Herbata jest gorąca i czeka na nas w czajniku.</p><p><a href="/b">Czytaj dalej</a></p></article>', "Herbata\n\nHerbata jest gorąca i czeka na nas w czajniku."),
+    ('<h1>茶</h1><p>茶壶里的茶很热。</p><p><a href="/b">更多</a></p>', "茶\n\n茶壶里的茶很热。"),
+    (f'<article><p>{RUNNING}</p><p><a href="/b">See the other page</a></p><h2>Milk</h2><p>Cold.</p></article>', f"{RUNNING}\n\nMilk\n\nCold."),
+])
+def test_main_text_keeps_articles_whatever_their_markup(page, text):
+    assert main_text(f"<html><body><nav><a href='/'>Home</a></nav>{page}</body></html>") == text
+
+
+def test_equally_near_vectors_are_taken_by_id(spark):
+    rows = [(100, [1.0] + [0.0] * 600)] + [(k, [1.0] + [float(k == j) for j in range(1, 601)]) for k in range(1, 600) if k != 100]
+    vectors = usable_vectors(spark.createDataFrame(rows, "k long, v array<double>"), "k", "v")
+    assert [r["id"] for r in nearest_vectors(vectors, vectors.filter("id = 100"), 5).orderBy("rank").collect()] == [1, 2, 3, 4, 5]
+
+
+def test_whole_passages_are_found_among_documents_with_their_lines(spark):
+    """Each line of a passage also stands alone in a document before its source and in one after."""
+    texts, places = [], []
+    for _ in range(10):
+        lines = [prose(20) for _ in range(3)]
+        whole = sum(lines, [])
+        alone = [[*prose(30), *line, *prose(30)] for line in lines]
+        texts += [*alone, [*prose(30), *whole, *prose(30)], *([*prose(30), *line, *prose(30)] for line in lines), [*prose(30), *whole, *prose(30)]]
+        places.append(len(texts) - 1)
+    found = repeats_of(spark, *texts)
+    assert all(covered(found, doc) >= {*range(30, 90)} for doc in places)
