@@ -20,18 +20,29 @@ from pyspark.sql import functions as F
 from blotter.sources import extracts
 
 
-def read_raw_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+def read_raw_csv(spark: SparkSession, path: str, multiline: bool = False, strict: bool = True) -> DataFrame:
     """All columns of the CSV files as text, named by the header. Quoted
     fields may hold commas and doubled quotes; ``multiline`` allows line
-    breaks inside quotes but makes each file one task."""
-    return (
+    breaks inside quotes but makes each file one task.
+
+    Fields that a row lacks are null. With ``strict``, a row with more fields than the
+    header fails the query; otherwise the surplus is dropped."""
+    reader = (
         spark.read.option("header", "true")
         .option("escape", '"')
         .option("multiLine", "true" if multiline else "false")
         .option("enforceSchema", "false")
         .option("mode", "PERMISSIVE")
-        .csv(path)
     )
+    raw = reader.csv(path)
+    if not strict:
+        return raw
+    # Spark keeps the text of rows with another number of fields; one more column tells which have too many.
+    kept = reader.schema(raw.schema.add("_corrupt_record", "string")).csv(path)
+    fields = F.from_csv("_corrupt_record", ", ".join(f"f{k} string" for k in range(len(raw.columns) + 1)), {"escape": '"', "nullValue": "\u0001"})
+    surplus = F.col("_corrupt_record").isNotNull() & fields[f"f{len(raw.columns)}"].isNotNull()
+    failure = F.raise_error(F.concat(F.lit("row with too many fields: "), F.col("_corrupt_record"))).cast("boolean")
+    return kept.filter(F.when(surplus, failure).otherwise(F.lit(True))).select(*(f"`{name}`" for name in raw.columns))
 
 
 def missing_header_columns(raw: DataFrame, required=extracts.REQUIRED_HEADER) -> list[str]:
@@ -63,7 +74,7 @@ def type_incident_columns(raw: DataFrame, strict: bool = True) -> DataFrame:
 def read_incident_csv(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
     """Typed incident rows of CSV files sharing one header layout; raises when
     a required column is missing from the header."""
-    raw = read_raw_csv(spark, path)
+    raw = read_raw_csv(spark, path, strict=strict)
     missing = missing_header_columns(raw)
     if missing:
         raise ValueError(f"CSV header lacks required columns: {missing}")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.rates import percent_half_up
 from blotter.operators.rules import case_number_format_issues
+from blotter.sources import csv_files
 from blotter.sources.extracts import split_fields, strip_cr, typed_value
 
 
@@ -38,3 +39,15 @@ def test_percentages_are_exact_in_large_groups(spark):
 def test_a_case_number_ends_with_its_digits(spark):
     rows = spark.createDataFrame([(1, "AB123456"), (2, "AB123456\n")], "id long, case_number string")
     assert [r["id"] for r in case_number_format_issues(rows).collect()] == [2]
+
+
+def test_rows_with_too_many_fields_fail_the_strict_read(spark, scratch):
+    with open(f"{scratch}/rows.csv", "w") as file:
+        file.write('ID,Name\n1,"A, ""a"""\n2\n3,\n')
+    assert [tuple(r) for r in csv_files.read_raw_csv(spark, f"{scratch}/rows.csv").collect()] == [("1", 'A, "a"'), ("2", None), ("3", None)]
+    for surplus in ("2,B,extra", "2,B,"):
+        with open(f"{scratch}/rows.csv", "a") as file:
+            file.write(f"{surplus}\n")
+        with pytest.raises(Exception, match="too many fields"):
+            csv_files.read_raw_csv(spark, f"{scratch}/rows.csv").collect()
+    assert csv_files.read_raw_csv(spark, f"{scratch}/rows.csv", strict=False).count() == 5
