@@ -15,9 +15,9 @@ def key_bitmap(keys: DataFrame, key: Column) -> np.ndarray:
     place = F.pmod(key, F.lit(BITS))
     words = keys.filter(key.isNotNull()).groupBy(F.floor(place / 64).alias("word")).agg(
         F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(place, F.lit(64)).cast("int"))).alias("bits")
-    ).toPandas()
+    ).toArrow()
     bitmap = np.zeros(BITS // 64, np.int64)
-    bitmap[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
     return bitmap.view(np.uint64)
 
 

@@ -149,7 +149,10 @@ def quality_model(docs: DataFrame, labels: DataFrame) -> tuple[RuleModel, DataFr
     key = F.col("kept.doc_id")
     known = labels.filter(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("label"), F.max("quality").alias("_most")).filter("label = _most").drop("_most")
     examples = measured.filter(~is_held_out(key)).select(key.alias("doc_id"), *STATISTICS).join(known, "doc_id").dropDuplicates(["doc_id"])
-    return fit_rules(stored(examples.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS))), measured
+    examples = stored(examples.withColumn("_draw", F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40))))
+    # A few more rows than needed pass the threshold, so that little is sorted to cut them to the exact number.
+    some = examples.filter(F.col("_draw") <= int((1 << 40) * 1.1 * TRAINING_ROWS / max(examples.count(), 1)))
+    return fit_rules(stored(some.orderBy("_draw", "doc_id").limit(TRAINING_ROWS).drop("_draw"))), measured
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
