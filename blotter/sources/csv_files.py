@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from blotter.sources import extracts
 
@@ -38,11 +39,12 @@ def read_raw_csv(spark: SparkSession, path: str, multiline: bool = False, strict
     if not strict:
         return raw
     # Spark keeps the text of rows with another number of fields; one more column tells which have too many.
-    kept = reader.schema(raw.schema.add("_corrupt_record", "string")).csv(path)
-    fields = F.from_csv("_corrupt_record", ", ".join(f"f{k} string" for k in range(len(raw.columns) + 1)), {"escape": '"', "nullValue": "\u0001"})
-    surplus = F.col("_corrupt_record").isNotNull() & fields[f"f{len(raw.columns)}"].isNotNull()
+    names = raw.columns
+    kept = reader.schema(T.StructType([*raw.schema.fields, T.StructField("_corrupt_record", T.StringType())])).csv(path)
+    fields = F.from_csv("_corrupt_record", ", ".join(f"f{k} string" for k in range(len(names) + 1)), {"escape": '"', "nullValue": "\u0001"})
+    surplus = F.col("_corrupt_record").isNotNull() & fields[f"f{len(names)}"].isNotNull()
     failure = F.raise_error(F.concat(F.lit("row with too many fields: "), F.col("_corrupt_record"))).cast("boolean")
-    return kept.filter(F.when(surplus, failure).otherwise(F.lit(True))).select(*(f"`{name}`" for name in raw.columns))
+    return kept.filter(F.when(surplus, failure).otherwise(F.lit(True))).select(*(f"`{name}`" for name in names))
 
 
 def missing_header_columns(raw: DataFrame, required=extracts.REQUIRED_HEADER) -> list[str]:

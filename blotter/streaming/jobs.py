@@ -185,7 +185,8 @@ def beat_spike_alerts(stream: DataFrame, path: str, checkpoint: str, threshold:
         keyed = _with_key(df, group)
         reached = keyed.filter(F.col("incidents") >= threshold)
         if storage.exists(spark, alerts_path):
-            earlier = spark.read.parquet(alerts_path).filter(F.col(sinks.BATCH) < bid)
+            alerted = T.StructType([*SPIKE_SCHEMA.fields, T.StructField(sinks.BATCH, T.LongType())])
+            earlier = sinks.read_partitioned(spark, alerts_path, alerted).filter(F.col(sinks.BATCH) < bid)
             reached = reached.join(_with_key(earlier, group).select("_key"), "_key", "left_anti")
         alerts = reached.select(*group, "incidents", F.lit(bid).cast("long").alias(sinks.BATCH))
         sinks.overwrite_partitions(alerts, alerts_path, [sinks.BATCH])
