@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.text import type_key
 from blotter.functions.timefmt import days_between, hours_between, parse_feed_time, wall_clock
-from blotter.sources.feed import current_incidents
+from blotter.sources.feed import current_incidents, latest_per_key
 
 
 def state_as_of(feed: DataFrame, as_of: dt.datetime) -> DataFrame:
@@ -25,6 +25,19 @@ def state_as_of(feed: DataFrame, as_of: dt.datetime) -> DataFrame:
     return current_incidents(known)
 
 
+def version_spans(feed: DataFrame) -> DataFrame:
+    """Every version that was ever the newest one known, with ``valid_to``, the
+    arrival of the first version updated later (null for the current one).
+
+    A version overtaken before it arrived, or as it did, has no span. The
+    window runs over the distinct versions of one id.
+    """
+    versions = latest_per_key(feed, ["id", "updated_on"], F.col("received_at"), feed.columns)
+    newer = Window.partitionBy("id").orderBy(F.desc(parse_feed_time("updated_on"))).rowsBetween(Window.unboundedPreceding, -1)
+    spans = versions.select("*", F.min("received_at").over(newer).alias("valid_to"))
+    return spans.filter(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("received_at")))
+
+
 def daily_change_set(feed: DataFrame) -> DataFrame:
     """Per delivery day, the ids that got a new or updated version.
 

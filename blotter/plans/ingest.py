@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blotter.operators import runs
-from blotter.plans import storage
+from blotter.plans import sinks, storage
 from blotter.sources import extracts, runlog, tables
 
 
@@ -28,6 +31,29 @@ def load_extracts(lines: DataFrame, typed_path: str, quarantine_path: str) -> tu
     return spark.read.parquet(typed_path), spark.read.parquet(quarantine_path)
 
 
+def load_checked_extracts(lines: DataFrame, target: str, first: dt.datetime = dt.datetime(2001, 1, 1), last: dt.datetime = dt.datetime(2026, 12, 31)) -> DataFrame:
+    """Load the landed files that pass every check as a whole into one typed
+    table and return the outcome of each file looked at.
+
+    The table has a partition for each file, which appears only when complete,
+    so files in it are set aside first and a rerun after a stop loads the rest.
+    Refused files are checked again next time.
+    """
+    spark = lines.sparkSession
+    run = storage.fresh_dir(spark, "extract_gate")
+    if storage.exists(spark, target):
+        done = sinks.read_partitioned(spark, target, "id long, file_name string").select("file_name").distinct()
+        lines = lines.join(done, "file_name", "left_anti")
+    storage.publish(extracts.lenient_extract_rows(lines), f"{run}/rows")
+    rows = spark.read.parquet(f"{run}/rows")
+    storage.publish(extracts.extract_file_gate(lines, rows, first, last), f"{run}/outcomes")
+    outcomes = spark.read.parquet(f"{run}/outcomes")
+    passed = outcomes.filter(F.col("outcome") == "loaded").select("file_name")
+    sinks.overwrite_partitions(rows.drop("too_wide").join(passed, "file_name", "left_semi"), target, ["file_name"])
+    storage.remove_own(spark, f"{run}/rows")
+    return outcomes
+
+
 def load_log(lines: DataFrame, records_path: str, rejected_path: str) -> tuple[DataFrame, DataFrame]:
     """Parse run-log lines and write valid records and rejected lines."""
     spark = lines.sparkSession
@@ -43,6 +69,12 @@ def csv_extract_ingest(spark: SparkSession, root: str) -> DataFrame:
     return typed
 
 
+def extract_gate_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load the landed extracts that pass as a whole into a fresh table; one
+    row per file with its outcome."""
+    return load_checked_extracts(tables.extract_lines(spark, root), f"{storage.fresh_dir(spark, 'checked_extracts')}/incidents")
+
+
 def csv_extract_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Lines of the landed extracts that cannot be typed, with the reason."""
     return extracts.quarantined_extract_lines(extracts.parse_extract_lines(tables.extract_lines(spark, root)))

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators import cleaning, features, quality, summaries
+from blotter.operators import arrivals, cleaning, features, quality, summaries
 from blotter.sources import feed, tables
 from blotter.sources.feed import current_incidents, loaded_rows, with_event_time
 
@@ -487,3 +487,34 @@ def version_changes_by_received_day(spark: SparkSession, root: str) -> DataFrame
     from blotter.operators import versions
 
     return versions.version_changes_by_received_day(tables.incidents(spark, root))
+
+
+def arrest_rate_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """Each year's arrest rate as known at the end of every month, with its
+    change from the month before."""
+    return arrivals.arrest_rate_restatements(tables.incidents(spark, root))
+
+
+def feed_drift_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """How far each month's category values depart from the year before."""
+    return arrivals.feed_drift_by_month(tables.incidents(spark, root))
+
+
+def monthly_count_nowcast(spark: SparkSession, root: str) -> DataFrame:
+    """Incidents of each month so far, and expected once late reports are in."""
+    return arrivals.monthly_count_nowcast(tables.incidents(spark, root))
+
+
+def incident_beat_reassignment(spark: SparkSession, root: str) -> DataFrame:
+    """Current incidents nearer to another beat of the same district."""
+    from blotter.operators import spatial
+
+    cur = _current(spark, root, ["beat", "latitude", "longitude"])
+    return spatial.beat_reassignments(cur, tables.police_beats(spark, root))
+
+
+def missing_location_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Missing coordinates of current incidents, taken from their block."""
+    from blotter.operators import spatial
+
+    return spatial.missing_location_repair(_current(spark, root, ["block", "latitude", "longitude", "x_coordinate", "y_coordinate"]))

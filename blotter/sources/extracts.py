@@ -10,10 +10,14 @@ expressions plus one join of data lines to their file's header.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.timefmt import parse_feed_time_lenient
+from blotter.functions.categories import ACCEPTED_PRIMARY_TYPES
+from blotter.functions.geo import LAT_MAX, LAT_MIN, LON_ABS_MAX, LON_ABS_MIN
+from blotter.functions.timefmt import parse_feed_time_lenient, wall_clock
 
 # Header names of a full extract, in the order a complete extract has them,
 # with the column each binds to and its type.
@@ -127,6 +131,15 @@ def typed_value(v: Column, kind: str) -> Column:
     return v.try_cast(kind)
 
 
+def _split_lines(lines: DataFrame) -> DataFrame:
+    """Every data line with its fields and the header of its file."""
+    h = headers(lines).select("file_name", "header")
+    data = lines.filter(F.col("line_number") > 1).join(h, "file_name", "left")
+    text = strip_cr(F.col("line"))
+    data = data.select("file_name", "line_number", "line", "header", text.alias("_text"))
+    return data.select("*", split_fields(F.col("_text")).alias("_fields"))
+
+
 def parse_extract_lines(lines: DataFrame) -> DataFrame:
     """Every data line with its typed columns and ``reason`` (null when the
     line is loadable): 'missing_column', 'blank', 'field_count' or
@@ -135,11 +148,7 @@ def parse_extract_lines(lines: DataFrame) -> DataFrame:
     Fields, raw values and typed values are computed in successive
     projections, so each expression is evaluated once per line.
     """
-    h = headers(lines).select("file_name", "header")
-    data = lines.filter(F.col("line_number") > 1).join(h, "file_name", "left")
-    text = strip_cr(F.col("line"))
-    data = data.select("file_name", "line_number", "line", "header", text.alias("_text"))
-    data = data.select("*", split_fields(F.col("_text")).alias("_fields"))
+    data = _split_lines(lines)
     fields, header = F.col("_fields"), F.col("header")
     has_all = F.forall(F.array(*[F.lit(n) for n in REQUIRED_HEADER]), lambda n: F.array_contains(header, n))
     raw = data.select(
@@ -184,3 +193,47 @@ def extract_file_summary(parsed: DataFrame) -> DataFrame:
         F.count_if(r.isNull()).cast("long").alias("typed_rows"),
         *[F.count_if(r == k).cast("long").alias(k) for k in ("missing_column", "blank", "field_count", "bad_value")],
     )
+
+
+def lenient_extract_rows(lines: DataFrame) -> DataFrame:
+    """Every data line that isn't empty, typed as far as it goes: missing and
+    invalid values are null. ``too_wide`` marks more fields than headings."""
+    data = _split_lines(lines).filter(F.col("_text") != "")
+    fields, header = F.col("_fields"), F.col("header")
+    raw = data.select("file_name", "line_number", (F.size(fields) > F.size(header)).alias("too_wide"),
+                      *[_value(fields, header, name).alias(column) for name, column, _ in EXTRACT_COLUMNS])
+    return raw.select("file_name", "line_number", "too_wide", *[typed_value(F.col(column), kind).alias(column) for _, column, kind in EXTRACT_COLUMNS])
+
+
+def extract_file_gate(lines: DataFrame, rows: DataFrame, first: dt.datetime, last: dt.datetime, box_percent: int = 1, null_percent: int = 5) -> DataFrame:
+    """Per landed file: its rows and the checks it failed as a whole.
+
+    ``rows`` are the file's lines as ``lenient_extract_rows`` gives them. Event
+    times must lie between ``first`` and ``last``; ``box_percent`` and
+    ``null_percent`` of the rows outside the city box, or without a value in one
+    column, are too many. A file without rows fails for its missing values.
+    """
+    count, lat, lon = F.count(F.lit(1)), F.col("latitude"), F.abs("longitude")
+    outside = F.count_if((lat < LAT_MIN) | (lat > LAT_MAX)) + F.count_if((lon < LON_ABS_MIN) | (lon > LON_ABS_MAX))
+    required = {name: column for name, column, _ in EXTRACT_COLUMNS if name in REQUIRED_HEADER}
+    checks = rows.groupBy("file_name").agg(
+        count.alias("rows"),
+        (outside * 100 >= count * box_percent).alias("box_rate"),
+        (F.count_if((F.col("date") < wall_clock(first)) | (F.col("date") > wall_clock(last))) > 0).alias("date_range"),
+        F.array(*[F.when(F.count_if(F.col(column).isNull()) * 100 >= count * null_percent, F.lit(name)) for name, column in required.items()]).alias("sparse"),
+        (F.count_if("too_wide") > 0).alias("row_width"),
+        (F.count_if(~F.col("primary_type").isin(*ACCEPTED_PRIMARY_TYPES)) > 0).alias("type_values"),
+    )
+    files = lines.select("file_name").distinct().join(headers(lines), "file_name", "left").join(checks, "file_name", "left")
+    header = F.coalesce("header", F.array().cast("array<string>"))
+    failed = {
+        "box_rate": F.col("box_rate"),
+        "date_range": F.col("date_range"),
+        "null_rate": F.col("rows").isNull() | F.arrays_overlap(F.array_compact("sparse"), header),
+        "required_columns": F.size(F.array_except(F.array(*[F.lit(name) for name in REQUIRED_HEADER]), header)) > 0,
+        "row_width": F.col("row_width"),
+        "type_values": F.col("type_values"),
+    }
+    names = F.array_compact(F.array(*[F.when(test, F.lit(name)) for name, test in failed.items()]))
+    return files.select("file_name", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"), names.alias("failed_checks")).select(
+        "file_name", F.when(F.size("failed_checks") == 0, "loaded").otherwise("refused").alias("outcome"), "rows", "failed_checks")

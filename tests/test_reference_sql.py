@@ -6,9 +6,9 @@ from __future__ import annotations
 import pytest
 from oracle import SQL_DIR, compare, data_root
 
-from blotter.plans import etl, ingest, reports
+from blotter.plans import etl, increments, ingest, reports
 
-MODULES = (reports, ingest, etl)
+MODULES = (reports, ingest, etl, increments)
 # Reference SQL that describes a helper view or an exact target of an
 # approximate query rather than a query of its own.
 NOT_QUERIES = {"fact_rows", "distinct_blocks_by_district"}
