@@ -18,19 +18,22 @@ FIXED_HEADERS = (
 )
 
 
+#: The parts of an address: host, port, path and query. Any character may stand in a path, since crawled links are often not escaped.
+_ADDRESS = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:]*)(?::(\d*))?([^?#]*)(?:\?([^#]*))?"
+
+
 def canonical_url(url: Column) -> Column:
     """One form for the spellings of an address.
 
     Drops the scheme, user, "www.", default port, fragment and a last slash,
     lowers the host and sorts the parameters. What is no URL stays as it is.
     """
-    host = F.regexp_replace(F.lower(F.try_parse_url(url, F.lit("HOST"))), r"^www\.", "")
-    port = F.regexp_extract(F.try_parse_url(url, F.lit("AUTHORITY")), r":(\d+)$", 1)
-    path = F.regexp_replace(F.coalesce(F.try_parse_url(url, F.lit("PATH")), F.lit("")), "/+$", "")
-    query = F.array_join(F.array_sort(F.split(F.try_parse_url(url, F.lit("QUERY")), "&")), "&")
-    return F.when(host.isNull(), F.trim(url)).otherwise(F.concat(
-        host, F.when(port.isin("", "80", "443") | port.isNull(), "").otherwise(F.concat(F.lit(":"), port)), path,
-        F.when(query.isNull() | (query == ""), "").otherwise(F.concat(F.lit("?"), query)),
+    address = F.trim(url)
+    host, port, path, query = [F.regexp_extract(address, _ADDRESS, part) for part in (1, 2, 3, 4)]
+    parameters = F.array_join(F.array_sort(F.split(query, "&")), "&")
+    return F.when(host == "", address).otherwise(F.concat(
+        F.regexp_replace(F.lower(host), r"^www\.", ""), F.when(port.isin("", "80", "443"), "").otherwise(F.concat(F.lit(":"), port)),
+        F.regexp_replace(path, "/+$", ""), F.when(query == "", "").otherwise(F.concat(F.lit("?"), parameters)),
     ))
 
 
@@ -71,18 +74,21 @@ def resolve_revisits(captures: DataFrame, span_seconds: int = 86_400) -> DataFra
         "record_id", canonical_url(F.col("url")).alias("url_key"), "captured_at", "kind", "status", "digest",
         _entries(F.col("headers")).alias("headers"), F.unix_micros(F.col("captured_at").cast("timestamp")).alias("_at"),
     ).withColumn("_span", F.floor(F.col("_at") / (span_seconds * 1_000_000)))
-    full = (F.col("kind") == "response") & (F.col("status") == 200) & F.col("url_key").isNotNull() & F.col("_at").isNotNull()
-    rows = rows.withColumn("_full", F.when(full, F.struct("_at", "record_id", "digest", "headers")))
+    # Rows without a URL or a time would all meet under one key; they stay out of the search.
+    placed, revisited = F.col("url_key").isNotNull() & F.col("_at").isNotNull(), F.col("kind") == "revisit"
+    full = (F.col("kind") == "response") & (F.col("status") == 200)
+    rows = rows.withColumn("_full", F.when(full & placed, F.struct("_at", "record_id", "digest", "headers")))
+    lost, rows = rows.filter(revisited & ~placed), rows.filter(placed)
 
     spans = rows.filter(full).groupBy("url_key", "_span").agg(F.max("_full").alias("_last"))
-    wanted = rows.filter(F.col("kind") == "revisit").select("url_key", "_span").distinct()
+    wanted = rows.filter(revisited).select("url_key", "_span").distinct()
     before = Window.partitionBy("url_key").orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
     earlier = wanted.join(spans, ["url_key", "_span"], "full").withColumn("_earlier", F.last("_last", ignorenulls=True).over(before)).drop("_last")
 
     within = Window.partitionBy("url_key", "_span").orderBy("_at").rangeBetween(Window.unboundedPreceding, -1)
-    found = rows.withColumn("_near", F.max("_full").over(within)).filter(F.col("kind") == "revisit").join(earlier, ["url_key", "_span"], "left")
-    response, revisit = F.coalesce("_near", "_earlier"), F.struct("digest", "headers")
-    found = found.withColumn("_response", F.when(F.col("url_key").isNotNull() & F.col("_at").isNotNull(), response)).withColumn("_same", _same(revisit, F.col("_response")))
+    found = rows.withColumn("_near", F.max("_full").over(within)).filter(revisited).join(earlier, ["url_key", "_span"], "left")
+    found = found.withColumn("_response", F.coalesce("_near", "_earlier")).drop("_near", "_earlier").unionByName(lost.withColumn("_response", F.col("_full")))
+    found = found.withColumn("_same", _same(F.struct("digest", "headers"), F.col("_response")))
     outcome = F.when(F.col("_response").isNull(), "missing").when(F.col("_same").isNull(), "unchecked").when(F.col("_same"), "resolved").otherwise("changed")
 
     news = F.filter("headers", lambda e: ~e["key"].isin(*FIXED_HEADERS))

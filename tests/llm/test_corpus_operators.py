@@ -20,7 +20,7 @@ from blotter.llm.packing import best_two_fit, encoder, pack_documents, token_ids
 from blotter.llm.pages import main_text
 from blotter.llm.passages import PASSAGE, find_repeats, without_repeats
 from blotter.llm.quality import good_documents
-from blotter.llm.revisits import resolve_revisits
+from blotter.llm.revisits import canonical_url, resolve_revisits
 from blotter.llm.sharding import shard_of, topology, with_slots
 
 _random = random.Random(5)
@@ -243,3 +243,26 @@ def test_whole_passages_are_found_among_documents_with_their_lines(spark):
         places.append(len(texts) - 1)
     found = repeats_of(spark, *texts)
     assert all(covered(found, doc) >= {*range(30, 90)} for doc in places)
+
+
+@pytest.mark.parametrize(("url", "key"), [
+    ("http://www.x.org/a|b#top", "x.org/a|b"),
+    ("https://user@X.org:443/a b/?z=1&a=[2]", "x.org/a b?a=[2]&z=1"),
+    ("http://my_host.org:8080", "my_host.org:8080"),
+    ("//[::1]:80/a%zz", "[::1]/a%zz"),
+    (" no address ", "no address"),
+    ("", ""),
+    (None, None),
+])
+def test_addresses_have_one_form(spark, url, key):
+    row = spark.createDataFrame([(url,)], "url string").select(canonical_url(F.col("url")))
+    assert row.first()[0] == key
+
+
+def test_revisits_without_address_or_time_are_missing(spark):
+    now = dt.datetime(2024, 1, 1)
+    rows = [(n, url, at, kind, 200, {}, "d") for n, (url, at, kind) in enumerate([
+        (None, now, "response"), (None, now, "revisit"), ("http://x.org", None, "response"), ("http://x.org", None, "revisit"), ("http://x.org", now, "revisit")])]
+    captures = spark.createDataFrame(rows, "record_id long, url string, captured_at timestamp, kind string, status int, headers map<string,string>, digest string")
+    got = {r["record_id"]: (r["outcome"], r["response_id"]) for r in resolve_revisits(captures).collect()}
+    assert got == {n: ("missing", None) for n in (1, 3, 4)}
