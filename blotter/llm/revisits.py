@@ -70,15 +70,15 @@ def resolve_revisits(captures: DataFrame, span_seconds: int = 86_400) -> DataFra
     A URL's history is searched in spans of time. Each span passes on only its
     latest response, so a URL with very many captures is spread over its spans.
     """
-    rows = captures.select(
+    # Rows without a URL or a time would all meet under one key; they stay out of the search.
+    placed, revisited = F.col("url").isNotNull() & F.col("captured_at").isNotNull(), F.col("kind") == "revisit"
+    rows, lost = [captures.filter(part).select(
         "record_id", canonical_url(F.col("url")).alias("url_key"), "captured_at", "kind", "status", "digest",
         _entries(F.col("headers")).alias("headers"), F.unix_micros(F.col("captured_at").cast("timestamp")).alias("_at"),
-    ).withColumn("_span", F.floor(F.col("_at") / (span_seconds * 1_000_000)))
-    # Rows without a URL or a time would all meet under one key; they stay out of the search.
-    placed, revisited = F.col("url_key").isNotNull() & F.col("_at").isNotNull(), F.col("kind") == "revisit"
+    ).withColumn("_span", F.floor(F.col("_at") / (span_seconds * 1_000_000))) for part in (placed, revisited & ~placed)]
     full = (F.col("kind") == "response") & (F.col("status") == 200)
-    rows = rows.withColumn("_full", F.when(full & placed, F.struct("_at", "record_id", "digest", "headers")))
-    lost, rows = rows.filter(revisited & ~placed), rows.filter(placed)
+    response = F.when(full, F.struct("_at", "record_id", "digest", "headers"))
+    rows, lost = rows.withColumn("_full", response), lost.withColumn("_response", response)
 
     spans = rows.filter(full).groupBy("url_key", "_span").agg(F.max("_full").alias("_last"))
     wanted = rows.filter(revisited).select("url_key", "_span").distinct()
@@ -87,7 +87,7 @@ def resolve_revisits(captures: DataFrame, span_seconds: int = 86_400) -> DataFra
 
     within = Window.partitionBy("url_key", "_span").orderBy("_at").rangeBetween(Window.unboundedPreceding, -1)
     found = rows.withColumn("_near", F.max("_full").over(within)).filter(revisited).join(earlier, ["url_key", "_span"], "left")
-    found = found.withColumn("_response", F.coalesce("_near", "_earlier")).drop("_near", "_earlier").unionByName(lost.withColumn("_response", F.col("_full")))
+    found = found.withColumn("_response", F.coalesce("_near", "_earlier")).drop("_near", "_earlier", "_full").unionByName(lost)
     found = found.withColumn("_same", _same(F.struct("digest", "headers"), F.col("_response")))
     outcome = F.when(F.col("_response").isNull(), "missing").when(F.col("_same").isNull(), "unchecked").when(F.col("_same"), "resolved").otherwise("changed")
 
