@@ -146,7 +146,8 @@ def parse_extract_lines(lines: DataFrame) -> DataFrame:
     'bad_value', the first that applies.
 
     Fields, raw values and typed values are computed in successive
-    projections, so each expression is evaluated once per line.
+    projections, so each expression is evaluated once per line, also where
+    the result is filtered by ``reason``.
     """
     data = _split_lines(lines)
     fields, header = F.col("_fields"), F.col("header")
@@ -171,7 +172,11 @@ def parse_extract_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("_count_off"), F.lit("field_count"))
         .when(F.col("id").isNull() | F.col("date").isNull() | bad, F.lit("bad_value"))
     )
-    return typed.select("file_name", "line_number", "line", *[c for _, c, _ in EXTRACT_COLUMNS], reason.alias("reason"))
+    columns = [*TYPED_COLUMNS, "line", reason.alias("reason")]
+    # A filter on a projection is moved below it with a copy of all that the reason is
+    # made from, the fields cut anew for every use; one on generated rows is not.
+    parsed = typed.select(F.inline(F.array(F.struct(*columns))))
+    return parsed.select("file_name", "line_number", "line", *[c for _, c, _ in EXTRACT_COLUMNS], "reason")
 
 
 def typed_extract_rows(parsed: DataFrame) -> DataFrame:

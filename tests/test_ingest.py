@@ -130,3 +130,11 @@ def test_marker_ignoring_parse(spark):
     df = spark.createDataFrame([("03/15/2020 01:30:00 PM",), ("03/15/2020 12:05:00 AM",)], "d string")
     got = [r[0].hour for r in df.select(parse_feed_time_ignoring_marker(F.col("d"))).collect()]
     assert got == [1, 12]
+
+
+def test_a_line_is_cut_into_fields_once_where_reasons_are_filtered(spark):
+    lines = spark.createDataFrame([("a.csv", 1, "ID,Date"), ("a.csv", 2, "1,x")], "file_name string, line_number long, line string")
+    rejected = extracts.quarantined_extract_lines(extracts.parse_extract_lines(lines))
+    plan = rejected._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") == 2  # one for headers, one for lines
+    assert [r["reason"] for r in rejected.collect()] == ["missing_column"]
