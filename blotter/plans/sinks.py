@@ -150,6 +150,13 @@ def read_partitioned(spark: SparkSession, target: str, schema) -> DataFrame:
 BATCH = "batch_id"
 
 
+def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows of a table partitioned by batch id, with that id; none before
+    the first batch."""
+    stored = T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])
+    return read_partitioned(spark, path, stored) if storage.exists(spark, path) else spark.createDataFrame([], stored)
+
+
 class LatestTable:
     """Batches of rows in one Parquet table, of which the newest row per key counts.
 
@@ -168,8 +175,10 @@ class LatestTable:
         rows = rows.withColumn(BATCH, (F.lit(batch_id) if isinstance(batch_id, int) else batch_id).cast("long"))
         overwrite_partitions(latest_per_key(rows, [self.key, BATCH], self.order(rows), columns), self.path, [BATCH])
 
+    def batches(self) -> DataFrame:
+        """The stored rows of every batch with their batch id."""
+        return read_batches(self.spark, self.path, self.schema)
+
     def read(self) -> DataFrame:
-        stored = T.StructType([*self.schema.fields, T.StructField(BATCH, T.LongType())])
-        there = storage.exists(self.spark, self.path)
-        rows = read_partitioned(self.spark, self.path, stored) if there else self.spark.createDataFrame([], stored)
+        rows = self.batches()
         return latest_per_key(rows, self.key, self.order(rows), self.schema.fieldNames())

@@ -1,77 +1,57 @@
-"""A stateful stream operator that keeps, per key, one chosen row and emits
+"""One chosen row per key, kept in a table across batches, and each batch's
 changes to that choice.
 
-For each key the operator remembers the row with the smallest (or largest)
-ordering seen so far. When a batch brings a better row, it emits a retraction
-(``delta = -1``) of the old choice and an insertion (``delta = +1``) of the new
-one; otherwise it emits nothing. Summing ``delta`` downstream gives results
-that depend neither on batch boundaries nor on the order rows arrive in, which
-plain ``dropDuplicates`` (first row wins) cannot promise.
-
-State per key is one row of the tracked columns, kept in the state store and
-checkpointed with the query.
+A batch stores its best row per key in its own partition. Where that row is better
+than all of earlier batches, it replaces the old choice: the change is a
+retraction (``delta = -1``) of the old row and an insertion (``delta = +1``) of the new
+one. Sums of ``delta`` depend neither on batch boundaries nor on the order rows
+arrive in, which plain ``dropDuplicates`` (first row wins) cannot promise, and a
+replayed batch gives the same changes again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from blotter.plans import sinks
+
+
+def chosen_rows(spark: SparkSession, path: str, key: str, order: Sequence[str], schema: T.StructType) -> sinks.LatestTable:
+    """The table of chosen rows: per ``key`` the one with the greatest ``order``
+    columns, which must be non-null; ties keep the row of the earliest batch."""
+
+    def best(rows: DataFrame) -> Column:
+        return F.struct(*order, -F.col(sinks.BATCH))
+
+    return sinks.LatestTable(spark, path, key, best, schema)
 
 
-def chosen_row_changes(
-    stream: DataFrame,
-    key: Sequence[str],
-    order: Sequence[str],
-    values: Sequence[str],
-    keep: str = "min",
-) -> DataFrame:
-    """Per ``key``, track the row with the smallest (``keep='min'``) or largest
-    ordering by ``order`` columns and emit ``key + values + delta`` changes.
+def chosen_row_changes(table: sinks.LatestTable, rows: DataFrame, batch_id: int) -> DataFrame:
+    """Store the rows of a batch and return its changes to the choice: the
+    table's columns and ``delta``."""
+    table.write(rows, batch_id)
+    stored = table.batches().filter(F.col(sinks.BATCH) <= batch_id)
+    touched = stored.filter(F.col(sinks.BATCH) == batch_id).select(table.key)
+    known = stored.join(touched, table.key, "left_semi")
+    order, row = table.order(known), F.struct(*known.columns)
+    choices = known.groupBy(table.key).agg(
+        F.max_by(row, F.when(F.col(sinks.BATCH) < batch_id, order)).alias("_old"), F.max_by(row, order).alias("_new"))
+    changed = choices.filter(F.col(f"_new.{sinks.BATCH}") == batch_id)
+    both = F.array(F.struct(F.col("_old").alias("_row"), F.lit(-1).alias("delta")), F.struct(F.col("_new").alias("_row"), F.lit(1).alias("delta")))
+    return changed.select(F.inline(both)).filter(F.col("_row").isNotNull()).select(*[f"_row.{c}" for c in table.schema.fieldNames()], "delta")
 
-    ``order`` columns must be non-null and comparable in pandas (numbers or
-    timestamps). Ties keep the row already chosen.
-    """
-    key, order, values = list(key), list(order), list(values)
-    tracked = list(dict.fromkeys(order + values))
-    schema = stream.schema
-    state_schema = T.StructType([schema[c] for c in tracked])
-    out_schema = T.StructType([schema[c] for c in key] + [schema[c] for c in values if c not in key]
-                              + [T.StructField("delta", T.IntegerType(), False)])
-    value_out = [c for c in values if c not in key]
-    ascending = keep == "min"
 
-    def better(a: tuple, b: tuple) -> bool:
-        return a < b if ascending else a > b
+def store_sums(changes: DataFrame, path: str, group: Sequence[str], sums: dict[str, Column], batch_id: int) -> None:
+    """Store what a batch adds to the sums of each group, in its own partition."""
+    added = changes.groupBy(*group).agg(*[F.sum(value).cast("long").alias(name) for name, value in sums.items()])
+    sinks.overwrite_partitions(added.withColumn(sinks.BATCH, F.lit(batch_id).cast("long")), path, [sinks.BATCH])
 
-    def step(k: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        best = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            pdf = pdf.sort_values(order, ascending=ascending, kind="mergesort")
-            row = pdf.iloc[0]
-            cand = tuple(row[c] for c in tracked)
-            if best is None or better(tuple(cand[: len(order)]), tuple(best[: len(order)])):
-                best = cand
-        if best is None:
-            return
-        old = state.get if state.exists else None
-        if old is not None and not better(tuple(best[: len(order)]), tuple(old[: len(order)])):
-            return
-        rows = []
-        kv = dict(zip(key, k))
-        if old is not None:
-            ov = dict(zip(tracked, old))
-            rows.append({**kv, **{c: ov[c] for c in value_out}, "delta": -1})
-        bv = dict(zip(tracked, best))
-        rows.append({**kv, **{c: bv[c] for c in value_out}, "delta": 1})
-        state.update(tuple(best))
-        yield pd.DataFrame(rows, columns=key + value_out + ["delta"])
 
-    return stream.groupBy(*key).applyInPandasWithState(
-        step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
-    )
+def read_sums(spark: SparkSession, path: str, group: Sequence[str], schema: T.StructType) -> DataFrame:
+    """The running sums of each group over all batches."""
+    rows = sinks.read_batches(spark, path, schema)
+    return rows.groupBy(*group).agg(*[F.sum(c).alias(c) for c in schema.fieldNames() if c not in group]).select(*schema.fieldNames())

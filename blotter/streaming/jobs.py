@@ -13,6 +13,8 @@ without loss or double counting:
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,10 +22,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from blotter.functions.rates import percent_half_up
 from blotter.functions.text import type_key
-from blotter.functions.timefmt import hour_start, parse_feed_time
-from blotter.plans import sinks, storage
+from blotter.functions.timefmt import hour_start, parse_feed_time, wall_clock
+from blotter.plans import sinks
 from blotter.sources import csv_files, extracts, runlog
-from blotter.streaming.changes import chosen_row_changes
+from blotter.streaming.changes import chosen_row_changes, chosen_rows, read_sums, store_sums
 
 # -- sources ----------------------------------------------------------------------
 
@@ -59,23 +61,6 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     return w.start()
 
 
-# -- keyed result tables ------------------------------------------------------------
-
-
-def _keyed_result(spark: SparkSession, path: str, schema: T.StructType) -> sinks.LatestTable:
-    """A table in which the row of the latest batch wins, by the text in ``_key``."""
-    keyed = T.StructType([*schema.fields, T.StructField("_key", T.StringType())])
-    return sinks.LatestTable(spark, path, "_key", lambda rows: F.col(sinks.BATCH), keyed)
-
-
-def _with_key(df: DataFrame, key_cols: list[str]) -> DataFrame:
-    return df.withColumn("_key", F.to_json(F.struct(*key_cols)))
-
-
-def read_keyed_result(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return _keyed_result(spark, path, schema).read().select(*schema.fieldNames())
-
-
 # -- feed jobs -------------------------------------------------------------------
 
 
@@ -118,13 +103,25 @@ HOURLY_SCHEMA = T.StructType([
 ])
 
 
-def _first_delivery(stream: DataFrame, values: dict[str, Column]) -> DataFrame:
-    """Per incident, changes to its earliest-received row's ``values``."""
-    prepared = stream.select(
-        "id", "received_at", parse_feed_time(F.col("updated_on")).alias("_version"),
-        *[v.alias(k) for k, v in values.items()],
-    )
-    return chosen_row_changes(prepared, ["id"], ["received_at", "_version"], list(values), keep="min")
+def _micros(time: Column) -> Column:
+    return F.timestamp_diff("MICROSECOND", wall_clock(_EPOCH), time)
+
+
+_EPOCH = dt.datetime(1970, 1, 1)
+#: The greatest of these is the earliest delivery of an incident.
+_EARLIEST = ("_received", "_version")
+
+
+def _first_deliveries(spark: SparkSession, path: str, values: T.StructType) -> sinks.LatestTable:
+    """The table of each incident's earliest-received row."""
+    order = [T.StructField(c, T.LongType()) for c in _EARLIEST]
+    return chosen_rows(spark, path, "id", _EARLIEST, T.StructType([T.StructField("id", T.LongType()), *order, *values.fields]))
+
+
+def _deliveries(feed: DataFrame, values: dict[str, Column]) -> DataFrame:
+    """Feed rows as the table of earliest-received rows takes them."""
+    times = {"_received": F.col("received_at"), "_version": parse_feed_time(F.col("updated_on"))}
+    return feed.select("id", *[(-_micros(t)).alias(c) for c, t in times.items()], *[v.alias(c) for c, v in values.items()])
 
 
 def hourly_counts_by_district(stream: DataFrame, path: str, checkpoint: str, late_hours: int = 48,
@@ -134,30 +131,24 @@ def hourly_counts_by_district(stream: DataFrame, path: str, checkpoint: str, lat
     ``late_hours`` after the end of its event hour.
 
     The earliest row can change when an earlier delivery shows up in a later
-    batch; the stateful step retracts the old contribution, so counts do not
-    depend on batch boundaries.
+    batch; that retracts the old contribution, so counts do not depend on
+    batch boundaries.
     """
-    spark = stream.sparkSession
-    event = parse_feed_time(F.col("date"))
-    hour = hour_start(event)
+    hour = hour_start(parse_feed_time(F.col("date")))
     on_time = F.col("received_at") <= hour + F.expr(f"INTERVAL {late_hours + 1} HOURS")
-    changes = _first_delivery(stream, {
-        "window_start": hour,
-        "district": F.col("district"),
-        "counted": on_time,
-    })
-    counted = changes.filter(F.col("counted") & F.col("district").isNotNull())
-    totals = counted.groupBy("window_start", "district").agg(F.sum("delta").cast("long").alias("incidents"))
-    table = _keyed_result(spark, path, HOURLY_SCHEMA)
+    kept = T.StructType([*HOURLY_SCHEMA.fields[:2], T.StructField("counted", T.BooleanType())])
+    firsts = _first_deliveries(stream.sparkSession, f"{path}/incidents", kept)
 
-    def upsert(df: DataFrame, bid: int) -> None:
-        table.write(_with_key(df, ["window_start", "district"]), bid)
+    def count(df: DataFrame, bid: int) -> None:
+        rows = _deliveries(df, {"window_start": hour, "district": F.col("district"), "counted": on_time})
+        changes = chosen_row_changes(firsts, rows, bid).filter(F.col("counted") & F.col("district").isNotNull())
+        store_sums(changes, f"{path}/counts", HOURLY_SCHEMA.fieldNames()[:2], {"incidents": F.col("delta")}, bid)
 
-    return _start(totals.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, available_now)
+    return _start(stream.writeStream.foreachBatch(count), checkpoint, available_now)
 
 
 def read_hourly_counts(spark: SparkSession, path: str) -> DataFrame:
-    return read_keyed_result(spark, path, HOURLY_SCHEMA).filter("incidents > 0")
+    return read_sums(spark, f"{path}/counts", HOURLY_SCHEMA.fieldNames()[:2], HOURLY_SCHEMA).filter("incidents > 0")
 
 
 SPIKE_SCHEMA = T.StructType([
@@ -174,31 +165,24 @@ def beat_spike_alerts(stream: DataFrame, path: str, checkpoint: str, threshold:
     first batch in which a group reaches it appends one alert record to
     ``<path>/alerts``, partitioned by batch id. A replay rewrites the same
     records, and a count that falls and rises again raises no second alert."""
-    spark = stream.sparkSession
+    spark, group = stream.sparkSession, SPIKE_SCHEMA.fieldNames()[:2]
     hour = hour_start(parse_feed_time(F.col("date")))
-    changes = _first_delivery(stream, {"beat": F.col("beat"), "window_start": hour})
-    totals = changes.groupBy("beat", "window_start").agg(F.sum("delta").cast("long").alias("incidents"))
-    table = _keyed_result(spark, f"{path}/counts", SPIKE_SCHEMA)
-    alerts_path, group = f"{path}/alerts", ["beat", "window_start"]
+    firsts = _first_deliveries(spark, f"{path}/incidents", T.StructType(SPIKE_SCHEMA.fields[:2]))
 
-    def upsert(df: DataFrame, bid: int) -> None:
-        keyed = _with_key(df, group)
-        reached = keyed.filter(F.col("incidents") >= threshold)
-        if storage.exists(spark, alerts_path):
-            alerted = T.StructType([*SPIKE_SCHEMA.fields, T.StructField(sinks.BATCH, T.LongType())])
-            earlier = sinks.read_partitioned(spark, alerts_path, alerted).filter(F.col(sinks.BATCH) < bid)
-            reached = reached.join(_with_key(earlier, group).select("_key"), "_key", "left_anti")
-        alerts = reached.select(*group, "incidents", F.lit(bid).cast("long").alias(sinks.BATCH))
-        sinks.overwrite_partitions(alerts, alerts_path, [sinks.BATCH])
-        table.write(keyed, bid)
+    def alert(df: DataFrame, bid: int) -> None:
+        changes = chosen_row_changes(firsts, _deliveries(df, {"beat": F.col("beat"), "window_start": hour}), bid)
+        store_sums(changes, f"{path}/counts", group, {"incidents": F.col("delta")}, bid)
+        earlier = sinks.read_batches(spark, f"{path}/alerts", SPIKE_SCHEMA).filter(F.col(sinks.BATCH) < bid).select(*[F.col(c).alias(f"_{c}") for c in group])
+        alerted = F.expr(" and ".join(f"{c} <=> _{c}" for c in group))
+        alerts = read_beat_spikes(spark, path, threshold).join(earlier, alerted, "left_anti")
+        sinks.overwrite_partitions(alerts.withColumn(sinks.BATCH, F.lit(bid).cast("long")), f"{path}/alerts", [sinks.BATCH])
 
-    return _start(totals.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, available_now)
+    return _start(stream.writeStream.foreachBatch(alert), checkpoint, available_now)
 
 
 def read_beat_spikes(spark: SparkSession, path: str, threshold: int = 5) -> DataFrame:
-    return read_keyed_result(spark, f"{path}/counts", SPIKE_SCHEMA).filter(
-        F.col("incidents") >= threshold
-    )
+    counts = read_sums(spark, f"{path}/counts", SPIKE_SCHEMA.fieldNames()[:2], SPIKE_SCHEMA)
+    return counts.filter(F.col("incidents") >= threshold)
 
 
 RATE_SCHEMA = T.StructType([
@@ -213,26 +197,22 @@ def running_arrest_rate_by_type(stream: DataFrame, path: str, checkpoint: str,
     """Incidents and arrests per loose primary type over each incident's
     latest version. A newer version retracts the old one's contribution, so
     an incident moves between types or arrest states as it is revised."""
-    spark = stream.sparkSession
-    prepared = stream.select(
-        "id", parse_feed_time(F.col("updated_on")).alias("_version"),
-        type_key(F.col("primary_type")).alias("primary_type"), F.col("arrest"),
-    )
-    changes = chosen_row_changes(prepared, ["id"], ["_version"], ["primary_type", "arrest"], keep="max")
-    totals = changes.filter(F.col("primary_type").isNotNull()).groupBy("primary_type").agg(
-        F.sum("delta").cast("long").alias("incidents"),
-        F.sum(F.when(F.col("arrest"), F.col("delta")).otherwise(F.lit(0))).cast("long").alias("arrests"),
-    )
-    table = _keyed_result(spark, path, RATE_SCHEMA)
+    kept = T.StructType([T.StructField("id", T.LongType()), T.StructField("_version", T.TimestampNTZType()),
+                         RATE_SCHEMA["primary_type"], T.StructField("arrest", T.BooleanType())])
+    newest = chosen_rows(stream.sparkSession, f"{path}/incidents", "id", ["_version"], kept)
+    sums = {"incidents": F.col("delta"), "arrests": F.when(F.col("arrest"), F.col("delta")).otherwise(F.lit(0))}
 
-    def upsert(df: DataFrame, bid: int) -> None:
-        table.write(_with_key(df, ["primary_type"]), bid)
+    def count(df: DataFrame, bid: int) -> None:
+        version = parse_feed_time(F.col("updated_on")).alias("_version")
+        rows = df.select("id", version, type_key(F.col("primary_type")).alias("primary_type"), "arrest")
+        changes = chosen_row_changes(newest, rows, bid).filter(F.col("primary_type").isNotNull())
+        store_sums(changes, f"{path}/rates", ["primary_type"], sums, bid)
 
-    return _start(totals.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, available_now)
+    return _start(stream.writeStream.foreachBatch(count), checkpoint, available_now)
 
 
 def read_arrest_rates(spark: SparkSession, path: str) -> DataFrame:
-    t = read_keyed_result(spark, path, RATE_SCHEMA).filter("incidents > 0")
+    t = read_sums(spark, f"{path}/rates", ["primary_type"], RATE_SCHEMA).filter("incidents > 0")
     return t.select("primary_type", "incidents", "arrests",
                     percent_half_up(F.col("arrests"), F.col("incidents")).alias("arrest_percentage"))
 
@@ -249,42 +229,46 @@ ALERT_SCHEMA = T.StructType([
 ])
 
 
+def _alert_table(spark: SparkSession, path: str) -> sinks.LatestTable:
+    """Alerts by file and line text, of which the first line counts."""
+    keyed = T.StructType([*ALERT_SCHEMA.fields, T.StructField("_key", T.StringType())])
+    return sinks.LatestTable(spark, path, "_key", lambda rows: -F.col("line_number"), keyed)
+
+
 def failed_run_alerts(log_lines: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """One alert per ERROR record of the run logs, a line repeated within a
     file counting once at its first line number.
 
-    The first occurrence per (file, line text) is tracked in state: a repeat
-    arriving later changes nothing, and a first occurrence arriving after its
-    repeat replaces it. Alerts are kept in a table keyed by (file, text), so
-    each is stored once however often its batch is replayed.
+    A repeat arriving later raises no second alert, and a first occurrence
+    arriving after its repeat replaces it. Alerts are kept in a table keyed by
+    (file, text), so each is stored once however often its batch is replayed.
     """
-    spark = log_lines.sparkSession
-    changes = chosen_row_changes(log_lines, ["file_name", "line"], ["line_number"], ["line_number"], keep="min")
-    table = _keyed_result(spark, path, ALERT_SCHEMA)
+    table = _alert_table(log_lines.sparkSession, path)
 
     def apply(df: DataFrame, bid: int) -> None:
-        firsts = df.filter(F.col("delta") > 0).select("file_name", "line_number", "line")
-        errors = runlog.parse_log_lines(firsts).filter(F.col("valid") & (F.col("level") == "ERROR"))
-        table.write(_with_key(errors, ["file_name", "line"]), bid)
+        errors = runlog.parse_log_lines(df).filter(F.col("valid") & (F.col("level") == "ERROR"))
+        keyed = errors.withColumn("_key", F.to_json(F.struct("file_name", "line")))
+        earlier = table.batches().filter(F.col(sinks.BATCH) < bid).select(F.col("_key").alias("_known"), F.col("line_number").alias("_line"))
+        table.write(keyed.join(earlier, F.expr("_key = _known and line_number >= _line"), "left_anti"), bid)
 
-    return _start(changes.writeStream.foreachBatch(apply), checkpoint, available_now)
+    return _start(log_lines.writeStream.foreachBatch(apply), checkpoint, available_now)
 
 
 def read_failed_run_alerts(spark: SparkSession, path: str) -> DataFrame:
-    return read_keyed_result(spark, path, ALERT_SCHEMA)
+    return _alert_table(spark, path).read().select(*ALERT_SCHEMA.fieldNames())
 
 
 # -- landed extract files -------------------------------------------------------------
 
 
 def extract_file_ingest(spark: SparkSession, landing: str, path: str, checkpoint: str,
-                        available_now: bool = True) -> StreamingQuery:
+                        available_now: bool = True, files_per_batch: int | None = 1) -> StreamingQuery:
     """Type CSV extract files as they land: each new file is read once (the
     file source records processed files in the checkpoint), its lines are
     bound to its own header, and typed rows and quarantined lines are written
     to ``<path>/typed`` and ``<path>/quarantine`` partitioned by batch id, so
     a replayed batch rewrites its own partition only."""
-    lines = line_file_stream(spark, landing)
+    lines = line_file_stream(spark, landing, files_per_batch)
 
     def apply(df: DataFrame, bid: int) -> None:
         parsed = extracts.parse_extract_lines(csv_files.numbered_lines(df)).withColumn("_batch", F.lit(bid).cast("long")).cache()

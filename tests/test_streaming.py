@@ -92,3 +92,22 @@ def test_a_count_that_falls_and_rises_again_alerts_once(spark, scratch):
     run(jobs.beat_spike_alerts(stream, f"{scratch}/spikes", f"{scratch}/ck", threshold=2))
     assert spark.read.parquet(f"{scratch}/spikes/alerts").count() == 1
     assert [r["incidents"] for r in jobs.read_beat_spikes(spark, f"{scratch}/spikes", 2).collect()] == [2]
+
+
+def test_a_repeated_error_line_alerts_once_at_its_first_line(spark, scratch):
+    error = '{"time": "2024-01-02 03:04:05", "level": "ERROR", "segment": "load", "message": "made up for the test"}'
+    schema = "file_name string, line_number long, line string"
+    for i, numbers in enumerate([[5], [3, 9], [7]]):
+        spark.createDataFrame([("a.log", n, error) for n in numbers], schema).coalesce(1).write.parquet(f"{scratch}/in/{i:05d}")
+    stream = jobs.feed_stream(spark, f"{scratch}/in/*", spark.read.parquet(f"{scratch}/in/*").schema, files_per_batch=1)
+    run(jobs.failed_run_alerts(stream, f"{scratch}/alerts", f"{scratch}/ck"))
+    assert [r["line_number"] for r in jobs.read_failed_run_alerts(spark, f"{scratch}/alerts").collect()] == [3]
+    assert sorted(r["line_number"] for r in spark.read.parquet(f"{scratch}/alerts").collect()) == [3, 5]
+
+
+def test_incidents_are_followed_without_python_per_key(spark, scratch):
+    land(spark, f"{scratch}/in", [[{"id": 1}], [{"id": 2}]])
+    stream = jobs.feed_stream(spark, f"{scratch}/in/*", FEED_SCHEMA, files_per_batch=1)
+    query = jobs.running_arrest_rate_by_type(stream, f"{scratch}/rates", f"{scratch}/ck")
+    run(query)
+    assert all(not progress["stateOperators"] for progress in query.recentProgress)
