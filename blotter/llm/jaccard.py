@@ -197,7 +197,7 @@ def _links(rows: DataFrame, group: str, weight: Column, most: int, values: str,
             both = np.concatenate(found)
             yield pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], ["src", "dst"])
 
-    return packed.mapInArrow(search, "src long, dst long").distinct()
+    return stored(packed.mapInArrow(search, "src long, dst long").distinct())
 
 
 def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:

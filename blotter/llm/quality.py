@@ -158,7 +158,7 @@ def quality_model(docs: DataFrame, labels: DataFrame) -> tuple[RuleModel, DataFr
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that the model takes for good ones, with all their columns."""
     model, _ = quality_model(docs, labels)
-    return with_statistics(docs, docs.columns).filter(model.score() >= 0.5).select(*(F.col("kept")[c].alias(c) for c in docs.columns))
+    return stored(with_statistics(docs, docs.columns).filter(model.score() >= 0.5).select(*(F.col("kept")[c].alias(c) for c in docs.columns)))
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

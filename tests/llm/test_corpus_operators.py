@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -266,3 +267,10 @@ def test_revisits_without_address_or_time_are_missing(spark):
     captures = spark.createDataFrame(rows, "record_id long, url string, captured_at timestamp, kind string, status int, headers map<string,string>, digest string")
     got = {r["record_id"]: (r["outcome"], r["response_id"]) for r in resolve_revisits(captures).collect()}
     assert got == {n: ("missing", None) for n in (1, 3, 4)}
+
+
+def test_texts_reach_python_in_small_batches_whoever_asks(spark, docs):
+    """Steps in Python are done when an operator returns, so its caller's settings do not decide how much a batch holds."""
+    labels = spark.createDataFrame([(1, 1), (4, 0), (8, 1)], "doc_id long, quality int")
+    for rows in (good_documents(docs, labels), without_repeats(docs)):
+        assert not re.search("Python|InArrow", rows._jdf.queryExecution().executedPlan().toString())
