@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm.stored import stored
+from blotter.llm.stored import only_result_stored, stored
 from blotter.llm.words import hashed_words, mix, ngrams, texts_in_slices
 from blotter.operators.graph import connected_components
 from blotter.sources.tables import read_table
@@ -216,6 +216,7 @@ def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return texts.select("w.id", "w.family", "d.text").mapInArrow(build, "id long, family long, shingles array<long>").dropDuplicates(["id"])
 
 
+@only_result_stored
 def join_alike(docs: DataFrame) -> DataFrame:
     """Group documents (doc_id, text) that links of similar texts join.
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from blotter.llm.stored import stored
+from blotter.llm.stored import only_result_stored, stored
 from blotter.llm.words import hashed_words, texts_in_slices
 from blotter.sources.tables import read_table
 
@@ -155,10 +155,11 @@ def quality_model(docs: DataFrame, labels: DataFrame) -> tuple[RuleModel, DataFr
     return fit_rules(stored(some.orderBy("_draw", "doc_id").limit(TRAINING_ROWS).drop("_draw"))), measured
 
 
+@only_result_stored
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that the model takes for good ones, with all their columns."""
     model, _ = quality_model(docs, labels)
-    return stored(with_statistics(docs, docs.columns).filter(model.score() >= 0.5).select(*(F.col("kept")[c].alias(c) for c in docs.columns)))
+    return with_statistics(docs, docs.columns).filter(model.score() >= 0.5).select(*(F.col("kept")[c].alias(c) for c in docs.columns))
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
