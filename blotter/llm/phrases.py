@@ -100,41 +100,60 @@ def _frequent(texts: DataFrame, size: int, shorter: np.ndarray, least: int) -> n
                 yield pa.RecordBatch.from_arrays([pa.array(states.view(np.int64)), pa.array(weights)], ["state", "weight"])
 
     counts = texts.mapInArrow(count, "state long, weight long").groupBy("state").agg(F.sum("weight").alias("weight"))
-    return key_bitmap(counts.filter(F.col("weight") >= least), F.col("state"))
+    # Storing them bounds the batches of text that tasks hold outside the heap.
+    return key_bitmap(stored(counts.filter(F.col("weight") >= least).select("state")), F.col("state"))
 
 
 class CountAutomaton:
-    """Weighted states of word sequences, sorted by state, with their links.
+    """Weighted states of word sequences, sorted by state for each size, with their links.
 
-    `parent` lacks the last word and `rest` the first.
+    `parent` lacks the last word and `rest` the first. Sizes are kept apart, so that only
+    one of them is sorted at a time.
     """
 
     LINKS = ("state", "parent", "rest", "size")
 
     def __init__(self) -> None:
-        self.rows = np.zeros((len(self.LINKS) + 1, 0), np.int64)
+        self.rows = [np.zeros((len(self.LINKS) + 1, 0), np.int64)] * (LONGEST + 1)
         self.names: dict[int, tuple[str, str | None]] = {}
 
+    def __len__(self) -> int:
+        return sum(rows.shape[1] for rows in self.rows)
+
     def add(self, words: Words, frequent: np.ndarray) -> None:
         """Count the roots and all sequences that may be frequent."""
-        keys, parts = [words.sequences(size) for size in range(LONGEST + 1)], [self.rows]
+        shorter = words.sequences(0)
         for size in range(LONGEST + 1):
-            at = words.likely(size, frequent) if size else np.arange(len(keys[0]))
+            keys = words.sequences(size)
+            at = words.likely(size, frequent) if size else np.arange(len(keys))
             if 0 < size < LONGEST:
-                at = at[may_hold(frequent, keys[size][at])]
-            states, first, weights = np.unique(keys[size][at], return_index=True, return_counts=True)
+                at = at[may_hold(frequent, keys[at])]
+            states, first, weights = np.unique(keys[at], return_index=True, return_counts=True)
             at = at[first]
-            shorter = keys[max(size - 1, 0)]
             links = [states, shorter[at], shorter[at + (size > 1)]]
-            parts.append(np.stack([*(link.view(np.int64) for link in links), np.full(len(at), size), weights]))
+            self._unite(size, np.stack([*(link.view(np.int64) for link in links), np.full(len(at), size), weights]))
+            shorter = keys
             if size < 2:
                 for state, place in zip(states.view(np.int64).tolist(), at.tolist()):
                     if state not in self.names:
                         self.names[state] = (words.lang(place), words.string(place) if size else None)
-        rows = np.concatenate(parts, axis=1)
+
+    def _unite(self, size: int, more: np.ndarray) -> None:
+        """Add states of one size; the weights of equal ones add up."""
+        rows = np.concatenate([self.rows[size], more], axis=1)
         rows = rows[:, np.argsort(rows[0], kind="stable")]
         first = np.flatnonzero(np.diff(rows[0], prepend=rows[0][:1] - 1))
-        self.rows = np.concatenate([rows[:-1, first], np.add.reduceat(rows[-1], first)[None] if len(first) else rows[-1:]])
+        self.rows[size] = np.concatenate([rows[:-1, first], np.add.reduceat(rows[-1], first)[None] if len(first) else rows[-1:]])
+
+    def batches(self, columns: list[str]) -> Iterator[pa.RecordBatch]:
+        """The states of each size with their language and word, which only those of at most one word have."""
+        for size, rows in enumerate(self.rows):
+            if size < 2:
+                named = [self.names[state] for state in rows[0].tolist()]
+                words = [pa.array([name[k] for name in named], pa.string()) for k in (0, 1)]
+            else:
+                words = [pa.nulls(rows.shape[1], pa.string())] * 2
+            yield pa.RecordBatch.from_arrays([*map(pa.array, rows), *words], columns)
 
 
 def _automaton(texts: DataFrame, frequent: np.ndarray, least: int) -> DataFrame:
@@ -142,18 +161,14 @@ def _automaton(texts: DataFrame, frequent: np.ndarray, least: int) -> DataFrame:
     names = [*CountAutomaton.LINKS, "weight", "lang", "word"]
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def states() -> pa.RecordBatch:
-            named = [own.names.get(state, (None, None)) for state in own.rows[0].tolist()]
-            return pa.RecordBatch.from_arrays([*map(pa.array, own.rows), *(pa.array([name[k] for name in named], pa.string()) for k in (0, 1))], names)
-
         own = CountAutomaton()
         for batch in batches:
             for words in _slices(batch):
                 own.add(words, frequent)
-                if own.rows.shape[1] >= GATHERED:
-                    yield states()
+                if len(own) >= GATHERED:
+                    yield from own.batches(names)
                     own = CountAutomaton()
-        yield states()
+        yield from own.batches(names)
 
     shards = stored(texts.mapInArrow(build, ", ".join(f"{name} long" for name in names[:-2]) + ", lang string, word string"))
     # A parent of very many sequences is cut between them.

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from blotter.llm.phrases import _score, find_phrases
+from blotter.llm.bitmaps import BITS
+from blotter.llm.phrases import CountAutomaton, Words, _score, find_phrases
 
 
 def slow_phrases(rows: list[tuple], least: int, top: int) -> list[tuple]:
@@ -53,3 +57,16 @@ def test_scores_are_exact_beyond_64_bits(spark):
     a, n, left, right = 3_000_000_000_001, 10**15 + 7, 4_000_000_000_003, 3_000_000_000_007
     row = spark.range(1).select(F.array(F.lit(n), F.lit(left), F.lit(a)).alias("prefixes"), F.array(F.lit(n), F.lit(right), F.lit(a)).alias("suffixes"))
     assert row.select(_score(2)["score"]).first()[0] == 1000 * a * n // (left * right)
+
+
+def test_memory_of_an_automaton_follows_one_size_of_sequences():
+    dice = np.random.default_rng(3)
+    data = np.frombuffer(" ".join(map(str, dice.integers(10_000, 20_000, 200_000))).encode(), np.uint8)
+    words = Words(data, np.array([0, len(data)]), pa.array(["en"]), np.ones(1, np.uint64))
+    all_frequent = np.full(BITS // 64, 2**64 - 1, np.uint64)
+    tracemalloc.start()
+    own = CountAutomaton()
+    own.add(words, all_frequent)
+    kept, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(own) > 700_000 and peak < 3 * kept
